@@ -1,0 +1,20 @@
+with cur as (
+  select * from (select *, row_number() over (partition by event_id order by ingest_seq desc) rn from raw_events) where rn = 1
+), t as (select max(event_ts) T from cur),
+ev as (select cur.*, t.T,
+   coalesce(event_ts >= T - interval 1 hour, false) in1, coalesce(event_ts >= T - interval 24 hour, false) in24 from cur, t where entity_id is not null),
+main as (
+  select entity_id, any_value(T) as_of_ts,
+    count(*) filter (where in1 and event_type = 'click') clicks_1h,
+    count(*) filter (where in24 and event_type = 'click') clicks_24h,
+    count(*) filter (where in24 and event_type = 'page_view') pv,
+    count(distinct case when in24 then session_id end) sessions_24h,
+    round_even(coalesce(sum(case when in24 and event_type='purchase' and not isnan(price) then price::decimal(28,6) end), 0), 2)::double purchase_value_24h,
+    max(event_ts) last_active_ts
+  from ev group by entity_id),
+cats as (select entity_id, category, count(*) n, min(event_ts) first_ts from ev where in24 and category is not null group by 1,2),
+dom as (select entity_id, arg_min(category, (-n, first_ts, category)) dominant_category, max(n) top, sum(n) total from cats group by 1)
+select m.entity_id, m.as_of_ts, 'v1' feature_version, clicks_1h::bigint clicks_1h, sessions_24h::bigint sessions_24h, purchase_value_24h, last_active_ts,
+  case when pv = 0 then 0.0 else round_even(clicks_24h::decimal(18,0) / pv::decimal(18,0), 4)::double end click_to_impression_ratio_24h,
+  d.dominant_category, coalesce(round_even(d.top::decimal(18,0)/d.total::decimal(18,0), 4)::double, 0.0) dominant_category_share
+from main m left join dom d using (entity_id)
