@@ -7,6 +7,7 @@ checkpoint folder (``spark.checkpoint.dir``), never a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A local session is a single machine, so a local folder is shared
+        # by all its tasks; set it once, since the setting was left unset.
+        folder = tempfile.mkdtemp(prefix="featurekiln-")
+        spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; the feature store needs a shared folder "

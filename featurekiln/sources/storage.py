@@ -73,13 +73,14 @@ class GenerationTable:
         root: str,
         schema: T.StructType,
         seeds: tuple[str, ...] = (),
-        partition_by: tuple[str, ...] = (),
+        partition_by: dict | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.seeds = tuple(seeds)
-        self.partition_by = tuple(partition_by)
+        # Partition columns derived at write time: name -> Column expression.
+        self.partition_by = dict(partition_by or {})
 
     def generations(self) -> list[Generation]:
         found = []
@@ -126,7 +127,10 @@ class GenerationTable:
     def _write(self, df: DataFrame, kind: str, index: int | None) -> str:
         idx = self.next_index() if index is None else index
         path = f"{self.root}/g{idx:012d}-{kind}"
-        writer = df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
+        out = df.select(*[f.name for f in self.schema.fields])
+        for name, expr in self.partition_by.items():
+            out = out.withColumn(name, expr)
+        writer = out.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
