@@ -81,6 +81,10 @@ def publish_events(
     return PublishResult(out, out.count())
 
 
+# CSV times keep microseconds and carry their zone.
+CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 @dataclass
 class TrainingExport:
     summary: DataFrame
@@ -91,13 +95,20 @@ def export_training_set(training: DataFrame, folder: str) -> TrainingExport:
     """Write the training set as CSV with a header, rows ascending by entity,
     replacing any earlier export. The rows are range-partitioned by entity,
     so the part files, in name order, hold consecutive sorted ranges."""
-    training.orderBy("entity_id").write.mode("overwrite").option("header", True).csv(folder)
-    written = training.sparkSession.read.schema(schemas.TRAINING_ROW).option("header", True).csv(folder)
+    (
+        training.orderBy("entity_id")
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("timestampFormat", CSV_TIME)
+        .csv(folder)
+    )
+    written = read_training_export(training.sparkSession, folder)
     return TrainingExport(training_summary(written), folder)
 
 
 def read_training_export(spark, folder: str) -> DataFrame:
-    return spark.read.schema(schemas.TRAINING_ROW).option("header", True).csv(folder)
+    """Read an exported training set back with its types."""
+    return spark.read.schema(schemas.TRAINING_ROW).option("header", True).option("timestampFormat", CSV_TIME).csv(folder)
 
 
 def write_warehouse_layout(current: DataFrame, history: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
