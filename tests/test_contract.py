@@ -121,7 +121,7 @@ def _check_table(spark, msgs):
         got = flat[key]
         for field in ("event_id", "entity_id", "event_type", "schema_version", "session_id", "page", "product_id", "category"):
             assert got[field] == expected[field], (key, field)
-        assert got["event_ts"].replace(tzinfo=timezone.utc) == expected["event_ts"] if got["event_ts"].tzinfo is None else got["event_ts"] == expected["event_ts"]
+        assert got["event_ts"].replace(tzinfo=timezone.utc) == expected["event_ts"], (key, "event_ts")
         if expected["price"] is None:
             assert got["price"] is None
         else:
