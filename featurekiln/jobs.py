@@ -197,8 +197,7 @@ def bootstrap_demo(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "bootstrap")
     raw = _raw_store(spark, folder, run)
     offline = SnapshotStore(spark, f"{run}/offline", tables.table_path(folder, tables.OFFLINE_FEATURES))
-    judged = contract.judge_messages(_messages(spark, folder)).where("accepted")
-    seed = contract.flatten(judged, ("partition", "offset", "timestamp"))
+    seed = contract.accepted_events(_messages(spark, folder))
     return bootstrap_plan.bootstrap(raw, offline, seed, f"{run}/training").summary
 
 

@@ -65,87 +65,108 @@ def parse_supported(supported: str) -> list[str]:
     return sorted({item.strip() for item in supported.split(",") if item.strip()})
 
 
+TOP_FIELDS = ("event_id", "entity_id", "event_type", "event_ts", "schema_version", "metadata")
+META_FIELDS = ("session_id", "page", "product_id", "category", "price", "attributes")
+
+
+def _kind_of(name: str) -> Column:
+    return F.schema_of_variant(F.col(name))
+
+
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Every message with ``accepted``, ``reasons`` and its decoded fields.
 
-    Decoded fields are only meaningful on accepted rows.
+    Decoded fields are only meaningful on accepted rows. The work is staged
+    so that the JSON is parsed once, each field is extracted once, and each
+    field's JSON type is computed once; later stages only combine those.
     """
     text = F.col("value").cast("string")
-    payload = F.try_parse_json(text)
-    df = messages.select(
-        "key", "value", "partition", "offset", "timestamp", payload.alias(_V), F.col("value").isNull().alias("_null_value")
-    )
+    passthrough = ["key", "value", "partition", "offset", "timestamp"]
+    parsed = messages.select(*passthrough, F.try_parse_json(text).alias(_V))
     v = F.col(_V)
-    meta = _field(v, "metadata")
-    ev_id, ent_id, ev_type, ev_ts, version = (
-        _field(v, "event_id"),
-        _field(v, "entity_id"),
-        _field(v, "event_type"),
-        _field(v, "event_ts"),
-        _field(v, "schema_version"),
+    top = parsed.select(
+        *passthrough,
+        v.isNotNull().alias("_parsed"),
+        _is_object(v).alias("_is_obj"),
+        *[_field(v, name).alias(f"v_{name}") for name in TOP_FIELDS],
+    )
+    meta = F.col("v_metadata")
+    fields = top.select(
+        *passthrough,
+        "_parsed",
+        "_is_obj",
+        *[f"v_{name}" for name in TOP_FIELDS if name != "metadata"],
+        _is_object(meta).alias("_meta_obj"),
+        *[_field(meta, name).alias(f"m_{name}") for name in META_FIELDS],
     )
-    session, page, product, category, price, attrs = (
-        _field(meta, "session_id"),
-        _field(meta, "page"),
-        _field(meta, "product_id"),
-        _field(meta, "category"),
-        _field(meta, "price"),
-        _field(meta, "attributes"),
+    scalars = [f"v_{n}" for n in TOP_FIELDS if n != "metadata"] + [f"m_{n}" for n in META_FIELDS if n != "attributes"]
+    typed = fields.select(
+        "*",
+        *[_kind_of(c).alias(f"k_{c}") for c in scalars],
+        _is_object(F.col("m_attributes")).alias("_attrs_obj"),
+    )
+
+    def is_type(col: str, *kinds: str) -> Column:
+        return F.coalesce(F.col(f"k_{col}").isin(*kinds), F.lit(False))
+
+    def absent_or_null(col: str) -> Column:
+        return F.col(f"k_{col}").isNull() | (F.col(f"k_{col}") == F.lit("VOID"))
+
+    def as_string(col: str) -> Column:
+        return F.try_variant_get(F.col(col), "$", "string")
+
+    numeric = is_type("m_price", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | F.coalesce(
+        F.col("k_m_price").startswith("DECIMAL"), F.lit(False)
     )
-    ts_text = F.try_variant_get(v, "$.event_ts", "string")
-    parsed_ts = parse_iso_utc(ts_text)
-    price_text = F.try_variant_get(meta, "$.price", "string")
     price_value = (
-        F.when(_absent_or_null(price), F.lit(None).cast("double"))
-        .when(_is_number(price), F.try_variant_get(meta, "$.price", "double"))
-        .when(_is_string(price), price_text.try_cast("double"))
+        F.when(absent_or_null("m_price"), F.lit(None).cast("double"))
+        .when(numeric, F.try_variant_get(F.col("m_price"), "$", "double"))
+        .when(is_type("m_price", "STRING"), as_string("m_price").try_cast("double"))
     )
+    parsed_ts = parse_iso_utc(as_string("v_event_ts"))
+    staged = typed.select("*", price_value.alias("_price"), parsed_ts.alias("_ts"))
+    meta_ok = F.col("_meta_obj")
     checks = [
-        (~_is_string(ev_id), "event_id must be a string"),
-        (~_is_string(ent_id), "entity_id must be a string"),
+        (~is_type("v_event_id", "STRING"), "event_id must be a string"),
+        (~is_type("v_entity_id", "STRING"), "entity_id must be a string"),
         (
-            ~(_is_string(ev_type) & F.try_variant_get(v, "$.event_type", "string").isin(*config.EVENT_TYPES)),
+            ~(is_type("v_event_type", "STRING") & as_string("v_event_type").isin(*config.EVENT_TYPES)),
             "event_type must be one of " + ", ".join(config.EVENT_TYPES),
         ),
-        (~(_is_string(ev_ts) & parsed_ts.isNotNull()), "event_ts must be an ISO-8601 date-time"),
-        (version.isNotNull() & ~_is_string(version), "schema_version must be a string"),
-        (~_is_object(meta), "metadata must be an object"),
-        (_is_object(meta) & ~_is_string(session), "metadata.session_id must be a string"),
-        (_is_object(meta) & ~_is_string(page), "metadata.page must be a string"),
-        (_is_object(meta) & ~(_absent_or_null(product) | _is_string(product)), "metadata.product_id must be a string"),
-        (_is_object(meta) & ~(_absent_or_null(category) | _is_string(category)), "metadata.category must be a string"),
-        (_is_object(meta) & ~_absent_or_null(price) & price_value.isNull(), "metadata.price must be a number"),
-        (_is_object(meta) & attrs.isNotNull() & ~_is_object(attrs), "metadata.attributes must be an object"),
+        (~(is_type("v_event_ts", "STRING") & F.col("_ts").isNotNull()), "event_ts must be an ISO-8601 date-time"),
+        (F.col("v_schema_version").isNotNull() & ~is_type("v_schema_version", "STRING"), "schema_version must be a string"),
+        (~meta_ok, "metadata must be an object"),
+        (meta_ok & ~is_type("m_session_id", "STRING"), "metadata.session_id must be a string"),
+        (meta_ok & ~is_type("m_page", "STRING"), "metadata.page must be a string"),
+        (meta_ok & ~(absent_or_null("m_product_id") | is_type("m_product_id", "STRING")), "metadata.product_id must be a string"),
+        (meta_ok & ~(absent_or_null("m_category") | is_type("m_category", "STRING")), "metadata.category must be a string"),
+        (meta_ok & ~absent_or_null("m_price") & F.col("_price").isNull(), "metadata.price must be a number"),
+        (meta_ok & F.col("m_attributes").isNotNull() & ~F.col("_attrs_obj"), "metadata.attributes must be an object"),
     ]
     field_reasons = F.array_compact(F.array(*[F.when(cond, F.lit(msg)) for cond, msg in checks]))
     reasons = (
-        F.when(F.col("_null_value"), F.array(F.lit("message value is null")))
-        .when(v.isNull(), F.array(F.lit("message value is not valid JSON")))
-        .when(~_is_object(v), F.array(F.lit("message value is not a JSON object")))
+        F.when(F.col("value").isNull(), F.array(F.lit("message value is null")))
+        .when(~F.col("_parsed"), F.array(F.lit("message value is not valid JSON")))
+        .when(~F.col("_is_obj"), F.array(F.lit("message value is not a JSON object")))
         .otherwise(field_reasons)
     )
-    attributes_json = F.when(attrs.isNull(), F.lit("{}")).otherwise(F.to_json(attrs))
-    return df.select(
-        "key",
-        "value",
-        "partition",
-        "offset",
-        "timestamp",
-        (F.size(reasons) == 0).alias("accepted"),
-        reasons.alias("reasons"),
-        F.try_variant_get(v, "$.event_id", "string").alias("event_id"),
-        F.try_variant_get(v, "$.entity_id", "string").alias("entity_id"),
-        F.try_variant_get(v, "$.event_type", "string").alias("event_type"),
-        parsed_ts.alias("event_ts"),
-        F.coalesce(F.try_variant_get(v, "$.schema_version", "string"), F.lit(config.DEFAULT_SCHEMA_VERSION)).alias(
-            "schema_version"
-        ),
+    attributes_json = F.when(F.col("m_attributes").isNull(), F.lit("{}")).otherwise(F.to_json(F.col("m_attributes")))
+    judged = staged.select("*", reasons.alias("reasons"))
+    return judged.select(
+        *passthrough,
+        (F.size("reasons") == 0).alias("accepted"),
+        "reasons",
+        as_string("v_event_id").alias("event_id"),
+        as_string("v_entity_id").alias("entity_id"),
+        as_string("v_event_type").alias("event_type"),
+        F.col("_ts").alias("event_ts"),
+        F.coalesce(as_string("v_schema_version"), F.lit(config.DEFAULT_SCHEMA_VERSION)).alias("schema_version"),
         F.struct(
-            F.try_variant_get(meta, "$.session_id", "string").alias("session_id"),
-            F.try_variant_get(meta, "$.page", "string").alias("page"),
-            F.try_variant_get(meta, "$.product_id", "string").alias("product_id"),
-            F.try_variant_get(meta, "$.category", "string").alias("category"),
-            price_value.alias("price"),
+            as_string("m_session_id").alias("session_id"),
+            as_string("m_page").alias("page"),
+            as_string("m_product_id").alias("product_id"),
+            as_string("m_category").alias("category"),
+            F.col("_price").alias("price"),
             attributes_json.alias("attributes_json"),
         ).alias("metadata"),
     )
@@ -154,6 +175,19 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 EVENT_FIELDS = ("event_id", "entity_id", "event_type", "event_ts", "schema_version", "metadata")
 
 
+def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows where ``condition`` holds, without a Filter node.
+
+    The verdict is an expensive expression over the parsed payload. A plain
+    filter would be pushed below the projections that parse and check the
+    payload, and the optimizer would inline all of that work into the
+    filter, evaluating it twice per message. Emitting each row through a
+    generator of zero or one element keeps a single evaluation.
+    """
+    packed = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.inline(packed))
+
+
 def enforce_contract(messages: DataFrame) -> DataFrame:
     """Each message with its verdict and the reasons it was rejected."""
     return judge_messages(messages).select("partition", "offset", "accepted", "reasons")
@@ -162,7 +196,7 @@ def enforce_contract(messages: DataFrame) -> DataFrame:
 def decode_events(messages: DataFrame) -> DataFrame:
     """Accepted messages as typed, nested events, defaults applied."""
     judged = judge_messages(messages)
-    return judged.where("accepted").select("partition", "offset", *EVENT_FIELDS)
+    return keep_rows(judged, F.col("accepted"), ["partition", "offset", *EVENT_FIELDS])
 
 
 def flatten(decoded: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -187,10 +221,20 @@ def flatten_events(messages: DataFrame) -> DataFrame:
     return flatten(decode_events(messages))
 
 
+ARRIVAL = ("partition", "offset", "timestamp")
+
+
+def accepted_events(messages: DataFrame) -> DataFrame:
+    """Accepted messages flattened, with their partition, offset and broker
+    timestamp, which order arrivals."""
+    judged = judge_messages(messages)
+    return flatten(keep_rows(judged, F.col("accepted"), [*ARRIVAL, *EVENT_FIELDS]), ARRIVAL)
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Rejected messages with their reasons, as written to quarantine."""
-    judged = judge_messages(messages).where(~F.col("accepted"))
-    return judged.select("key", "value", "partition", "offset", "timestamp", "reasons")
+    judged = judge_messages(messages)
+    return keep_rows(judged, ~F.col("accepted"), ["key", "value", "partition", "offset", "timestamp", "reasons"])
 
 
 def gate_versions(decoded: DataFrame, supported: str = config.SUPPORTED_SCHEMA_VERSIONS) -> DataFrame:

@@ -140,7 +140,7 @@ def test_materialize_leaves_compacted_history_and_updated_online(spark, sf0001,
 
 def test_bootstrap_seeds_once(spark, sf0001, scratch):
     msgs = tables.event_messages(spark, sf0001)
-    seed = contract.flatten(contract.judge_messages(msgs).where("accepted"), ("partition", "offset", "timestamp"))
+    seed = contract.accepted_events(msgs)
     raw = RawEventStore(spark, f"{scratch}/raw")
     offline = SnapshotStore(spark, f"{scratch}/offline")
     first = bootstrap_plan.bootstrap(raw, offline, seed, f"{scratch}/training").summary.collect()[0]

@@ -19,8 +19,7 @@ def _expected_raw(spark, folder):
     seed = tables.raw_event_log(spark, folder)
     w = Window.partitionBy("event_id").orderBy(F.col("ingest_seq").desc())
     base = seed.withColumn("r", F.row_number().over(w)).where("r = 1").select(*schemas.EVENT_COLUMNS)
-    judged = contract.judge_messages(tables.event_messages(spark, folder)).where("accepted")
-    flat = contract.flatten(judged, ("partition", "offset", "timestamp"))
+    flat = contract.accepted_events(tables.event_messages(spark, folder))
     wm = Window.partitionBy("event_id").orderBy(F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc())
     latest = flat.withColumn("r", F.row_number().over(wm)).where("r = 1").select(*schemas.EVENT_COLUMNS)
     return base.join(latest.select("event_id"), "event_id", "left_anti").unionByName(latest)
