@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # order in which partitions are combined.
 MONEY = "decimal(28,6)"
 
-ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 ISO_MICROS_NO_ZONE = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # An ISO-8601 date-time: date, 'T' or space, hours and minutes, optional
@@ -50,7 +50,7 @@ def exact_ratio(numerator: Column, denominator: Column, scale: int) -> Column:
 
 
 def iso_utc(ts: Column) -> Column:
-    """Timestamp as ISO-8601 text in UTC with microseconds and a 'Z' zone."""
+    """Timestamp as ISO-8601 text in UTC with microseconds and a '+00:00' offset."""
     return F.date_format(ts, ISO_MICROS)
 
 

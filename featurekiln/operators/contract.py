@@ -266,7 +266,7 @@ def finite_price(price: Column) -> Column:
     return F.when(F.isnan(price) | (F.abs(price) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(price)
 
 
-JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
 
 def event_payload(current: DataFrame) -> Column:

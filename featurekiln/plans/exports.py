@@ -82,7 +82,7 @@ def publish_events(
 
 
 # CSV times keep microseconds and carry their zone.
-CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 
 @dataclass

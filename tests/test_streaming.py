@@ -111,3 +111,10 @@ def test_stream_features_equal_batch_features(spark, odd, scratch):
     history = offline.read()
     assert history.select("as_of_ts").distinct().count() >= 1
     assert history.groupBy("write_seq").count().where("count > 1").count() == 0
+
+
+def test_refresh_returns_features_of_the_ingested_table(spark, odd):
+    from featurekiln import jobs
+
+    got = jobs.ingest_and_materialize(spark, odd)
+    assert _rows(got) == _rows(features.feature_snapshots(_expected_raw(spark, odd)))
