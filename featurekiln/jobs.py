@@ -19,7 +19,7 @@ from featurekiln.plans import bootstrap as bootstrap_plan
 from featurekiln.plans import exports as export_plans
 from featurekiln.plans.materialize import materialize_features as materialize_plan
 from featurekiln.plans.stores import OnlineStore, RawEventStore, SnapshotStore
-from featurekiln.session import new_run_folder, use_utc
+from featurekiln.session import new_run_folder, stage_table, use_utc
 from featurekiln.sources import tables
 from featurekiln.sources.storage import path_exists
 from featurekiln.streaming import ingest
@@ -27,9 +27,30 @@ from featurekiln.streaming import ingest
 DEFAULT_PROJECT = "featurekiln-local"
 
 
-def _current(spark: SparkSession, folder: str, keep_sequence: bool = False) -> DataFrame:
+# Columns of the current events that each family of jobs reads.
+FEATURE_INPUT = ("event_id", "entity_id", "event_type", "event_ts", "session_id", "price", "category")
+QUALITY_INPUT = ("event_id", "entity_id", "event_type", "event_ts", "schema_version", "session_id", "page", "product_id")
+
+
+def _current(
+    spark: SparkSession,
+    folder: str,
+    keep_sequence: bool = False,
+    columns: tuple[str, ...] = schemas.EVENT_COLUMNS,
+    stage: bool = False,
+) -> DataFrame:
+    """Current events of the raw log, projected to ``columns``.
+
+    With ``stage``, the resolved rows are written once to the shared folder
+    and read back: jobs whose plan reads the current events several times
+    (the as-of subquery, then one or more aggregations) would otherwise
+    repeat the key-resolution shuffle for each, since each reads different
+    columns and Spark cannot reuse one exchange for all.
+    """
     use_utc(spark)
-    return events.current_events(tables.raw_event_log(spark, folder), keep_sequence)
+    needed = list(dict.fromkeys(["event_id", *columns, "ingest_seq"]))
+    current = events.current_events(tables.raw_event_log(spark, folder).select(*needed), keep_sequence)
+    return stage_table(current, "current_events") if stage else current
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,58 +62,59 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return features.feature_snapshots(_current(spark, folder))
+    return features.feature_snapshots(_current(spark, folder, columns=FEATURE_INPUT, stage=True))
 
 
 def as_of_anchor(spark: SparkSession, folder: str) -> DataFrame:
-    return features.as_of_anchor(_current(spark, folder))
+    return features.as_of_anchor(_current(spark, folder, columns=("event_ts",)))
 
 
 def trailing_window(spark: SparkSession, folder: str) -> DataFrame:
-    return features.trailing_window(_current(spark, folder))
+    return features.trailing_window(_current(spark, folder, columns=("entity_id", "event_ts"), stage=True))
 
 
 def windowed_count(spark: SparkSession, folder: str) -> DataFrame:
-    return features.windowed_count(_current(spark, folder))
+    return features.windowed_count(_current(spark, folder, columns=FEATURE_INPUT, stage=True))
 
 
 def windowed_distinct(spark: SparkSession, folder: str) -> DataFrame:
-    return features.windowed_distinct(_current(spark, folder))
+    return features.windowed_distinct(_current(spark, folder, columns=FEATURE_INPUT, stage=True))
 
 
 def windowed_sum(spark: SparkSession, folder: str) -> DataFrame:
-    return features.windowed_sum(_current(spark, folder))
+    return features.windowed_sum(_current(spark, folder, columns=FEATURE_INPUT, stage=True))
 
 
 def windowed_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    return features.windowed_ratio(_current(spark, folder))
+    return features.windowed_ratio(_current(spark, folder, columns=FEATURE_INPUT, stage=True))
 
 
 def dominant_category(spark: SparkSession, folder: str) -> DataFrame:
-    return features.dominant_category(_current(spark, folder))
+    return features.dominant_category(_current(spark, folder, columns=FEATURE_INPUT, stage=True))
 
 
 def last_active(spark: SparkSession, folder: str) -> DataFrame:
-    return features.last_active(_current(spark, folder))
+    return features.last_active(_current(spark, folder, columns=("entity_id", "event_ts")))
 
 
 def backfill_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     history = _history(spark, folder)
     times = asof.AsOfTimes.from_column(history, "as_of_ts")
-    return asof.backfill_snapshots(_current(spark, folder), times)
+    return asof.backfill_snapshots(_current(spark, folder, columns=FEATURE_INPUT, stage=True), times)
 
 
 def backfill_check(spark: SparkSession, folder: str) -> DataFrame:
     history = _history(spark, folder)
     times = asof.AsOfTimes.from_column(history, "as_of_ts")
-    recomputed = asof.backfill_snapshots(_current(spark, folder), times)
+    recomputed = asof.backfill_snapshots(_current(spark, folder, columns=FEATURE_INPUT, stage=True), times)
     return asof.backfill_check(history, recomputed)
 
 
 def forward_purchase_labels(spark: SparkSession, folder: str, horizon_hours: int = 24) -> DataFrame:
     history = _history(spark, folder)
     times = asof.AsOfTimes.from_column(history, "as_of_ts")
-    return asof.forward_purchase_labels(_current(spark, folder), history, times, horizon_hours * 3_600_000_000)
+    current = _current(spark, folder, columns=("entity_id", "event_type", "event_ts", "price"))
+    return asof.forward_purchase_labels(current, history, times, horizon_hours * 3_600_000_000)
 
 
 # ---- contract and ingestion ------------------------------------------------
@@ -135,7 +157,7 @@ def scan_events(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     if not path_exists(spark, tables.table_path(folder, tables.RAW_EVENTS)):
         return spark.createDataFrame([(0,)], "raw_event_count bigint")
-    return events.event_count(_current(spark, folder))
+    return events.event_count(tables.raw_event_log(spark, folder))
 
 
 def events_jsonl(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +211,8 @@ def ingest_and_materialize(spark: SparkSession, folder: str) -> DataFrame:
     ingest.ingest_messages(stream, raw, f"{run}/quarantine", f"{run}/checkpoint")
     offline = SnapshotStore(spark, f"{run}/offline", tables.table_path(folder, tables.OFFLINE_FEATURES))
     online = OnlineStore(spark, f"{run}/online", tables.table_path(folder, tables.ONLINE_FEATURES))
-    return materialize_plan(raw.current(), offline, online, write_online=True).snapshots
+    current = stage_table(raw.current(), "current_events")
+    return materialize_plan(current, offline, online, write_online=True).snapshots
 
 
 def bootstrap_demo(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,14 +232,15 @@ def materialize_features(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "materialize")
     offline = SnapshotStore(spark, f"{run}/offline", tables.table_path(folder, tables.OFFLINE_FEATURES))
     online = OnlineStore(spark, f"{run}/online", tables.table_path(folder, tables.ONLINE_FEATURES))
-    return materialize_plan(_current(spark, folder), offline, online, write_online=True).snapshots
+    current = _current(spark, folder, columns=FEATURE_INPUT, stage=True)
+    return materialize_plan(current, offline, online, write_online=True).snapshots
 
 
 def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     run = new_run_folder(spark, "snapshot_history")
     offline = SnapshotStore(spark, f"{run}/offline", tables.table_path(folder, tables.OFFLINE_FEATURES))
-    offline.append(features.feature_snapshots(_current(spark, folder)))
+    offline.append(features.feature_snapshots(_current(spark, folder, columns=FEATURE_INPUT, stage=True)))
     return offline.read().agg(F.count(F.lit(1)).alias("feature_snapshot_count"))
 
 
@@ -258,7 +282,7 @@ def feature_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_event_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.raw_event_summary(_current(spark, folder))
+    return quality.raw_event_summary(_current(spark, folder, columns=("entity_id", "event_ts")))
 
 
 def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,34 +295,35 @@ def duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duplicate_fingerprints(_current(spark, folder))
+    return quality.duplicate_fingerprints(_current(spark, folder, columns=QUALITY_INPUT))
 
 
 def missing_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.missing_fields(_current(spark, folder))
+    return quality.missing_fields(_current(spark, folder, columns=QUALITY_INPUT))
 
 
 def null_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.null_rates(_current(spark, folder))
+    return quality.null_rates(_current(spark, folder, columns=QUALITY_INPUT))
 
 
 def unsupported_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.unsupported_versions(_current(spark, folder))
+    return quality.unsupported_versions(_current(spark, folder, columns=("schema_version",)))
 
 
 def schema_compatibility(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.schema_compatibility(_current(spark, folder))
+    return quality.schema_compatibility(_current(spark, folder, columns=("schema_version",)))
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     raw_log = tables.raw_event_log(spark, folder)
-    return quality.validation_summary(raw_log, events.current_events(raw_log))
+    current = _current(spark, folder, columns=QUALITY_INPUT, stage=True)
+    return quality.validation_summary(raw_log, current)
 
 
 def freshness(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    current = _current(spark, folder) if path_exists(spark, tables.table_path(folder, tables.RAW_EVENTS)) else None
+    current = _current(spark, folder, columns=("event_ts",)) if path_exists(spark, tables.table_path(folder, tables.RAW_EVENTS)) else None
     history = tables.read_table_or_none(spark, folder, tables.OFFLINE_FEATURES)
     return quality.freshness(current, history, spark=spark)
 
@@ -323,7 +348,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     raw_log = tables.raw_event_log(spark, folder)
     return quality.quality_report(
         raw_log,
-        events.current_events(raw_log),
+        _current(spark, folder, columns=QUALITY_INPUT, stage=True),
         tables.read_table_or_none(spark, folder, tables.OFFLINE_FEATURES),
         tables.read_table_or_none(spark, folder, tables.ONLINE_FEATURES),
     )
@@ -333,11 +358,12 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return training.purchase_labels(_current(spark, folder))
+    return training.purchase_labels(_current(spark, folder, columns=("entity_id", "event_type", "price")))
 
 
 def training_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    return training.training_dataset(_history(spark, folder), training.purchase_labels(_current(spark, folder)))
+    labels = training.purchase_labels(_current(spark, folder, columns=("entity_id", "event_type", "price")))
+    return training.training_dataset(_history(spark, folder), labels)
 
 
 def training_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,7 +387,7 @@ def warehouse_event_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return export.warehouse_feature_rows(features.feature_snapshots(_current(spark, folder)))
+    return export.warehouse_feature_rows(features.feature_snapshots(_current(spark, folder, columns=FEATURE_INPUT, stage=True)))
 
 
 def warehouse_layout(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,7 +397,7 @@ def warehouse_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_bundle(spark: SparkSession, folder: str, project: str = DEFAULT_PROJECT) -> DataFrame:
-    current = _current(spark, folder)
+    current = _current(spark, folder, stage=True)
     target = new_run_folder(spark, "bundle")
     return export_plans.export_bundle(current, features.feature_snapshots(current), target, project).summary
 

@@ -15,12 +15,17 @@ from featurekiln.schemas import EVENT_COLUMNS
 
 
 def current_events(raw_log: DataFrame, keep_sequence: bool = False) -> DataFrame:
-    """One row per ``event_id``: its arrival of greatest ``ingest_seq``."""
+    """One row per ``event_id``: its arrival of greatest ``ingest_seq``.
+
+    The event columns present in ``raw_log`` are kept (so a caller may
+    project the log to the columns it needs before resolving it).
+    """
     resolved = latest_by_key(raw_log, ["event_id"], [F.col("ingest_seq").desc()])
-    columns = list(EVENT_COLUMNS) + (["ingest_seq"] if keep_sequence else [])
+    columns = [c for c in EVENT_COLUMNS if c in raw_log.columns] + (["ingest_seq"] if keep_sequence else [])
     return resolved.select(*columns)
 
 
-def event_count(current: DataFrame) -> DataFrame:
-    """One row: the number of current events."""
-    return current.agg(F.count(F.lit(1)).alias("raw_event_count"))
+def event_count(raw_log: DataFrame) -> DataFrame:
+    """One row: the number of current events, that is of distinct event ids
+    in the log (no row needs resolving to count them)."""
+    return raw_log.agg(F.count_distinct("event_id").alias("raw_event_count"))

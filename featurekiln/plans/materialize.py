@@ -32,7 +32,8 @@ def materialize_features(
 
     The snapshots are computed once: the appended generation is the only
     evaluation of the feature plan, and the online rows and the returned
-    rows are read back from it.
+    rows are read back from it. Only the days appended since the last
+    compaction are rewritten.
     """
     spark = current.sparkSession
     path = offline.append(feature_snapshots(current, version))

@@ -43,11 +43,22 @@ class RawEventStore:
         self.root = root
         self.seed_log = seed_log
         self.log = GenerationTable(spark, f"{root}/messages", MESSAGE_LOG)
+        self.base = GenerationTable(spark, f"{root}/base", schemas.RAW_EVENT)
 
     def seed_current(self) -> DataFrame:
+        """The seed's current events: the stored resolution if one was
+        written, else resolved from the seed log on read."""
+        if self.base.exists():
+            return self.base.read()
         seed = read_parquet_or_empty(self.spark, self.seed_log, schemas.RAW_EVENT_LOG)
         return current_events(seed)
 
+    def materialize_seed(self) -> None:
+        """Resolve the seed log once and store it, so that repeated reads
+        (one per stream batch) do not shuffle the whole log again."""
+        if not self.base.exists():
+            self.base.replace(self.seed_current())
+
     def append_messages(self, flattened: DataFrame, index: int | None = None) -> str:
         """Append flattened accepted messages (with partition, offset and
         timestamp); an explicit index makes a replay rewrite the same files."""
@@ -103,10 +114,27 @@ class SnapshotStore:
         )
         return self.table.append(rows, index)
 
-    def compact(self) -> str:
-        """Replace the history by its compaction, in a new generation."""
+    def compact_all(self) -> str:
+        """Replace the whole history by its compaction, in a new generation."""
         return self.table.replace(compact_snapshots(self.read()))
 
+    def compact(self) -> str | None:
+        """Compact what may hold duplicate snapshot keys.
+
+        Snapshots of different as-of days never share a compaction key, so
+        once the history is compacted, only the days appended since need
+        rewriting: they are written as a patch generation, and partition
+        filters keep every other day out of the job. A history that still
+        reads a seed (an input path of unknown state) is compacted whole.
+        """
+        if self.table.has_live_seed() or not self.table.generations():
+            return self.compact_all()
+        days = sorted(self.table.dirty_partitions())
+        if not days:
+            return None
+        rows = self.read().where(F.to_date("as_of_ts").cast("string").isin(days))
+        return self.table.replace_partitions(compact_snapshots(rows))
+
 
 class OnlineStore:
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:

@@ -44,3 +44,17 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder under the shared folder for one job run."""
     return f"{shared_folder(spark)}/featurekiln/{name}/{uuid.uuid4().hex}"
+
+
+def stage_table(df, name: str):
+    """Write ``df`` as a Parquet table in a fresh shared folder and read it
+    back.
+
+    Used where several checks read the same resolved rows: they then share
+    one resolution (one shuffle) instead of each repeating it, read only the
+    columns they need, and a lost executor costs a re-read, not a recompute.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -6,7 +6,9 @@ only counts once its commit marker exists. Readers union the live
 generations: the latest ``base`` generation and every later ``append``
 generation (or the seed paths and every append when no base exists yet).
 Replacing a table writes a new base; nothing is overwritten in place, so a
-plan never writes the path it reads.
+plan never writes the path it reads. A ``patch`` generation replaces only
+the partitions it holds: rows of those partitions in earlier generations
+are skipped by partition filters, so rewriting one day touches one day.
 """
 
 from __future__ import annotations
@@ -15,9 +17,10 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_GENERATION = re.compile(r"^g(\d{12})-(base|append)$")
+_GENERATION = re.compile(r"^g(\d{12})-(base|append|patch)$")
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -93,22 +96,53 @@ class GenerationTable:
                 found.append(Generation(int(match.group(1)), match.group(2), path))
         return sorted(found, key=lambda g: g.index)
 
-    def live_paths(self, before: int | None = None) -> list[str]:
-        """Paths of the live generations; ``before`` ignores generations at or
-        after that index, so a replayed write never reads its own output."""
+    def _live(self, before: int | None = None) -> list[tuple[int, str, str]]:
+        """Live (index, kind, path) items; seeds count as index 0."""
         gens = [g for g in self.generations() if before is None or g.index < before]
         bases = [g for g in gens if g.kind == "base"]
         if bases:
             last = bases[-1].index
-            return [g.path for g in gens if g.index >= last]
-        return [p for p in self.seeds if path_exists(self.spark, p)] + [g.path for g in gens]
+            return [(g.index, g.kind, g.path) for g in gens if g.index >= last]
+        seeds = [(0, "seed", p) for p in self.seeds if path_exists(self.spark, p)]
+        return seeds + [(g.index, g.kind, g.path) for g in gens]
+
+    def live_paths(self, before: int | None = None) -> list[str]:
+        """Paths of the live generations; ``before`` ignores generations at or
+        after that index, so a replayed write never reads its own output."""
+        return [path for _, _, path in self._live(before)]
 
     def exists(self) -> bool:
         return bool(self.live_paths())
 
+    def _partition_values(self, path: str) -> set[str]:
+        (name,) = self.partition_by
+        prefix = f"{name}="
+        return {c[len(prefix):] for c in list_children(self.spark, path) if c.startswith(prefix)}
+
+    def has_live_seed(self) -> bool:
+        return any(kind == "seed" for _, kind, _ in self._live())
+
+    def dirty_partitions(self) -> set[str]:
+        """Partition values appended since they were last replaced (by a
+        base or a patch generation)."""
+        live = self._live()
+        patches = [(i, self._partition_values(p)) for i, kind, p in live if kind == "patch"]
+        dirty: set[str] = set()
+        for index, kind, path in live:
+            if kind != "append":
+                continue
+            covered = set().union(*[v for j, v in patches if j > index]) if patches else set()
+            dirty |= self._partition_values(path) - covered
+        return dirty
+
     def read(self, before: int | None = None) -> DataFrame:
         """The live rows, with the table's schema; empty when nothing is stored."""
-        frames = [self._read_one(p) for p in self.live_paths(before)]
+        live = self._live(before)
+        patches = [(i, self._partition_values(p)) for i, kind, p in live if kind == "patch"]
+        frames = []
+        for index, kind, path in live:
+            replaced = set().union(*[values for j, values in patches if j > index]) if patches else set()
+            frames.append(self._read_one(path, kind == "seed", replaced))
         if not frames:
             return self.spark.createDataFrame([], self.schema)
         out = frames[0]
@@ -116,8 +150,12 @@ class GenerationTable:
             out = out.unionByName(frame)
         return out
 
-    def _read_one(self, path: str) -> DataFrame:
+    def _read_one(self, path: str, seed: bool = False, replaced: set[str] = frozenset()) -> DataFrame:
         frame = self.spark.read.schema(self.schema).parquet(path)
+        if replaced:
+            (name,) = self.partition_by
+            part = self.partition_by[name] if seed else F.col(name)
+            frame = frame.where(~part.cast("string").isin(sorted(replaced)))
         return frame.select(*[f.name for f in self.schema.fields])
 
     def next_index(self) -> int:
@@ -147,3 +185,10 @@ class GenerationTable:
     def replace(self, df: DataFrame, index: int | None = None) -> str:
         """Write rows as a new base generation that supersedes all earlier ones."""
         return self._write(df, "base", index)
+
+    def replace_partitions(self, df: DataFrame, index: int | None = None) -> str:
+        """Write rows as a patch: every partition it holds replaces the same
+        partition of all earlier generations; other partitions are kept."""
+        if len(self.partition_by) != 1:
+            raise ValueError("partition replacement needs exactly one partition column")
+        return self._write(df, "patch", index)

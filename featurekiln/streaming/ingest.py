@@ -140,6 +140,7 @@ class _BatchWriter:
 
 
 def _run(stream: DataFrame, writer: _BatchWriter, checkpoint: str) -> None:
+    writer.raw.materialize_seed()
     query = (
         stream.writeStream.foreachBatch(writer)
         .option("checkpointLocation", checkpoint)

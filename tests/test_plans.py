@@ -29,10 +29,17 @@ def test_no_python_and_no_cartesian(spark, sf0001, name):
 
 
 def test_key_resolution_limits_before_the_shuffle(spark, sf0001):
-    plan = _plan(jobs.feature_snapshots(spark, sf0001))
+    from featurekiln.operators.events import current_events
+
+    plan = _plan(current_events(tables.raw_event_log(spark, sf0001)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_staged_features_do_not_resolve_again(spark, sf0001):
+    plan = _plan(jobs.feature_snapshots(spark, sf0001))
+    assert "WindowGroupLimit" not in plan
+
+
 def test_version_filter_reaches_the_scan(spark, sf0001):
     history = tables.offline_features(spark, sf0001)
     plan = _plan(store.latest_snapshots(history, version="v1"))
