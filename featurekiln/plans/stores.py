@@ -45,19 +45,56 @@ class RawEventStore:
         self.log = GenerationTable(spark, f"{root}/messages", MESSAGE_LOG)
         self.base = GenerationTable(spark, f"{root}/base", schemas.RAW_EVENT)
 
-    def seed_current(self) -> DataFrame:
-        """The seed's current events: the stored resolution if one was
-        written, else resolved from the seed log on read."""
-        if self.base.exists():
-            return self.base.read()
+    def _base_generation(self, before: int | None = None):
+        """The newest stored base usable for a read of log generations
+        below ``before``; its index is the last log generation it holds."""
+        bases = [g for g in self.base.generations() if before is None or g.index < before]
+        return bases[-1] if bases else None
+
+    def seed_current(self, before: int | None = None) -> DataFrame:
+        """The current events that the message log is applied to: the newest
+        stored base, else the seed log resolved on read."""
+        base = self._base_generation(before)
+        if base is not None:
+            return self.spark.read.schema(schemas.RAW_EVENT).parquet(base.path)
         seed = read_parquet_or_empty(self.spark, self.seed_log, schemas.RAW_EVENT_LOG)
         return current_events(seed)
 
     def materialize_seed(self) -> None:
         """Resolve the seed log once and store it, so that repeated reads
         (one per stream batch) do not shuffle the whole log again."""
-        if not self.base.exists():
-            self.base.replace(self.seed_current())
+        if not self.base.generations():
+            self.base.replace(self.seed_current(), index=0)
+
+    def compact(self) -> str | None:
+        """Fold the message log into a new base holding the current events.
+
+        The base is indexed by the last log generation it includes; later
+        reads apply only the log generations after it, so the log that each
+        read resolves stays short however long the stream runs.
+        """
+        gens = self.log.generations()
+        if not gens:
+            return None
+        last = gens[-1].index
+        return self.base.replace(self.current(), index=last)
+
+    def is_empty(self) -> bool:
+        """True when no event exists: no base or seed row and no message."""
+        if self._base_generation() is not None:
+            return self.seed_current().isEmpty() and self.log.read(after=self._base_generation().index).isEmpty()
+        seed = read_parquet_or_empty(self.spark, self.seed_log, schemas.RAW_EVENT_LOG)
+        return seed.isEmpty() and self.log.read().isEmpty()
+
+    def event_count(self) -> DataFrame:
+        """One row: the number of current events (distinct event ids)."""
+        base = self._base_generation()
+        log_ids = self.log.read(after=base.index if base else None).select("event_id")
+        if base is not None:
+            ids = self.seed_current().select("event_id")
+        else:
+            ids = read_parquet_or_empty(self.spark, self.seed_log, schemas.RAW_EVENT_LOG).select("event_id")
+        return ids.unionByName(log_ids).agg(F.count_distinct("event_id").alias("raw_event_count"))
 
     def append_messages(self, flattened: DataFrame, index: int | None = None) -> str:
         """Append flattened accepted messages (with partition, offset and
@@ -68,17 +105,19 @@ class RawEventStore:
         return self.log.append(rows, index)
 
     def messages(self, before: int | None = None) -> DataFrame:
+        """Every stored accepted message (the whole log)."""
         return self.log.read(before)
 
     def current(self, before: int | None = None) -> DataFrame:
         """The keyed raw table: one row per event id, latest arrival whole."""
-        log = self.messages(before)
+        base = self._base_generation(before)
+        log = self.log.read(before, after=base.index if base is not None else None)
         latest_messages = latest_by_key(
             log,
             ["event_id"],
             [F.col("arrival_ts").desc(), F.col("arrival_partition").desc(), F.col("arrival_offset").desc()],
         ).select(*schemas.EVENT_COLUMNS)
-        kept_seed = self.seed_current().join(log.select("event_id"), "event_id", "left_anti")
+        kept_seed = self.seed_current(before).join(log.select("event_id"), "event_id", "left_anti")
         return kept_seed.unionByName(latest_messages)
 
 

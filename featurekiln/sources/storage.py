@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_GENERATION = re.compile(r"^g(\d{12})-(base|append|patch)$")
+_GENERATION = re.compile(r"^gen=(\d{12})-(base|append|patch)$")
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -135,14 +135,21 @@ class GenerationTable:
             dirty |= self._partition_values(path) - covered
         return dirty
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The live rows, with the table's schema; empty when nothing is stored."""
-        live = self._live(before)
+    def read(self, before: int | None = None, after: int | None = None) -> DataFrame:
+        """The live rows, with the table's schema; empty when nothing is stored.
+
+        ``after`` skips generations at or below that index (and the seeds).
+        Generations that need the same partition filter are read in one
+        scan, so a table of many small generations stays one plan node per
+        filter rather than one per generation.
+        """
+        live = [item for item in self._live(before) if after is None or item[0] > after]
         patches = [(i, self._partition_values(p)) for i, kind, p in live if kind == "patch"]
-        frames = []
+        groups: dict[tuple, list[str]] = {}
         for index, kind, path in live:
             replaced = set().union(*[values for j, values in patches if j > index]) if patches else set()
-            frames.append(self._read_one(path, kind == "seed", replaced))
+            groups.setdefault((kind == "seed", tuple(sorted(replaced))), []).append(path)
+        frames = [self._read_many(paths, seed, set(replaced)) for (seed, replaced), paths in groups.items()]
         if not frames:
             return self.spark.createDataFrame([], self.schema)
         out = frames[0]
@@ -150,8 +157,15 @@ class GenerationTable:
             out = out.unionByName(frame)
         return out
 
-    def _read_one(self, path: str, seed: bool = False, replaced: set[str] = frozenset()) -> DataFrame:
-        frame = self.spark.read.schema(self.schema).parquet(path)
+    def _read_many(self, paths: list[str], seed: bool = False, replaced: set[str] = frozenset()) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if not seed:
+            # Generation folders are named ``gen=...`` under the root, so one
+            # scan can cover many of them (the extra column is dropped below).
+            reader = reader.option("basePath", self.root)
+            frame = reader.parquet(*paths)
+        else:
+            frame = reader.parquet(*paths)
         if replaced:
             (name,) = self.partition_by
             part = self.partition_by[name] if seed else F.col(name)
@@ -164,7 +178,7 @@ class GenerationTable:
 
     def _write(self, df: DataFrame, kind: str, index: int | None) -> str:
         idx = self.next_index() if index is None else index
-        path = f"{self.root}/g{idx:012d}-{kind}"
+        path = f"{self.root}/gen={idx:012d}-{kind}"
         out = df.select(*[f.name for f in self.schema.fields])
         for name, expr in self.partition_by.items():
             out = out.withColumn(name, expr)

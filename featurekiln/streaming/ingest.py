@@ -131,10 +131,8 @@ class _BatchWriter:
             current = self.raw.current(before=index + 1)
             snapshots = feature_snapshots(current)
             if self.offline is not None:
-                self.offline.append(snapshots, index, seq_base=index * 10**15)
-                snapshots = self.offline.table.spark.read.schema(schemas.STORED_SNAPSHOT).parquet(
-                    f"{self.offline.table.root}/g{index:012d}-append"
-                )
+                path = self.offline.append(snapshots, index, seq_base=index * 10**15)
+                snapshots = self.offline.spark.read.schema(schemas.STORED_SNAPSHOT).parquet(path)
             if self.online is not None:
                 self.online.publish(snapshots, self.prefix, index)
 
