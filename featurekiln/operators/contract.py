@@ -32,34 +32,11 @@ def _field(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, f"$.{name}", "variant")
 
 
-def _kind(value: Column) -> Column:
-    return F.schema_of_variant(value)
-
-
 def _is_object(value: Column) -> Column:
+    """True for a JSON object: only an object casts to a struct."""
     return F.try_variant_get(value, "$", "struct<_probe:variant>").isNotNull()
 
 
-def _is_string(value: Column) -> Column:
-    return F.coalesce(_kind(value) == F.lit("STRING"), F.lit(False))
-
-
-def _is_json_null(value: Column) -> Column:
-    return F.coalesce(F.is_variant_null(value), F.lit(False))
-
-
-def _is_number(value: Column) -> Column:
-    kind = _kind(value)
-    return F.coalesce(
-        kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"),
-        F.lit(False),
-    )
-
-
-def _absent_or_null(value: Column) -> Column:
-    return value.isNull() | _is_json_null(value)
-
-
 def parse_supported(supported: str) -> list[str]:
     """Comma list of versions: items trimmed, blanks dropped, distinct, sorted."""
     return sorted({item.strip() for item in supported.split(",") if item.strip()})

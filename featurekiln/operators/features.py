@@ -144,8 +144,16 @@ def _entity_events(current: DataFrame) -> DataFrame:
     return current.where(F.col("entity_id").isNotNull())
 
 
-def feature_snapshots(current: DataFrame, version: str = config.FEATURE_VERSION) -> DataFrame:
-    """The v1 snapshot of every entity at ``T``."""
+def feature_snapshots(current: DataFrame, version: str = config.FEATURE_VERSION, as_of=None) -> DataFrame:
+    """The v1 snapshot of every entity at ``T``.
+
+    With ``as_of`` (a datetime; naive means UTC), the snapshot is taken at
+    that time instead, from events up to it: a one-time backfill.
+    """
+    if as_of is not None:
+        from featurekiln.operators.asof import AsOfTimes, backfill_snapshots
+
+        return backfill_snapshots(current, AsOfTimes(current.sparkSession, [as_of]), version)
     anchor = anchor_value(current)
     flagged = flag_windows(_entity_events(current), anchor)
     agg = window_aggregates(flagged, ["entity_id"])

@@ -26,13 +26,23 @@ def compact_snapshots(history: DataFrame) -> DataFrame:
     return kept.select(*SNAPSHOT_COLUMNS, "write_seq")
 
 
-def latest_snapshots(history: DataFrame, version: str | None = None, keep_seq: bool = False) -> DataFrame:
+def latest_snapshots(
+    history: DataFrame,
+    version: str | None = None,
+    keep_seq: bool = False,
+    entity_ids: list[str] | None = None,
+    limit: int | None = None,
+) -> DataFrame:
     """Newest snapshot of each entity over all versions (or one version).
 
     Ties on the as-of time go to the greater version text, then the greater
-    ``last_active_ts``, then the newest write.
+    ``last_active_ts``, then the newest write. ``entity_ids`` restricts the
+    result to those entities (the filter reaches the Parquet scan);
+    ``limit`` keeps the first entities by id (a top-k, not a sort of all).
     """
     rows = history if version is None else history.where(F.col("feature_version") == F.lit(version))
+    if entity_ids is not None:
+        rows = rows.where(F.col("entity_id").isin(list(entity_ids)))
     order = [
         F.col("as_of_ts").desc(),
         F.col("feature_version").desc(),
@@ -40,7 +50,8 @@ def latest_snapshots(history: DataFrame, version: str | None = None, keep_seq: b
         F.col("write_seq").desc(),
     ]
     kept = latest_by_key(rows, ["entity_id"], order)
-    return kept.select(*SNAPSHOT_COLUMNS, *(["write_seq"] if keep_seq else []))
+    out = kept.select(*SNAPSHOT_COLUMNS, *(["write_seq"] if keep_seq else []))
+    return out.orderBy("entity_id").limit(int(limit)) if limit is not None else out
 
 
 def snapshot_json(snapshots: DataFrame) -> DataFrame:
@@ -83,6 +94,36 @@ def online_read(online: DataFrame, prefix: str = config.ONLINE_KEY_PREFIX) -> Da
     )
 
 
+def online_lookup(entities: DataFrame, online: DataFrame, prefix: str = config.ONLINE_KEY_PREFIX) -> DataFrame:
+    """Typed online snapshots for a table of ``entity_id`` values; an entity
+    without an online value gets a row of nulls (``online_found`` false)."""
+    found = online_read(online, prefix).withColumn("online_found", F.lit(True))
+    joined = entities.select("entity_id").join(found, "entity_id", "left")
+    return joined.withColumn("online_found", F.coalesce("online_found", F.lit(False)))
+
+
+def publish_with_client(snapshots: DataFrame, make_client, prefix: str = config.ONLINE_KEY_PREFIX) -> None:
+    """Write online rows to a caller's key/value service, one client per task.
+
+    ``make_client()`` runs on the executors and returns an object with
+    ``set(key, value)`` (and optionally ``close()``); each task streams its
+    partition of rows through one client, so no data passes the driver.
+    """
+    rows = online_rows(snapshots, prefix)
+
+    def write_partition(partition):
+        client = make_client()
+        try:
+            for row in partition:
+                client.set(row["key"], row["value"])
+        finally:
+            close = getattr(client, "close", None)
+            if close is not None:
+                close()
+
+    rows.foreachPartition(write_partition)
+
+
 def upsert_online(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The online table after writing ``new_rows``: same keys replaced,
     every other key kept."""

@@ -321,3 +321,48 @@ def test_n_reconcile_statuses(spark):
     assert bad["mismatch_sample"] == ["u00", "u03", "u06", "u09", "u12"]
     first25 = _one(quality.reconcile_summary(history, store.online_rows(store.latest_snapshots(changed)), limit=4))
     assert (first25["checked_entities"], first25["mismatch_count"]) == (4, 2)
+
+
+class _FileClient:
+    """A stand-in key/value client that appends to a local file (test only)."""
+
+    def __init__(self, path):
+        self.handle = open(path, "a", encoding="utf-8")
+
+    def set(self, key, value):
+        self.handle.write(key + "\t" + value + "\n")
+
+    def close(self):
+        self.handle.close()
+
+
+def test_publish_with_client_and_online_lookup(spark, tmp_path):
+    import json
+
+    t = datetime(2026, 4, 24, 12, 0)
+    history = _snapshot_rows(spark, [
+        ("a", t, "v1", 1, 1, 1.0, t, 0.5, "home", 0.5, 1),
+        ("b", t, "v1", 2, 1, 2.0, t, 0.5, None, 0.0, 2),
+    ])
+    target = tmp_path / "kv.tsv"
+    store.publish_with_client(store.latest_snapshots(history), lambda: _FileClient(str(target)))
+    written = dict(line.rstrip("\n").split("\t", 1) for line in target.read_text().splitlines())
+    assert set(written) == {"features:a", "features:b"}
+    assert json.loads(written["features:b"])["dominant_category"] is None
+    online = spark.createDataFrame(list(written.items()), "key string, value string")
+    asked = spark.createDataFrame([("a",), ("zzz",)], "entity_id string")
+    got = {r["entity_id"]: r for r in store.online_lookup(asked, online).collect()}
+    assert got["a"]["online_found"] and got["a"]["clicks_1h"] == 1
+    assert not got["zzz"]["online_found"] and got["zzz"]["clicks_1h"] is None
+    one = store.latest_snapshots(history, entity_ids=["b"]).collect()
+    assert [r["entity_id"] for r in one] == ["b"]
+    assert [r["entity_id"] for r in store.latest_snapshots(history, limit=1).collect()] == ["a"]
+
+
+def test_snapshot_at_a_given_time(spark):
+    rows = [event(1, "click", -90, "s1"), event(2, "click", -30, "s1"), event(3, "page_view", 0, "s2")]
+    current = _current(spark, rows)
+    snap = _one(features.feature_snapshots(current, as_of=at(-20)))
+    assert snap["as_of_ts"] == _naive(at(-20))
+    assert (snap["clicks_1h"], snap["sessions_24h"]) == (1, 1)
+    assert snap["last_active_ts"] == _naive(at(-30))
