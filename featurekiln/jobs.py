@@ -340,6 +340,7 @@ def reconcile_summary(spark: SparkSession, folder: str, limit: int | None = None
         tables.read_table_or_none(spark, folder, tables.ONLINE_FEATURES),
         limit=limit,
         spark=spark,
+        stage=lambda rows: stage_table(rows, "reconcile_rows"),
     )
 
 
@@ -351,6 +352,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
         _current(spark, folder, columns=QUALITY_INPUT, stage=True),
         tables.read_table_or_none(spark, folder, tables.OFFLINE_FEATURES),
         tables.read_table_or_none(spark, folder, tables.ONLINE_FEATURES),
+        stage=lambda rows: stage_table(rows, "reconcile_rows"),
     )
 
 

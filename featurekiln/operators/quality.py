@@ -249,9 +249,15 @@ def reconcile_summary(
     limit: int | None = None,
     sample_size: int = config.RECONCILE_SAMPLE_SIZE,
     spark: SparkSession | None = None,
+    stage=None,
 ) -> DataFrame:
     """Agreement of the two stores: status, counts and the smallest
-    mismatching entity ids. Pass None for a store that does not exist."""
+    mismatching entity ids. Pass None for a store that does not exist.
+
+    The per-entity comparison feeds both the counts and the sample; a
+    ``stage`` callable (DataFrame -> DataFrame, such as writing it to the
+    shared folder) lets both read one computed comparison.
+    """
     spark = spark or (history if history is not None else online).sparkSession
     schema = "status string, checked_entities bigint, online_entities_found bigint, mismatch_count bigint, mismatch_sample array<string>"
     if history is None:
@@ -269,6 +275,8 @@ def reconcile_summary(
             F.array().cast("array<string>").alias("mismatch_sample"),
         )
     rows = compare_snapshots(latest, online_read(online), ["entity_id"], "online_found")
+    if stage is not None:
+        rows = stage(rows)
     counts = rows.agg(
         F.count(F.lit(1)).alias("checked_entities"),
         F.count_if("online_found").alias("online_entities_found"),
@@ -318,6 +326,7 @@ def quality_report(
     online: DataFrame | None,
     supported: str = config.SUPPORTED_SCHEMA_VERSIONS,
     reconcile_limit: int | None = None,
+    stage=None,
 ) -> DataFrame:
     """Six sections in one row: raw events, features, validations, schema
     compatibility, freshness and reconciliation."""
@@ -334,5 +343,7 @@ def quality_report(
         validations=struct_scalar(validation_summary(raw_log, current, supported)),
         schema_compatibility=struct_scalar(schema_compatibility(current, supported)),
         freshness=struct_scalar(freshness(current, history, spark=spark)),
-        reconciliation=struct_scalar(reconcile_summary(history, online, limit=reconcile_limit, spark=spark)),
+        reconciliation=struct_scalar(
+            reconcile_summary(history, online, limit=reconcile_limit, spark=spark, stage=stage)
+        ),
     )
