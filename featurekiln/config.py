@@ -41,6 +41,8 @@ FEATURE_ROW_SOURCE = "feature_materialization_dry_run"
 ACTION_ALL_SUPPORTED = "All observed schema versions are supported."
 ACTION_BLOCK_PRODUCERS = "Block new producers until the unsupported schema versions are remediated."
 
-# Most as-of times a backfill or label job accepts in one call; the times
-# are shipped to every task, so their number must stay bounded.
+# Most as-of times that a backfill or label job ships to every task as a
+# sorted list; a longer list is matched by a salted range join instead.
 MAX_AS_OF_TIMES = 100_000
+# Salts of that range join: how many tasks share one busy time bucket.
+RANGE_JOIN_SALTS = 32

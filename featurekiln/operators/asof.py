@@ -1,13 +1,21 @@
-"""Point-in-time work over a bounded list of as-of times.
+"""Point-in-time work over a list of as-of times.
 
 Backfills and forward labels relate each event to the as-of times near it.
 Joining every event to every time would be quadratic, and joining on the
 entity would pair all of a hot entity's events with all of its times.
-Instead the sorted as-of times are turned into bucket boundaries: a binary
-search (Spark ML's ``Bucketizer``, a JVM-side transformer) gives each event
-the index range of times it belongs to, and ``explode(sequence(lo, hi))``
-emits exactly the matching (event, time) pairs, no more. The times
-themselves are a small, size-checked table that is broadcast.
+
+A list of times up to ``limit`` long is sorted into bucket boundaries and
+shipped to every task: a binary search (Spark ML's ``Bucketizer``, a
+JVM-side transformer) gives each event the index range of times it belongs
+to, and ``explode(sequence(lo, hi))`` emits exactly the matching
+(event, time) pairs, no more.
+
+A longer list stays a distributed table, and the same pairs come from a
+range join written as an equi-join: each event is sent to the time buckets
+(one bucket per window width) that its window touches, each time to its own
+bucket, and a filter keeps the exact matches. Events also carry a hashed
+salt and the times are repeated once per salt, so one busy bucket (a hot
+day) is spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -35,34 +43,57 @@ def _to_micros(value) -> int:
 
 
 class AsOfTimes:
-    """A sorted, distinct, bounded list of as-of instants.
+    """Distinct as-of instants, given as datetimes (naive ones are UTC) or
+    as epoch microseconds.
 
-    Instants are given as datetimes (naive ones are UTC) or as epoch
-    microseconds.
+    Up to ``limit`` of them are kept sorted on the driver and broadcast;
+    more are kept as a distributed table (``bounded`` is then false) and
+    matched to events by a salted range join.
     """
 
     def __init__(self, spark: SparkSession, times: Iterable, limit: int = config.MAX_AS_OF_TIMES) -> None:
         micros = sorted({_to_micros(t) for t in times if t is not None})
-        if len(micros) > limit:
-            raise ValueError(f"{len(micros)} as-of times exceed the limit of {limit}; split the request")
         self.spark = spark
-        self.micros = micros
+        if len(micros) > limit:
+            table = spark.createDataFrame([(m,) for m in micros], "as_of_us bigint")
+            self._set_distributed(table.select(F.timestamp_micros("as_of_us").alias("as_of_ts")))
+            return
+        self.micros: list[int] | None = micros
         frame = spark.createDataFrame([(i, m) for i, m in enumerate(micros)], "time_index int, as_of_us bigint")
         frame = frame.select("time_index", F.timestamp_micros("as_of_us").alias("as_of_ts"))
         # Bounded by ``limit`` above, so it is safe to ship to every task.
         self.frame = F.broadcast(frame)
+        self.table = frame.select("as_of_ts")
+
+    def _set_distributed(self, table: DataFrame) -> None:
+        self.micros = None
+        self.frame = None
+        self.table = table
 
     @classmethod
     def from_column(cls, df: DataFrame, column: str, limit: int = config.MAX_AS_OF_TIMES) -> "AsOfTimes":
-        """Distinct non-null instants of a column, checked against ``limit``
-        before anything is brought to the driver."""
+        """Distinct non-null instants of a column.
+
+        They are counted first; only a list of at most ``limit`` reaches the
+        driver, a longer one stays a distributed table.
+        """
         distinct = df.where(F.col(column).isNotNull()).select(F.unix_micros(column).alias("us")).distinct()
         count = distinct.count()
         if count > limit:
-            raise ValueError(f"{count} as-of times exceed the limit of {limit}; split the request")
+            times = cls.__new__(cls)
+            times.spark = df.sparkSession
+            times._set_distributed(distinct.select(F.timestamp_micros("us").alias("as_of_ts")))
+            return times
         return cls(df.sparkSession, [int(r[0]) for r in distinct.collect()], limit)
 
+    @property
+    def bounded(self) -> bool:
+        """True when the times are a broadcast list, false for a table."""
+        return self.micros is not None
+
     def __len__(self) -> int:
+        if self.micros is None:
+            raise TypeError("a distributed list of as-of times has no length on the driver")
         return len(self.micros)
 
     def first_at_or_after(self, df: DataFrame, micros: Column, name: str) -> DataFrame:
@@ -78,6 +109,44 @@ class AsOfTimes:
         return out.withColumn(name, F.col(f"_{name}_bucket").cast("int")).drop(helper, f"_{name}_bucket")
 
 
+def _bucket_start(micros: Column, width: int) -> Column:
+    """Start (in microseconds) of the ``width``-wide bucket holding an instant."""
+    return (micros - F.pmod(micros, F.lit(width))).cast("bigint")
+
+
+def range_pairs(
+    left: DataFrame,
+    lo_micros: Column,
+    hi_micros: Column,
+    salt_of: Column,
+    times: DataFrame,
+    width: int,
+    salts: int = config.RANGE_JOIN_SALTS,
+) -> DataFrame:
+    """Rows of ``left`` paired with every time of ``times`` (a table with
+    ``as_of_ts``) such that ``lo_micros <= as_of_ts <= hi_micros``.
+
+    Each left row goes to the ``width``-wide buckets its range touches and
+    to one of ``salts`` salts; each time goes to its bucket under every
+    salt. The equi-join on (bucket, salt) finds the candidates and a filter
+    keeps the exact matches, so the result has no pair too few or too many.
+    """
+    a = F.unix_micros("as_of_ts")
+    lo, hi = "_range_lo", "_range_hi"
+    staged = left.withColumn(lo, lo_micros.cast("bigint")).withColumn(hi, hi_micros.cast("bigint"))
+    staged = staged.where(F.col(lo) <= F.col(hi))
+    spread = staged.withColumn(
+        "_bucket", F.explode(F.sequence(_bucket_start(F.col(lo), width), _bucket_start(F.col(hi), width), F.lit(width).cast("bigint")))
+    ).withColumn("_salt", F.pmod(salt_of, F.lit(salts)))
+    keyed_times = times.select(
+        "as_of_ts",
+        _bucket_start(a, width).alias("_bucket"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))).alias("_salt"),
+    )
+    joined = spread.join(keyed_times, ["_bucket", "_salt"])
+    return joined.where((a >= F.col(lo)) & (a <= F.col(hi))).drop("_bucket", "_salt", lo, hi)
+
+
 def backfill_snapshots(
     current: DataFrame,
     times: AsOfTimes,
@@ -87,10 +156,13 @@ def backfill_snapshots(
 ) -> DataFrame:
     """v1 snapshots as they stood at each as-of time ``A``, from events with
     ``event_ts <= A``: one row per (entity with such an event, A)."""
-    n = len(times)
     events = current.where(F.col("entity_id").isNotNull() & F.col("event_ts").isNotNull()).select(
-        "entity_id", "event_ts", "event_type", "session_id", "price", "category"
+        *[c for c in ("event_id",) if c in current.columns],
+        "entity_id", "event_ts", "event_type", "session_id", "price", "category",
     )
+    if not times.bounded:
+        return _snapshot_columns(_backfill_by_range_join(events, times.table, short_micros, long_micros), version)
+    n = len(times)
     ts = F.unix_micros("event_ts")
     # lo: first time at or after the event; hi: first time after event + window.
     indexed = times.first_at_or_after(events, ts, "lo")
@@ -124,6 +196,51 @@ def backfill_snapshots(
     agg = window_aggregates(flagged, ["entity_id", "time_index"]).drop("last_active_ts")
 
     out = activity.join(times.frame, "time_index").join(agg, ["entity_id", "time_index"], "left")
+    return _snapshot_columns(out, version)
+
+
+def _event_salt(events: DataFrame) -> Column:
+    return F.xxhash64(*[F.col(c) for c in events.columns])
+
+
+def _backfill_by_range_join(events: DataFrame, times: DataFrame, short_micros: int, long_micros: int) -> DataFrame:
+    """Backfill rows for a distributed table of as-of times.
+
+    * Window rows: each event paired with the times ``A`` in
+      ``[ts, ts + long window]``, then aggregated per (entity, A).
+    * Grid: each entity paired with the times at or after its first event.
+    * ``last_active_ts`` at ``A``: the greater of the latest event in A's
+      window and a running maximum, per entity in time order, of each
+      active day's latest event that is not after ``A``. An event on A's
+      own day that is not after ``A`` is always in A's window, so the two
+      together give the latest event not after ``A``.
+    """
+    ts = F.unix_micros("event_ts")
+    paired = range_pairs(events, ts, ts + F.lit(long_micros), _event_salt(events), times, long_micros)
+    flagged = flag_windows(paired, F.col("as_of_ts"), short_micros, long_micros)
+    agg = window_aggregates(flagged, ["entity_id", "as_of_ts"]).withColumnRenamed("last_active_ts", "window_last_ts")
+
+    last_time = times.select(F.max(F.unix_micros("as_of_ts"))).scalar()
+    first = events.groupBy("entity_id").agg(F.min(ts).alias("first_us"))
+    grid = range_pairs(first, F.col("first_us"), last_time, F.xxhash64("entity_id"), times, long_micros).select(
+        "entity_id", "as_of_ts", F.lit(1).alias("_kind"), F.unix_micros("as_of_ts").alias("_t")
+    )
+    day_last = events.groupBy("entity_id", _bucket_start(ts, long_micros).alias("_day")).agg(F.max(ts).alias("_t"))
+    marks = day_last.select("entity_id", F.lit(None).cast("timestamp").alias("as_of_ts"), F.lit(0).alias("_kind"), "_t")
+    running = Window.partitionBy("entity_id").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    carried = (
+        marks.unionByName(grid)
+        .withColumn("_before", F.max(F.when(F.col("_kind") == 0, F.col("_t"))).over(running))
+        .where(F.col("_kind") == 1)
+        .select("entity_id", "as_of_ts", "_before")
+    )
+    out = carried.join(agg, ["entity_id", "as_of_ts"], "left")
+    return out.withColumn(
+        "last_active_ts", F.timestamp_micros(F.greatest(F.col("_before"), F.unix_micros("window_last_ts")))
+    )
+
+
+def _snapshot_columns(out: DataFrame, version: str) -> DataFrame:
     return out.select(
         "entity_id",
         "as_of_ts",
@@ -153,18 +270,24 @@ def forward_purchase_labels(
     """
     purchases = current.where(
         (F.col("event_type") == F.lit("purchase")) & F.col("entity_id").isNotNull() & F.col("event_ts").isNotNull()
-    ).select("entity_id", "event_ts", "price")
+    ).select(*[c for c in ("event_id",) if c in current.columns], "entity_id", "event_ts", "price")
     ts = F.unix_micros("event_ts")
-    indexed = times.first_at_or_after(purchases, ts - F.lit(horizon_micros), "lo")
-    indexed = times.first_at_or_after(indexed, ts, "hi")
-    paired = indexed.where(F.col("lo") < F.col("hi")).select(
-        "entity_id", "price", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("time_index")
-    )
-    sums = paired.groupBy("entity_id", "time_index").agg(
+    sums_of = [
         F.count(F.lit(1)).alias("n"),
         F.sum(F.coalesce(money(F.col("price")), F.lit(0).cast(MONEY))).alias("value"),
-    )
-    labelled = sums.join(times.frame, "time_index").drop("time_index")
+    ]
+    if times.bounded:
+        indexed = times.first_at_or_after(purchases, ts - F.lit(horizon_micros), "lo")
+        indexed = times.first_at_or_after(indexed, ts, "hi")
+        paired = indexed.where(F.col("lo") < F.col("hi")).select(
+            "entity_id", "price", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("time_index")
+        )
+        sums = paired.groupBy("entity_id", "time_index").agg(*sums_of)
+        labelled = sums.join(times.frame, "time_index").drop("time_index")
+    else:
+        width = max(int(horizon_micros), 1)
+        paired = range_pairs(purchases, ts - F.lit(horizon_micros), ts - F.lit(1), _event_salt(purchases), times.table, width)
+        labelled = paired.groupBy("entity_id", "as_of_ts").agg(*sums_of)
     keys = snapshot_keys.select("entity_id", "as_of_ts").distinct()
     out = keys.join(labelled, ["entity_id", "as_of_ts"], "left")
     return out.select(
