@@ -7,10 +7,14 @@ row (zeros), and null entity ids are dropped from the rows but still move
 ``T``.
 
 Plan shape: ``T`` is an uncorrelated scalar subquery (one small aggregate,
-run once). The features are two aggregations keyed by entity, one over
-events and one over (entity, category) pairs; both use partial aggregation
-before their shuffle, so a hot entity is combined on the map side. They are
-joined on the entity key, which both sides are already partitioned by.
+run once). Only recency (the latest event time) needs every event; it is a
+single ``max`` per entity. The window features need only the events of the
+last 24 hours, so those rows are filtered first and aggregated twice, once
+per entity and once per (entity, category) pair. The exact distinct-session
+count therefore expands and shuffles the window's rows, not the whole
+history. Every aggregation combines partially before its shuffle, so a hot
+entity is combined on the map side, and all three are joined on the entity
+key that they are already partitioned by.
 """
 
 from __future__ import annotations
@@ -140,6 +144,29 @@ def window_aggregates(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def recent_aggregates(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The v1 aggregates per ``keys`` when most rows lie outside the long
+    window: recency over all rows, every window feature over the long
+    window's rows only. Keys without window rows get zeros and no category,
+    as ``window_aggregates`` gives them."""
+    recency = flagged.groupBy(*keys).agg(F.max("event_ts").alias("last_active_ts"))
+    window = window_aggregates(flagged.where(F.col(IN_LONG)), keys).drop("last_active_ts")
+    joined = recency.join(window, list(keys), "left")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        *keys,
+        F.coalesce("clicks_1h", zero).alias("clicks_1h"),
+        F.coalesce("clicks_24h", zero).alias("clicks_24h"),
+        F.coalesce("page_views_24h", zero).alias("page_views_24h"),
+        F.coalesce("sessions_24h", zero).alias("sessions_24h"),
+        F.coalesce("purchase_value_24h", F.lit(0.0)).alias("purchase_value_24h"),
+        "last_active_ts",
+        "dominant_category",
+        F.coalesce("dominant_category_share", F.lit(0.0)).alias("dominant_category_share"),
+        F.coalesce("click_to_impression_ratio_24h", F.lit(0.0)).alias("click_to_impression_ratio_24h"),
+    )
+
+
 def _entity_events(current: DataFrame) -> DataFrame:
     return current.where(F.col("entity_id").isNotNull())
 
@@ -156,7 +183,7 @@ def feature_snapshots(current: DataFrame, version: str = config.FEATURE_VERSION,
         return backfill_snapshots(current, AsOfTimes(current.sparkSession, [as_of]), version)
     anchor = anchor_value(current)
     flagged = flag_windows(_entity_events(current), anchor)
-    agg = window_aggregates(flagged, ["entity_id"])
+    agg = recent_aggregates(flagged, ["entity_id"])
     return agg.select(
         "entity_id",
         anchor.alias("as_of_ts"),
@@ -171,22 +198,36 @@ def feature_snapshots(current: DataFrame, version: str = config.FEATURE_VERSION,
     )
 
 
+def _window_per_entity(current: DataFrame, *aggs: Column) -> DataFrame:
+    """Every entity with ``aggs`` over its long-window events; null
+    aggregates for an entity without any. Only the window's rows are
+    aggregated; the entity list is a separate, partially combined distinct."""
+    events = _entity_events(current)
+    flagged = flag_windows(events, anchor_value(current))
+    entities = events.select("entity_id").distinct()
+    window = flagged.where(F.col(IN_LONG)).groupBy("entity_id").agg(*aggs)
+    return entities.join(window, "entity_id", "left")
+
+
 def windowed_count(current: DataFrame) -> DataFrame:
     """Clicks in 1 h and 24 h and page views in 24 h, per entity."""
-    flagged = flag_windows(_entity_events(current), anchor_value(current))
-    return flagged.groupBy("entity_id").agg(*_count_columns())
+    counts = _window_per_entity(current, *_count_columns())
+    zero = F.lit(0).cast("bigint")
+    return counts.select(
+        "entity_id", *[F.coalesce(c, zero).alias(c) for c in ("clicks_1h", "clicks_24h", "page_views_24h")]
+    )
 
 
 def windowed_distinct(current: DataFrame) -> DataFrame:
     """Exact distinct non-null sessions in 24 h, per entity."""
-    flagged = flag_windows(_entity_events(current), anchor_value(current))
-    return flagged.groupBy("entity_id").agg(_sessions_column())
+    sessions = _window_per_entity(current, _sessions_column())
+    return sessions.select("entity_id", F.coalesce("sessions_24h", F.lit(0).cast("bigint")).alias("sessions_24h"))
 
 
 def windowed_sum(current: DataFrame) -> DataFrame:
     """Purchase value in 24 h, per entity, to two decimals."""
-    flagged = flag_windows(_entity_events(current), anchor_value(current))
-    return flagged.groupBy("entity_id").agg(_money_column())
+    value = _window_per_entity(current, _money_column())
+    return value.select("entity_id", F.coalesce("purchase_value_24h", F.lit(0.0)).alias("purchase_value_24h"))
 
 
 def windowed_ratio(current: DataFrame) -> DataFrame:
@@ -200,7 +241,7 @@ def dominant_category(current: DataFrame) -> DataFrame:
     events = _entity_events(current)
     flagged = flag_windows(events, anchor_value(current))
     entities = events.select("entity_id").distinct()
-    stats = category_stats(flagged, ["entity_id"])
+    stats = category_stats(flagged.where(F.col(IN_LONG)), ["entity_id"])
     return entities.join(stats, "entity_id", "left").select(
         "entity_id",
         "dominant_category",
