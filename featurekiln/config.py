@@ -46,3 +46,7 @@ ACTION_BLOCK_PRODUCERS = "Block new producers until the unsupported schema versi
 MAX_AS_OF_TIMES = 100_000
 # Salts of that range join: how many tasks share one busy time bucket.
 RANGE_JOIN_SALTS = 32
+
+# A stream folds the raw table's message log into a new stored base every
+# this many batches, so each batch resolves a short log, not all of it.
+FOLD_LOG_EVERY = 16

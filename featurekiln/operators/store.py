@@ -137,18 +137,25 @@ FEATURE_FIELDS = [c for c in SNAPSHOT_COLUMNS if c != "entity_id"]
 def feature_lookup(requests: DataFrame, online: DataFrame | None, history: DataFrame | None) -> DataFrame:
     """Answer lookups: online value first, else latest offline, else missing.
 
-    Online and offline are first combined per entity (both are keyed by
-    entity), so the request table, which can be large and skewed towards
-    popular entities, is joined only once. The features come whole from one
-    source.
+    Only the requested entities are read from the stores: the distinct
+    requested ids (combined map-side, so a popular entity is one row) are
+    semi-joined to each store first, so online values are parsed, and
+    offline snapshots ranked, for those entities alone. Online and offline
+    are then combined per entity (both are keyed by entity), so the request
+    table, which can be large and skewed towards popular entities, is joined
+    only once. The features come whole from one source.
     """
     spark = requests.sparkSession
+    wanted = requests.where(F.col("entity_id").isNotNull()).select("entity_id").distinct()
     parts = []
     if online is not None:
-        parts.append(online_read(online).select("entity_id", F.lit(0).alias("_rank"), F.lit("online").alias("source"), *FEATURE_FIELDS))
+        keys = wanted.select(F.concat(F.lit(config.ONLINE_KEY_PREFIX), F.col("entity_id")).alias("key"))
+        asked = online.join(keys, "key", "left_semi")
+        parts.append(online_read(asked).select("entity_id", F.lit(0).alias("_rank"), F.lit("online").alias("source"), *FEATURE_FIELDS))
     if history is not None:
+        asked = history.join(wanted, "entity_id", "left_semi")
         parts.append(
-            latest_snapshots(history).select("entity_id", F.lit(1).alias("_rank"), F.lit("offline").alias("source"), *FEATURE_FIELDS)
+            latest_snapshots(asked).select("entity_id", F.lit(1).alias("_rank"), F.lit("offline").alias("source"), *FEATURE_FIELDS)
         )
     if parts:
         served = parts[0]

@@ -3,10 +3,12 @@
 * ``RawEventStore``: the keyed raw-event table. A read-only seed log (with
   ``ingest_seq``) plus appended generations of flattened topic messages.
   A message always arrives after every seed row; among messages the later
-  one has the greater (timestamp, partition, offset). The current table is
-  resolved on read: seed rows whose id was never sent again are kept by an
-  anti-join against the (much smaller) message log, so the seed is not
-  re-sorted for every read.
+  one has the greater (timestamp, partition, offset), whatever batch
+  brought it. The current table is resolved on read from the newest stored
+  base (current events, each with the arrival of its message) and the log
+  appended since: base rows are kept or replaced by joins against the
+  newest message of each id in that (much smaller) log, so the base is not
+  re-sorted for every read. Folding the log into a new base keeps it short.
 * ``SnapshotStore``: the offline snapshot history, partitioned by as-of
   date, appended and compacted into new generations.
 * ``OnlineStore``: key/value rows; each publish appends a generation and the
@@ -34,6 +36,10 @@ MESSAGE_LOG = T.StructType(
     ]
 )
 
+# Columns that order message arrivals: the greater (timestamp, partition,
+# offset) arrived later.
+ARRIVAL = ("arrival_ts", "arrival_partition", "arrival_offset")
+
 ONLINE_LOG = T.StructType(schemas.ONLINE_ROW.fields + [T.StructField("generation", T.LongType())])
 
 
@@ -43,7 +49,9 @@ class RawEventStore:
         self.root = root
         self.seed_log = seed_log
         self.log = GenerationTable(spark, f"{root}/messages", MESSAGE_LOG)
-        self.base = GenerationTable(spark, f"{root}/base", schemas.RAW_EVENT)
+        # A base holds current events with the arrival of the message each
+        # came from (null for rows of the seed log, which every message beats).
+        self.base = GenerationTable(spark, f"{root}/base", MESSAGE_LOG)
 
     def _base_generation(self, before: int | None = None):
         """The newest stored base usable for a read of log generations
@@ -56,9 +64,13 @@ class RawEventStore:
         stored base, else the seed log resolved on read."""
         base = self._base_generation(before)
         if base is not None:
-            return self.spark.read.schema(schemas.RAW_EVENT).parquet(base.path)
+            return self.spark.read.schema(MESSAGE_LOG).parquet(base.path)
         seed = read_parquet_or_empty(self.spark, self.seed_log, schemas.RAW_EVENT_LOG)
-        return current_events(seed)
+        resolved = current_events(seed)
+        return resolved.select(
+            *schemas.EVENT_COLUMNS,
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGE_LOG.fields if f.name in ARRIVAL],
+        )
 
     def materialize_seed(self) -> None:
         """Resolve the seed log once and store it, so that repeated reads
@@ -77,7 +89,12 @@ class RawEventStore:
         if not gens:
             return None
         last = gens[-1].index
-        return self.base.replace(self.current(), index=last)
+        base = self._base_generation()
+        if base is not None and base.index >= last:
+            # Already folded (a replayed stream batch): rewriting the base
+            # would overwrite the very files the fold reads.
+            return None
+        return self.base.replace(self._resolved(), index=last)
 
     def is_empty(self) -> bool:
         """True when no event exists: no base or seed row and no message."""
@@ -110,15 +127,34 @@ class RawEventStore:
 
     def current(self, before: int | None = None) -> DataFrame:
         """The keyed raw table: one row per event id, latest arrival whole."""
-        base = self._base_generation(before)
-        log = self.log.read(before, after=base.index if base is not None else None)
-        latest_messages = latest_by_key(
+        return self._resolved(before).select(*schemas.EVENT_COLUMNS)
+
+    def _resolved(self, before: int | None = None) -> DataFrame:
+        """Current events with the arrival of the message each came from.
+
+        The newest message of each id in the log (after the base) replaces
+        the base row unless the base row came from a later message; a base
+        row from the seed log is always replaced. The base is only joined,
+        on its id and arrival, to the newest message keys, which are few
+        (one per id in the short log), so it is never re-sorted.
+        """
+        base_gen = self._base_generation(before)
+        log = self.log.read(before, after=base_gen.index if base_gen is not None else None)
+        latest = latest_by_key(
             log,
             ["event_id"],
             [F.col("arrival_ts").desc(), F.col("arrival_partition").desc(), F.col("arrival_offset").desc()],
-        ).select(*schemas.EVENT_COLUMNS)
-        kept_seed = self.seed_current(before).join(log.select("event_id"), "event_id", "left_anti")
-        return kept_seed.unionByName(latest_messages)
+        )
+        base = self.seed_current(before)
+        newest = latest.select(
+            F.col("event_id").alias("_id"), F.struct(*[F.col(c) for c in ARRIVAL]).alias("_newer")
+        )
+        same_id = F.col("event_id") == F.col("_id")
+        replaced = F.col("arrival_ts").isNull() | (F.col("_newer") > F.struct(*[F.col(c) for c in ARRIVAL]))
+        kept_base = base.join(newest, same_id & replaced, "left_anti")
+        base_wins = base.join(newest, same_id & ~replaced, "left_semi").select("event_id")
+        fresh = latest.join(base_wins, "event_id", "left_anti")
+        return kept_base.unionByName(fresh.select(*[f.name for f in MESSAGE_LOG.fields]))
 
 
 class SnapshotStore:

@@ -48,8 +48,20 @@ def raw_event_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RAW_EVENTS)
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over every core when it arrives in fewer
+    partitions than the cluster has cores (one unsplittable file, one
+    row group), so that CPU-heavy work such as parsing each message's JSON
+    runs on all of them. A large input, already read as many splits, is
+    returned unchanged and adds no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def event_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, EVENT_MESSAGES)
+    return spread_over_cores(read_table(spark, folder, EVENT_MESSAGES))
 
 
 def offline_features(spark: SparkSession, folder: str) -> DataFrame:

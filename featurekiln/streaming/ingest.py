@@ -10,7 +10,9 @@ per-trigger limit, then stops. Each micro-batch is handled in
 * rejected messages go, with reasons, to a quarantine generation named by
   the batch id;
 * accepted, flattened events go to the raw table's message log in a
-  generation named by the batch id;
+  generation named by the batch id; every ``fold_every`` batches the log is
+  folded into a new stored base of current events, so the log that each
+  batch resolves stays short however long the stream runs;
 * for the feature stream, snapshots are recomputed over the whole updated
   raw table (``T`` is global and late events count, so there is no
   watermark) and written offline and online, again under the batch id.
@@ -34,6 +36,7 @@ from featurekiln.operators.contract import flatten, gate_versions, judge_message
 from featurekiln.operators.features import feature_snapshots
 from featurekiln.plans.stores import OnlineStore, RawEventStore, SnapshotStore
 from featurekiln.sources.storage import GenerationTable, is_file
+from featurekiln.sources.tables import spread_over_cores
 
 QUARANTINE = T.StructType(
     [
@@ -95,6 +98,7 @@ class _BatchWriter:
         offline: SnapshotStore | None = None,
         online: OnlineStore | None = None,
         prefix: str = config.ONLINE_KEY_PREFIX,
+        fold_every: int = config.FOLD_LOG_EVERY,
     ) -> None:
         self.raw = raw
         self.quarantine = quarantine
@@ -104,10 +108,11 @@ class _BatchWriter:
         self.offline = offline
         self.online = online
         self.prefix = prefix
+        self.fold_every = fold_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         index = int(batch_id) + 1
-        judged = judge_messages(batch).persist()
+        judged = judge_messages(spread_over_cores(batch)).persist()
         try:
             rejected = judged.where(~F.col("accepted"))
             if self.strict:
@@ -127,6 +132,10 @@ class _BatchWriter:
             self.raw.append_messages(flatten(accepted, ("partition", "offset", "timestamp")), index)
         finally:
             judged.unpersist()
+        if self.fold_every and index % self.fold_every == 0:
+            # Keep the message log that every read resolves short, however
+            # long the stream runs.
+            self.raw.compact()
         if self.offline is not None or self.online is not None:
             current = self.raw.current(before=index + 1)
             snapshots = feature_snapshots(current)
@@ -156,12 +165,13 @@ def ingest_messages(
     strict: bool = False,
     supported: str | None = None,
     held_back_root: str | None = None,
+    fold_every: int = config.FOLD_LOG_EVERY,
 ) -> IngestResult:
     """Drain the topic into the raw table; report the events applied."""
     spark = stream.sparkSession
     quarantine = GenerationTable(spark, quarantine_root, QUARANTINE)
     held = GenerationTable(spark, held_back_root, _held_schema()) if held_back_root else None
-    _run(stream, _BatchWriter(raw, quarantine, strict, supported, held), checkpoint)
+    _run(stream, _BatchWriter(raw, quarantine, strict, supported, held, fold_every=fold_every), checkpoint)
     applied = raw.messages().count()
     return IngestResult(raw, quarantine, applied)
 
@@ -181,10 +191,11 @@ def stream_features(
     quarantine_root: str,
     checkpoint: str,
     prefix: str = config.ONLINE_KEY_PREFIX,
+    fold_every: int = config.FOLD_LOG_EVERY,
 ) -> IngestResult:
     """Ingest each batch, then recompute snapshots and write both stores."""
     spark = stream.sparkSession
     quarantine = GenerationTable(spark, quarantine_root, QUARANTINE)
-    writer = _BatchWriter(raw, quarantine, False, None, None, offline, online, prefix)
+    writer = _BatchWriter(raw, quarantine, False, None, None, offline, online, prefix, fold_every)
     _run(stream, writer, checkpoint)
     return IngestResult(raw, quarantine, raw.messages().count())

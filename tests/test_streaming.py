@@ -36,10 +36,10 @@ def _split_topic(spark, folder, target, parts):
     return target
 
 
-def _ingest(spark, folder, root, topic, max_files=None):
+def _ingest(spark, folder, root, topic, max_files=None, **options):
     raw = RawEventStore(spark, f"{root}/raw", tables.table_path(folder, tables.RAW_EVENTS))
     stream = ingest.topic_stream(spark, topic, max_files_per_trigger=max_files)
-    return ingest.ingest_messages(stream, raw, f"{root}/quarantine", f"{root}/checkpoint")
+    return ingest.ingest_messages(stream, raw, f"{root}/quarantine", f"{root}/checkpoint", **options)
 
 
 def test_ingest_matches_batch_rule(spark, sf001, scratch):
@@ -60,6 +60,28 @@ def test_ingest_is_the_same_for_any_batch_split(spark, odd, scratch):
     assert _rows(one.raw.current()) == _rows(many.raw.current()) == _rows(_expected_raw(spark, odd))
 
 
+def test_folding_the_log_during_a_stream_keeps_the_table(spark, odd, scratch):
+    topic = _split_topic(spark, odd, f"{scratch}/topic", 5)
+    folded = _ingest(spark, odd, f"{scratch}/folded", topic, max_files=1, fold_every=2)
+    bases = [g.index for g in folded.raw.base.generations()]
+    assert bases[0] == 0 and bases[-1] >= 4
+    # Reads resolve only the log generations after the newest base.
+    assert folded.raw.log.read(after=bases[-1]).count() <= folded.raw.messages().count()
+    assert _rows(folded.raw.current()) == _rows(_expected_raw(spark, odd))
+
+
+def test_replaying_a_folded_batch_changes_nothing(spark, odd, scratch):
+    raw = RawEventStore(spark, f"{scratch}/raw", tables.table_path(odd, tables.RAW_EVENTS))
+    raw.materialize_seed()
+    quarantine = ingest.GenerationTable(spark, f"{scratch}/q", ingest.QUARANTINE)
+    writer = ingest._BatchWriter(raw, quarantine, False, None, None, fold_every=1)
+    batch = tables.event_messages(spark, odd)
+    writer(batch, 0)
+    once = _rows(raw.current())
+    writer(batch, 0)
+    assert _rows(raw.current()) == once == _rows(_expected_raw(spark, odd))
+
+
 def test_restart_resumes_without_loss_or_repeat(spark, odd, scratch):
     msgs = tables.event_messages(spark, odd)
     topic = f"{scratch}/topic"
