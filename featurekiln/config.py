@@ -50,3 +50,8 @@ RANGE_JOIN_SALTS = 32
 # A stream folds the raw table's message log into a new stored base every
 # this many batches, so each batch resolves a short log, not all of it.
 FOLD_LOG_EVERY = 16
+
+# Largest input (bytes of files) that is spread over all cores when it
+# arrives in fewer partitions than there are cores; larger inputs never
+# take a shuffle just to be spread.
+SPREAD_MAX_BYTES = 1 << 30

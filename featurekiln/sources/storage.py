@@ -41,6 +41,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
 
 
+def total_size(spark: SparkSession, paths: list[str]) -> int:
+    """Total length in bytes of the given files."""
+    total = 0
+    for path in paths:
+        fs, jpath = _fs_path(spark, path)
+        total += int(fs.getFileStatus(jpath).getLen())
+    return total
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder; empty if it is absent."""
     fs, jpath = _fs_path(spark, path)
