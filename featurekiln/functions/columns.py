@@ -20,6 +20,8 @@ ISO_MICROS_NO_ZONE = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # seconds and fraction, optional 'Z' or numeric offset.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Zz]|[+-]\d{2}(:?\d{2})?)?$"
 _HAS_ZONE = r"([Zz]|[+-]\d{2}(:?\d{2})?)$"
+# Date, separator, hours and minutes with no seconds, then the optional zone.
+_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2})((?:[Zz]|[+-]\d{2}(?::?\d{2})?)?)$"
 
 
 def money(price: Column) -> Column:
@@ -61,7 +63,9 @@ def parse_iso_utc(text: Column) -> Column:
     that is not an ISO-8601 date-time gives null (Spark's own casts would
     also accept words such as 'yesterday', which are not times).
     """
-    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    # Seconds may be left out in ISO-8601; Spark's cast needs them.
+    full = F.regexp_replace(text, _NO_SECONDS, "$1:00$2")
+    zoned = F.when(full.rlike(_HAS_ZONE), full).otherwise(F.concat(full, F.lit("Z")))
     return F.when(text.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 
 

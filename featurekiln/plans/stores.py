@@ -221,8 +221,11 @@ class OnlineStore:
 
     def current(self, before: int | None = None) -> DataFrame:
         """Latest value per key; seed rows count as the oldest generation."""
-        rows = self.table.read(before).withColumn("generation", F.coalesce("generation", F.lit(0)))
-        return latest_by_key(rows, ["key"], [F.col("generation").desc()]).select("key", "value")
+        return self._latest(before).select("key", "value")
+
+    def _latest(self, before: int | None = None) -> DataFrame:
+        rows = self.table.read(before).withColumn("generation", F.coalesce("generation", F.lit(0).cast("bigint")))
+        return latest_by_key(rows, ["key"], [F.col("generation").desc()])
 
     def publish(self, snapshots: DataFrame, prefix: str = config.ONLINE_KEY_PREFIX, index: int | None = None) -> str:
         """Write snapshots under ``prefix + entity_id``, replacing old values."""
@@ -230,11 +233,21 @@ class OnlineStore:
         rows = online_rows(snapshots, prefix).withColumn("generation", F.lit(idx).cast("bigint"))
         return self.table.append(rows, idx)
 
-    def compact(self) -> str:
-        """Rewrite the table as one generation of its current values."""
-        idx = self.table.next_index()
-        rows = self.current().withColumn("generation", F.lit(idx).cast("bigint"))
-        return self.table.replace(rows, idx)
+    def compact(self, index: int | None = None) -> str | None:
+        """Rewrite the table as one base generation of its current values,
+        each keeping the generation it was written in.
+
+        With ``index`` (a stream's batch id, after that batch published)
+        the base takes that index, and a replayed batch that finds it
+        already written does nothing, as rewriting it would overwrite the
+        files it reads.
+        """
+        if index is not None:
+            bases = [g for g in self.table.generations() if g.kind == "base"]
+            if bases and bases[-1].index >= index:
+                return None
+        idx = self.table.next_index() if index is None else index
+        return self.table.replace(self._latest(), idx)
 
 
 __all__ = ["RawEventStore", "SnapshotStore", "OnlineStore", "upsert_online"]

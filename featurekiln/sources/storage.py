@@ -50,6 +50,16 @@ def total_size(spark: SparkSession, paths: list[str]) -> int:
     return total
 
 
+def committed_folders(spark: SparkSession, marker_glob: str) -> list[str]:
+    """Folders holding a file that matches ``marker_glob`` (such as
+    ``root/gen=*/_SUCCESS``), found by one glob call."""
+    fs, jpath = _fs_path(spark, marker_glob)
+    statuses = fs.globStatus(jpath)
+    if statuses is None:
+        return []
+    return [str(status.getPath().getParent().toString()) for status in statuses]
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder; empty if it is absent."""
     fs, jpath = _fs_path(spark, path)
@@ -95,14 +105,14 @@ class GenerationTable:
         self.partition_by = dict(partition_by or {})
 
     def generations(self) -> list[Generation]:
+        """Committed generations, oldest first: one glob over the commit
+        markers, so the cost does not grow by a round trip per generation."""
         found = []
-        for name in list_children(self.spark, self.root):
+        for folder in committed_folders(self.spark, f"{self.root}/gen=*/_SUCCESS"):
+            name = folder.rstrip("/").rsplit("/", 1)[-1]
             match = _GENERATION.match(name)
-            if not match:
-                continue
-            path = f"{self.root}/{name}"
-            if path_exists(self.spark, f"{path}/_SUCCESS"):
-                found.append(Generation(int(match.group(1)), match.group(2), path))
+            if match:
+                found.append(Generation(int(match.group(1)), match.group(2), f"{self.root}/{name}"))
         return sorted(found, key=lambda g: g.index)
 
     def _live(self, before: int | None = None) -> list[tuple[int, str, str]]:

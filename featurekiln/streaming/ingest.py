@@ -144,6 +144,10 @@ class _BatchWriter:
                 snapshots = self.offline.spark.read.schema(schemas.STORED_SNAPSHOT).parquet(path)
             if self.online is not None:
                 self.online.publish(snapshots, self.prefix, index)
+                if self.fold_every and index % self.fold_every == 0:
+                    # Each batch publishes every entity again; folding keeps
+                    # the generations that a read resolves few.
+                    self.online.compact(index)
 
 
 def _run(stream: DataFrame, writer: _BatchWriter, checkpoint: str) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import json
 import re
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -213,3 +213,14 @@ def test_encode_then_decode_keeps_fields(spark, sf001):
         assert set(obj) == {"event_id", "entity_id", "event_type", "event_ts", "schema_version", "metadata"}
         assert set(obj["metadata"]) == {"session_id", "page", "product_id", "category", "price", "attributes"}
         assert r["key"] == (obj["entity_id"].encode() if obj["entity_id"] is not None else None)
+
+
+def test_times_without_seconds_are_accepted(spark):
+    # Made-up messages whose event times leave out the seconds.
+    rows = [
+        message(0, 0, wire_event(event_id="evt_a", ts="2026-04-24 12:00")),
+        message(0, 1, wire_event(event_id="evt_b", ts="2026-04-24T12:00+02:00")),
+    ]
+    _check_table(spark, messages(spark, rows))
+    got = {r["event_id"]: r["event_ts"] for r in contract.flatten_events(messages(spark, rows)).collect()}
+    assert got["evt_a"] - got["evt_b"] == timedelta(hours=2)

@@ -135,6 +135,22 @@ def test_stream_features_equal_batch_features(spark, odd, scratch):
     assert history.groupBy("write_seq").count().where("count > 1").count() == 0
 
 
+def test_stream_features_with_folding_equal_batch_features(spark, odd, scratch):
+    topic = _split_topic(spark, odd, f"{scratch}/topic", 4)
+    raw = RawEventStore(spark, f"{scratch}/raw", tables.table_path(odd, tables.RAW_EVENTS))
+    offline = SnapshotStore(spark, f"{scratch}/offline")
+    online = OnlineStore(spark, f"{scratch}/online")
+    stream = ingest.topic_stream(spark, topic, max_files_per_trigger=1)
+    ingest.stream_features(stream, raw, offline, online, f"{scratch}/quarantine", f"{scratch}/checkpoint", fold_every=2)
+    assert [g.index for g in online.table.generations() if g.kind == "base"] == [2, 4]
+    expected = features.feature_snapshots(_expected_raw(spark, odd))
+    assert _rows(store.online_read(online.current())) == _rows(expected)
+    # Replaying the last batch changes neither store's current values.
+    before = _rows(online.current())
+    assert online.compact(4) is None
+    assert _rows(online.current()) == before
+
+
 def test_refresh_returns_features_of_the_ingested_table(spark, odd):
     from featurekiln import jobs
 
