@@ -368,6 +368,12 @@ def training_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return training.training_dataset(_history(spark, folder), labels)
 
 
+def training_dataset_with_horizon(spark: SparkSession, folder: str, horizon_hours: int = 24) -> DataFrame:
+    """Training rows whose labels look only forward from each snapshot."""
+    current = _current(spark, folder, columns=("entity_id", "event_type", "event_ts", "price"))
+    return training.training_dataset_with_horizon(_history(spark, folder), current, horizon_hours * 3_600_000_000)
+
+
 def training_summary(spark: SparkSession, folder: str) -> DataFrame:
     return training.training_summary(training_dataset(spark, folder))
 

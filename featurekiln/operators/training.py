@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurekiln.functions.columns import money, round_half_even, round_half_up
+from featurekiln import config
+from featurekiln.functions.columns import MONEY, money, round_half_even, round_half_up
+from featurekiln.operators.asof import AsOfTimes, forward_purchase_labels
 from featurekiln.operators.store import latest_snapshots
 from featurekiln.schemas import TRAINING_COLUMNS
-from featurekiln.functions.columns import MONEY
 
 
 def purchase_labels(current: DataFrame) -> DataFrame:
@@ -36,6 +37,27 @@ def training_dataset(history: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def training_dataset_with_horizon(
+    history: DataFrame, current: DataFrame, horizon_micros: int = config.LONG_WINDOW_MICROS
+) -> DataFrame:
+    """Latest snapshot of each entity labelled without leakage: a purchase
+    counts only when ``as_of_ts < event_ts <= as_of_ts + horizon``.
+
+    The distinct as-of times of the latest snapshots are few (one per
+    materialization run), so they are normally a broadcast sorted list;
+    a longer list falls back to the salted range join of the as-of module.
+    """
+    latest = latest_snapshots(history).drop("last_active_ts")
+    times = AsOfTimes.from_column(latest, "as_of_ts")
+    labels = forward_purchase_labels(current, latest, times, horizon_micros)
+    joined = latest.join(labels, ["entity_id", "as_of_ts"], "left")
+    return joined.select(
+        *[c for c in TRAINING_COLUMNS if c not in ("purchased_24h", "purchase_value_24h_label")],
+        F.coalesce(F.col("purchased"), F.lit(0)).cast("bigint").alias("purchased_24h"),
+        F.coalesce(F.col("purchase_value"), F.lit(0.0)).alias("purchase_value_24h_label"),
+    )
+
+
 def training_summary(training: DataFrame) -> DataFrame:
     """Row count, positive labels, label rate (4 decimals) and latest as-of."""
     agg = training.agg(

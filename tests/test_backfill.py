@@ -102,3 +102,27 @@ def test_sparse_times_carry_activity_across_gaps(spark):
     idle = got[("user_0001", at(2 * 1440).replace(tzinfo=None))]
     assert (idle["clicks_1h"], idle["sessions_24h"], idle["purchase_value_24h"]) == (0, 0, 0.0)
     assert got[("user_0001", at(45).replace(tzinfo=None))]["clicks_1h"] == 1
+
+
+def test_training_rows_with_horizon_match_brute_force(spark, odd):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from featurekiln.operators import training
+    from featurekiln.operators.store import latest_snapshots
+
+    current = current_events(tables.raw_event_log(spark, odd))
+    history = tables.offline_features(spark, odd)
+    got = training.training_dataset_with_horizon(history, current, 6 * 3_600_000_000)
+    latest = {r["entity_id"]: r for r in latest_snapshots(history).collect()}
+    rows = got.collect()
+    assert sorted(r["entity_id"] for r in rows) == sorted(latest)
+    purchases = current.where("event_type = 'purchase' and entity_id is not null and event_ts is not null").collect()
+    for r in rows:
+        at = latest[r["entity_id"]]["as_of_ts"]
+        assert r["as_of_ts"] == at
+        hits = [p for p in purchases if p["entity_id"] == r["entity_id"] and at < p["event_ts"] <= at + timedelta(hours=6)]
+        total = sum(((Decimal(repr(p["price"])) if p["price"] is not None and p["price"] == p["price"] else Decimal(0)) for p in hits), Decimal(0))
+        assert (r["purchased_24h"], r["purchase_value_24h_label"]) == (
+            1 if hits else 0,
+            float(total.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)),
+        ), r["entity_id"]
