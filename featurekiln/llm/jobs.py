@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurekiln.llm.decontaminate import leak_report
 from featurekiln.llm.language import language_report
+from featurekiln.llm.licenses import license_report
+from featurekiln.llm.minhash import edit_report
 from featurekiln.llm.mixing import mix_report
 from featurekiln.llm.personal_data import personal_data_report
+from featurekiln.llm.secrets import secret_report
 from featurekiln.llm.simhash import near_duplicate_report
+from featurekiln.llm.urls import url_report
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +46,23 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return near_duplicate_report(_table(spark, folder, "documents"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy of it."""
+    return edit_report(_table(spark, folder, "documents"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    return secret_report(_table(spark, folder, "documents"))
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_report(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked."""
+    return url_report(_table(spark, folder, "pages"))

@@ -78,10 +78,15 @@ def fit_languages(
     fixed-length vectors. Rows without a language, a text or a letter teach
     nothing.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = Window.partitionBy("lang").orderBy("chance", "doc_id")
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-    chosen = chosen.where(F.col("place") <= documents_per_language).select("doc_id").distinct()
+    # A first cut leaves about twice the number wanted, so that ranking a
+    # language costs the same however many documents it has.
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    totals = usable.groupBy("lang").agg(F.count("*").alias("total"))
+    chosen = usable.select("doc_id", "lang", chance.alias("chance")).join(totals, "lang")
+    chosen = chosen.where(F.col("chance") * F.col("total") <= 2 * documents_per_language)
+    chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents_per_language).select("doc_id").distinct()
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
