@@ -41,17 +41,10 @@ FEATURE_ROW_SOURCE = "feature_materialization_dry_run"
 ACTION_ALL_SUPPORTED = "All observed schema versions are supported."
 ACTION_BLOCK_PRODUCERS = "Block new producers until the unsupported schema versions are remediated."
 
-# Most as-of times that a backfill or label job ships to every task as a
-# sorted list; a longer list is matched by a salted range join instead.
-MAX_AS_OF_TIMES = 100_000
-# Salts of that range join: how many tasks share one busy time bucket.
+# Salts of the range join between events and as-of times: how many tasks
+# share one busy time bucket.
 RANGE_JOIN_SALTS = 32
 
 # A stream folds the raw table's message log into a new stored base every
 # this many batches, so each batch resolves a short log, not all of it.
 FOLD_LOG_EVERY = 16
-
-# Largest input (bytes of files) that is spread over all cores when it
-# arrives in fewer partitions than there are cores; larger inputs never
-# take a shuffle just to be spread.
-SPREAD_MAX_BYTES = 1 << 30

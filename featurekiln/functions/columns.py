@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Money is summed as a decimal so that the result does not depend on the
 # order in which partitions are combined.
-MONEY = "decimal(28,6)"
+MONEY = "decimal(38,6)"
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 ISO_MICROS_NO_ZONE = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -25,8 +25,14 @@ _NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2})((?:[Zz]|[+-]\d{2}(?::?\d{2}
 
 
 def money(price: Column) -> Column:
-    """Price as an exact decimal; null, NaN and infinities become null."""
-    return price.try_cast(MONEY)
+    """Price as an exact decimal; null, NaN and infinities become null.
+
+    A finite price that does not fit fails the job rather than counting as 0.
+    """
+    finite = ~F.isnan(price) & (F.abs(price) != F.lit(float("inf")))
+    too_big = finite & (F.abs(price) >= F.lit(1e32))
+    fitting = F.when(finite, price.try_cast(MONEY))
+    return F.when(too_big, F.raise_error(F.lit("price is too large to be summed exactly")).cast(MONEY)).otherwise(fitting)
 
 
 def money_sum(cond: Column, price: Column) -> Column:
@@ -64,7 +70,7 @@ def parse_iso_utc(text: Column) -> Column:
     also accept words such as 'yesterday', which are not times).
     """
     # Seconds may be left out in ISO-8601; Spark's cast needs them.
-    full = F.regexp_replace(text, _NO_SECONDS, "$1:00$2")
+    full = F.regexp_replace(F.upper(text), _NO_SECONDS, "$1:00$2")
     zoned = F.when(full.rlike(_HAS_ZONE), full).otherwise(F.concat(full, F.lit("Z")))
     return F.when(text.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 

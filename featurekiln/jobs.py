@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurekiln import schemas
+from featurekiln import config, schemas
 from featurekiln.operators import asof, contract, events, export, features, quality, store, training
 from featurekiln.plans import bootstrap as bootstrap_plan
 from featurekiln.plans import exports as export_plans
@@ -129,16 +129,33 @@ def decode_events(spark: SparkSession, folder: str) -> DataFrame:
     return contract.decode_events(_messages(spark, folder))
 
 
-def enforce_contract(spark: SparkSession, folder: str) -> DataFrame:
-    return contract.enforce_contract(_messages(spark, folder))
+def enforce_contract(spark: SparkSession, folder: str, strict: bool = False, quarantine: str | None = None) -> DataFrame:
+    """The verdict on every message. Rejected messages are written with their
+    reasons to the ``quarantine`` folder (a fresh one by default); a strict
+    job fails on the first of them instead."""
+    judged = stage_table(contract.judge_messages(_messages(spark, folder)), "judged_messages")
+    rejected = judged.where("not accepted").select("key", "value", "partition", "offset", "timestamp", "reasons")
+    if strict:
+        contract.refuse_rejected(rejected)
+    rejected.write.parquet(quarantine or new_run_folder(spark, "quarantine"))
+    return judged.select("partition", "offset", "accepted", "reasons")
 
 
 def flatten_events(spark: SparkSession, folder: str) -> DataFrame:
     return contract.flatten_events(_messages(spark, folder))
 
 
-def schema_gate(spark: SparkSession, folder: str) -> DataFrame:
-    return contract.schema_gate(_messages(spark, folder))
+def schema_gate(spark: SparkSession, folder: str, supported: str = config.SUPPORTED_SCHEMA_VERSIONS, target: str | None = None) -> DataFrame:
+    """Which accepted events are held back for their schema version.
+
+    Held-back events are written to ``<target>/held_back``; the others go on
+    to the raw table in ``<target>/raw`` (a fresh folder by default)."""
+    use_utc(spark)
+    run = target or new_run_folder(spark, "schema_gate")
+    gated = stage_table(contract.gate_versions(contract.accepted_events(_messages(spark, folder)), supported), "gated_events")
+    gated.where("held_back").drop("held_back").write.parquet(f"{run}/held_back")
+    _raw_store(spark, folder, run).append_messages(gated.where("not held_back").drop("held_back"))
+    return gated.select("partition", "offset", "event_id", "schema_version", "held_back")
 
 
 def encode_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,18 +4,11 @@ Backfills and forward labels relate each event to the as-of times near it.
 Joining every event to every time would be quadratic, and joining on the
 entity would pair all of a hot entity's events with all of its times.
 
-A list of times up to ``limit`` long is sorted into bucket boundaries and
-shipped to every task: a binary search (Spark ML's ``Bucketizer``, a
-JVM-side transformer) gives each event the index range of times it belongs
-to, and ``explode(sequence(lo, hi))`` emits exactly the matching
-(event, time) pairs, no more.
-
-A longer list stays a distributed table, and the same pairs come from a
-range join written as an equi-join: each event is sent to the time buckets
-(one bucket per window width) that its window touches, each time to its own
-bucket, and a filter keeps the exact matches. Events also carry a hashed
-salt and the times are repeated once per salt, so one busy bucket (a hot
-day) is spread over many tasks instead of one.
+The pairs come from a range join written as an equi-join: each event is sent
+to the time buckets (one bucket per window width) that its window touches,
+each time to its own bucket, and a filter keeps the exact matches. Events also
+carry a hashed salt and the times are repeated once per salt, so one busy
+bucket (a hot day) is spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -23,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,70 +35,20 @@ def _to_micros(value) -> int:
 
 
 class AsOfTimes:
-    """Distinct as-of instants, given as datetimes (naive ones are UTC) or
-    as epoch microseconds.
+    """Distinct as-of instants as a table with one column, ``as_of_ts``."""
 
-    Up to ``limit`` of them are kept sorted on the driver and broadcast;
-    more are kept as a distributed table (``bounded`` is then false) and
-    matched to events by a salted range join.
-    """
-
-    def __init__(self, spark: SparkSession, times: Iterable, limit: int = config.MAX_AS_OF_TIMES) -> None:
+    def __init__(self, spark: SparkSession, times: Iterable) -> None:
+        """``times`` are datetimes (naive ones are UTC) or epoch microseconds."""
         micros = sorted({_to_micros(t) for t in times if t is not None})
-        self.spark = spark
-        if len(micros) > limit:
-            table = spark.createDataFrame([(m,) for m in micros], "as_of_us bigint")
-            self._set_distributed(table.select(F.timestamp_micros("as_of_us").alias("as_of_ts")))
-            return
-        self.micros: list[int] | None = micros
-        frame = spark.createDataFrame([(i, m) for i, m in enumerate(micros)], "time_index int, as_of_us bigint")
-        frame = frame.select("time_index", F.timestamp_micros("as_of_us").alias("as_of_ts"))
-        # Bounded by ``limit`` above, so it is safe to ship to every task.
-        self.frame = F.broadcast(frame)
-        self.table = frame.select("as_of_ts")
-
-    def _set_distributed(self, table: DataFrame) -> None:
-        self.micros = None
-        self.frame = None
-        self.table = table
+        table = spark.createDataFrame([(m,) for m in micros], "as_of_us bigint")
+        self.table = table.select(F.timestamp_micros("as_of_us").alias("as_of_ts"))
 
     @classmethod
-    def from_column(cls, df: DataFrame, column: str, limit: int = config.MAX_AS_OF_TIMES) -> "AsOfTimes":
-        """Distinct non-null instants of a column.
-
-        They are counted first; only a list of at most ``limit`` reaches the
-        driver, a longer one stays a distributed table.
-        """
-        distinct = df.where(F.col(column).isNotNull()).select(F.unix_micros(column).alias("us")).distinct()
-        count = distinct.count()
-        if count > limit:
-            times = cls.__new__(cls)
-            times.spark = df.sparkSession
-            times._set_distributed(distinct.select(F.timestamp_micros("us").alias("as_of_ts")))
-            return times
-        return cls(df.sparkSession, [int(r[0]) for r in distinct.collect()], limit)
-
-    @property
-    def bounded(self) -> bool:
-        """True when the times are a broadcast list, false for a table."""
-        return self.micros is not None
-
-    def __len__(self) -> int:
-        if self.micros is None:
-            raise TypeError("a distributed list of as-of times has no length on the driver")
-        return len(self.micros)
-
-    def first_at_or_after(self, df: DataFrame, micros: Column, name: str) -> DataFrame:
-        """Add ``name``: index of the first time >= the given instant (in
-        microseconds); ``len(self)`` when there is none."""
-        if not self.micros:
-            return df.withColumn(name, F.lit(0))
-        helper = f"_{name}_input"
-        staged = df.withColumn(helper, (micros - F.lit(1)).cast("double"))
-        splits = [float("-inf")] + [float(m) for m in self.micros] + [float("inf")]
-        bucketizer = Bucketizer(splits=splits, inputCol=helper, outputCol=f"_{name}_bucket", handleInvalid="keep")
-        out = bucketizer.transform(staged)
-        return out.withColumn(name, F.col(f"_{name}_bucket").cast("int")).drop(helper, f"_{name}_bucket")
+    def from_column(cls, df: DataFrame, column: str) -> AsOfTimes:
+        """The distinct non-null instants of a column."""
+        times = cls.__new__(cls)
+        times.table = df.where(F.col(column).isNotNull()).select(F.col(column).alias("as_of_ts")).distinct()
+        return times
 
 
 def _bucket_start(micros: Column, width: int) -> Column:
@@ -160,43 +102,7 @@ def backfill_snapshots(
         *[c for c in ("event_id",) if c in current.columns],
         "entity_id", "event_ts", "event_type", "session_id", "price", "category",
     )
-    if not times.bounded:
-        return _snapshot_columns(_backfill_by_range_join(events, times.table, short_micros, long_micros), version)
-    n = len(times)
-    ts = F.unix_micros("event_ts")
-    # lo: first time at or after the event; hi: first time after event + window.
-    indexed = times.first_at_or_after(events, ts, "lo")
-    indexed = times.first_at_or_after(indexed, ts + F.lit(long_micros + 1), "hi")
-
-    # Activity grid: an entity is present at every time from its first one.
-    slot_max = indexed.where(F.col("lo") < n).groupBy("entity_id", F.col("lo").alias("time_index")).agg(
-        F.max("event_ts").alias("slot_last_ts")
-    )
-    first = slot_max.groupBy("entity_id").agg(F.min("time_index").alias("first_index"))
-    grid = first.select("entity_id", F.explode(F.sequence("first_index", F.lit(n - 1))).alias("time_index"))
-    running = Window.partitionBy("entity_id").orderBy("time_index").rowsBetween(Window.unboundedPreceding, 0)
-    activity = (
-        grid.join(slot_max, ["entity_id", "time_index"], "left")
-        .withColumn("last_active_ts", F.max("slot_last_ts").over(running))
-        .drop("slot_last_ts")
-    )
-
-    # Window rows: each event paired with the times whose long window holds it.
-    paired = indexed.where(F.col("lo") < F.col("hi")).select(
-        "entity_id",
-        "event_ts",
-        "event_type",
-        "session_id",
-        "price",
-        "category",
-        F.explode(F.sequence("lo", F.col("hi") - 1)).alias("time_index"),
-    )
-    paired = paired.join(times.frame, "time_index")
-    flagged = flag_windows(paired, F.col("as_of_ts"), short_micros, long_micros)
-    agg = window_aggregates(flagged, ["entity_id", "time_index"]).drop("last_active_ts")
-
-    out = activity.join(times.frame, "time_index").join(agg, ["entity_id", "time_index"], "left")
-    return _snapshot_columns(out, version)
+    return _snapshot_columns(_backfill_by_range_join(events, times.table, short_micros, long_micros), version)
 
 
 def _event_salt(events: DataFrame) -> Column:
@@ -276,18 +182,9 @@ def forward_purchase_labels(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.coalesce(money(F.col("price")), F.lit(0).cast(MONEY))).alias("value"),
     ]
-    if times.bounded:
-        indexed = times.first_at_or_after(purchases, ts - F.lit(horizon_micros), "lo")
-        indexed = times.first_at_or_after(indexed, ts, "hi")
-        paired = indexed.where(F.col("lo") < F.col("hi")).select(
-            "entity_id", "price", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("time_index")
-        )
-        sums = paired.groupBy("entity_id", "time_index").agg(*sums_of)
-        labelled = sums.join(times.frame, "time_index").drop("time_index")
-    else:
-        width = max(int(horizon_micros), 1)
-        paired = range_pairs(purchases, ts - F.lit(horizon_micros), ts - F.lit(1), _event_salt(purchases), times.table, width)
-        labelled = paired.groupBy("entity_id", "as_of_ts").agg(*sums_of)
+    width = max(int(horizon_micros), 1)
+    paired = range_pairs(purchases, ts - F.lit(horizon_micros), ts - F.lit(1), _event_salt(purchases), times.table, width)
+    labelled = paired.groupBy("entity_id", "as_of_ts").agg(*sums_of)
     keys = snapshot_keys.select("entity_id", "as_of_ts").distinct()
     out = keys.join(labelled, ["entity_id", "as_of_ts"], "left")
     return out.select(

@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 
 from featurekiln import config
 from featurekiln.functions.columns import iso_utc, parse_iso_utc
+from featurekiln.functions.json import is_json_object, parse_json_text
 
 _V = "_payload"
+# A number as text; Spark's own cast would also take "1.5d" and "2f".
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _field(obj: Column, name: str) -> Column:
@@ -32,11 +35,6 @@ def _field(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, f"$.{name}", "variant")
 
 
-def _is_object(value: Column) -> Column:
-    """True for a JSON object: only an object casts to a struct."""
-    return F.try_variant_get(value, "$", "struct<_probe:variant>").isNotNull()
-
-
 def parse_supported(supported: str) -> list[str]:
     """Comma list of versions: items trimmed, blanks dropped, distinct, sorted."""
     return sorted({item.strip() for item in supported.split(",") if item.strip()})
@@ -59,12 +57,12 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     passthrough = ["key", "value", "partition", "offset", "timestamp"]
-    parsed = messages.select(*passthrough, F.try_parse_json(text).alias(_V))
+    parsed = messages.select(*passthrough, parse_json_text(text).alias(_V))
     v = F.col(_V)
     top = parsed.select(
         *passthrough,
         v.isNotNull().alias("_parsed"),
-        _is_object(v).alias("_is_obj"),
+        is_json_object(v).alias("_is_obj"),
         *[_field(v, name).alias(f"v_{name}") for name in TOP_FIELDS],
     )
     meta = F.col("v_metadata")
@@ -73,14 +71,14 @@ def judge_messages(messages: DataFrame) -> DataFrame:
         "_parsed",
         "_is_obj",
         *[f"v_{name}" for name in TOP_FIELDS if name != "metadata"],
-        _is_object(meta).alias("_meta_obj"),
+        is_json_object(meta).alias("_meta_obj"),
         *[_field(meta, name).alias(f"m_{name}") for name in META_FIELDS],
     )
     scalars = [f"v_{n}" for n in TOP_FIELDS if n != "metadata"] + [f"m_{n}" for n in META_FIELDS if n != "attributes"]
     typed = fields.select(
         "*",
         *[_kind_of(c).alias(f"k_{c}") for c in scalars],
-        _is_object(F.col("m_attributes")).alias("_attrs_obj"),
+        is_json_object(F.col("m_attributes")).alias("_attrs_obj"),
     )
 
     def is_type(col: str, *kinds: str) -> Column:
@@ -98,7 +96,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     price_value = (
         F.when(absent_or_null("m_price"), F.lit(None).cast("double"))
         .when(numeric, F.try_variant_get(F.col("m_price"), "$", "double"))
-        .when(is_type("m_price", "STRING"), as_string("m_price").try_cast("double"))
+        .when(is_type("m_price", "STRING"), F.when(as_string("m_price").rlike(NUMBER), as_string("m_price").try_cast("double")))
     )
     parsed_ts = parse_iso_utc(as_string("v_event_ts"))
     staged = typed.select("*", price_value.alias("_price"), parsed_ts.alias("_ts"))
@@ -214,6 +212,16 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return keep_rows(judged, ~F.col("accepted"), ["key", "value", "partition", "offset", "timestamp", "reasons"])
 
 
+def refuse_rejected(rejected: DataFrame) -> None:
+    """Fail on the first rejected message, if there is one."""
+    first = rejected.select("partition", "offset", "reasons").first()
+    if first is not None:
+        raise ValueError(
+            f"message at partition {first['partition']} offset {first['offset']} "
+            f"violates the event contract: {', '.join(first['reasons'])}"
+        )
+
+
 def gate_versions(decoded: DataFrame, supported: str = config.SUPPORTED_SCHEMA_VERSIONS) -> DataFrame:
     """Mark decoded events whose schema version is not supported.
 
@@ -233,8 +241,8 @@ def schema_gate(messages: DataFrame, supported: str = config.SUPPORTED_SCHEMA_VE
 def attributes_object(attributes_json: Column) -> Column:
     """Stored attributes as a Variant object; anything that is not a JSON
     object (null, other JSON, non-JSON text) becomes ``{}``."""
-    parsed = F.try_parse_json(attributes_json)
-    return F.when(_is_object(parsed), parsed).otherwise(F.parse_json(F.lit("{}")))
+    parsed = parse_json_text(attributes_json)
+    return F.when(is_json_object(parsed), parsed).otherwise(F.parse_json(F.lit("{}")))
 
 
 def finite_price(price: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from featurekiln import config
 from featurekiln.functions.columns import parse_iso_utc
+from featurekiln.functions.json import parse_json_text
 from featurekiln.operators.contract import JSON_OPTIONS
 from featurekiln.operators.keys import latest_by_key
 from featurekiln.schemas import SNAPSHOT_COLUMNS
@@ -75,7 +76,7 @@ def online_read(online: DataFrame, prefix: str = config.ONLINE_KEY_PREFIX) -> Da
     Timestamp text without an offset is UTC.
     """
     rows = online.where(F.col("key").startswith(prefix))
-    v = F.try_parse_json(F.col("value"))
+    v = parse_json_text(F.col("value"))
 
     def get(name: str, kind: str):
         return F.try_variant_get(v, f"$.{name}", kind)

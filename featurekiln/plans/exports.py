@@ -69,11 +69,12 @@ def publish_events(
         F.current_timestamp().alias("timestamp"),
     )
     if fmt == "kafka":
-        writer = published.select("key", "value", "topic").write.format("kafka")
-        for k, v in (options or {}).items():
-            writer = writer.option(k, v)
-        writer.save()
-        written = published
+        # One task sends all messages of a key, in order. The broker, not
+        # this job, gives partitions and offsets.
+        by_key = keyed.repartition("key").sortWithinPartitions(*order).select("key", "value", "topic")
+        by_key.write.format("kafka").options(**(options or {})).save()
+        sent = by_key.select("key", "value", F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"))
+        return PublishResult(sent, sent.count())
     else:
         published.write.mode("overwrite").partitionBy("partition").parquet(target)
         written = current.sparkSession.read.schema(schemas.MESSAGE).parquet(target)
@@ -83,6 +84,18 @@ def publish_events(
 
 # CSV times keep microseconds and carry their zone.
 CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
+# Text is kept to the letter: spaces, quotes, line breaks, and empty text,
+# which is quoted while a null is \\N.
+CSV_OPTIONS = {
+    "header": True,
+    "timestampFormat": CSV_TIME,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "quoteAll": True,
+}
 
 
 @dataclass
@@ -98,8 +111,7 @@ def export_training_set(training: DataFrame, folder: str) -> TrainingExport:
     (
         training.orderBy("entity_id")
         .write.mode("overwrite")
-        .option("header", True)
-        .option("timestampFormat", CSV_TIME)
+        .options(**CSV_OPTIONS)
         .csv(folder)
     )
     written = read_training_export(training.sparkSession, folder)
@@ -108,7 +120,7 @@ def export_training_set(training: DataFrame, folder: str) -> TrainingExport:
 
 def read_training_export(spark, folder: str) -> DataFrame:
     """Read an exported training set back with its types."""
-    return spark.read.schema(schemas.TRAINING_ROW).option("header", True).option("timestampFormat", CSV_TIME).csv(folder)
+    return spark.read.schema(schemas.TRAINING_ROW).options(**CSV_OPTIONS, multiLine=True).csv(folder)
 
 
 def write_warehouse_layout(current: DataFrame, history: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -121,7 +133,8 @@ def write_warehouse_layout(current: DataFrame, history: DataFrame, folder: str)
     spark = current.sparkSession
     events = current.withColumn("event_date", F.to_date("event_ts"))
     (
-        events.repartitionByRange("event_date", "entity_id", "event_type")
+        # Time and id split what one busy user did on one day.
+        events.repartitionByRange("event_date", "entity_id", "event_type", "event_ts", "event_id")
         .sortWithinPartitions("event_date", "entity_id", "event_type")
         .write.mode("overwrite")
         .partitionBy("event_date")
@@ -169,7 +182,9 @@ def export_bundle(
         "raw_event_rows": f"{folder}/raw_event_rows",
         "feature_snapshot_rows": f"{folder}/feature_snapshot_rows",
     }
-    n_messages = _write_counted(message_envelopes(current, project, topic), paths["pubsub_messages"], "messages")
+    # In a JSON file the payload is an object, not text within text.
+    envelopes = message_envelopes(current, project, topic).withColumn("payload", F.parse_json("payload"))
+    n_messages = _write_counted(envelopes, paths["pubsub_messages"], "messages")
     n_events = _write_counted(warehouse_event_rows(current), paths["raw_event_rows"], "event_rows")
     n_snaps = _write_counted(warehouse_feature_rows(snapshots), paths["feature_snapshot_rows"], "snapshot_rows")
     summary = spark.createDataFrame(

@@ -157,6 +157,10 @@ class RawEventStore:
         return kept_base.unionByName(fresh.select(*[f.name for f in MESSAGE_LOG.fields]))
 
 
+#: Numbers that one write of a stream may use; enough for 8 million batches.
+WRITE_STEP = 1 << 40
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:
         self.spark = spark
@@ -177,18 +181,30 @@ class SnapshotStore:
     def append(self, snapshots: DataFrame, index: int | None = None, seq_base: int | None = None) -> str:
         """Append snapshots, numbering them after every stored write.
 
-        ``write_seq`` is the stored maximum (or ``seq_base``) plus a unique,
-        rising id per row; no window or shuffle is needed to number them.
+        ``write_seq`` is the stored maximum plus a unique, rising id per row;
+        no window or shuffle is needed to number them. With ``seq_base`` the
+        ids follow that number and stay below the next ``WRITE_STEP``.
         """
         if seq_base is None:
             base = self.read(index).select(F.coalesce(F.max("write_seq"), F.lit(0))).scalar()
+            number = base + F.lit(1) + F.monotonically_increasing_id()
         else:
-            base = F.lit(seq_base)
-        rows = snapshots.select(*schemas.SNAPSHOT_COLUMNS).withColumn(
-            "write_seq", base + F.lit(1) + F.monotonically_increasing_id()
-        )
+            # The generated id has the task above bit 33; here it comes last.
+            made = F.monotonically_increasing_id()
+            task, row = F.shiftright(made, 33), made.bitwiseAND((1 << 33) - 1)
+            within = row * (1 << 16) + task
+            fits = (task < 1 << 16) & (within < WRITE_STEP)
+            number = F.lit(seq_base).cast("bigint") + F.when(fits, within).otherwise(
+                F.raise_error(F.lit("too many snapshots in one write to number them")).cast("bigint")
+            )
+        rows = snapshots.select(*schemas.SNAPSHOT_COLUMNS).withColumn("write_seq", number)
         return self.table.append(rows, index)
 
+    def first_number(self) -> int:
+        """The greatest write number of the table this store was seeded with."""
+        seeded = self.table.read(before=1)
+        return seeded.select(F.coalesce(F.max("write_seq"), F.lit(0))).first()[0]
+
     def compact_all(self) -> str:
         """Replace the whole history by its compaction, in a new generation."""
         return self.table.replace(compact_snapshots(self.read()))

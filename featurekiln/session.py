@@ -14,8 +14,10 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Make the session render and parse zone-less times as UTC."""
+    """Make the session render and parse zone-less times as UTC, and read
+    JSON objects that repeat a key as other parsers do: the last one counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_folder(spark: SparkSession) -> str:

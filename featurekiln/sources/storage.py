@@ -41,15 +41,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
 
 
-def total_size(spark: SparkSession, paths: list[str]) -> int:
-    """Total length in bytes of the given files."""
-    total = 0
-    for path in paths:
-        fs, jpath = _fs_path(spark, path)
-        total += int(fs.getFileStatus(jpath).getLen())
-    return total
-
-
 def committed_folders(spark: SparkSession, marker_glob: str) -> list[str]:
     """Folders holding a file that matches ``marker_glob`` (such as
     ``root/gen=*/_SUCCESS``), found by one glob call."""
@@ -188,7 +179,8 @@ class GenerationTable:
         if replaced:
             (name,) = self.partition_by
             part = self.partition_by[name] if seed else F.col(name)
-            frame = frame.where(~part.cast("string").isin(sorted(replaced)))
+            # Rows without a partition value are never part of a patch.
+            frame = frame.where(part.isNull() | ~part.cast("string").isin(sorted(replaced)))
         return frame.select(*[f.name for f in self.schema.fields])
 
     def next_index(self) -> int:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from featurekiln import config, schemas
-from featurekiln.sources.storage import path_exists, total_size
+from featurekiln import schemas
+from featurekiln.sources.storage import path_exists
 
 RAW_EVENTS = "raw_events"
 EVENT_MESSAGES = "event_messages"
@@ -45,27 +45,14 @@ def read_table_or_none(spark: SparkSession, folder: str, name: str) -> DataFrame
 
 
 def raw_event_log(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_over_cores(read_table(spark, folder, RAW_EVENTS))
-
-
-def spread_over_cores(df: DataFrame, max_bytes: int = config.SPREAD_MAX_BYTES) -> DataFrame:
-    """``df`` spread round-robin over every core when it is a small input
-    (at most ``max_bytes`` of files) that arrives in fewer partitions than
-    the cluster has cores, such as one file of one row group. CPU-heavy work
-    on it, such as parsing each message's JSON, then runs on all cores.
-    Anything larger is returned unchanged: it is either split enough
-    already or too big to be worth a shuffle just to spread it."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if total_size(spark, list(df.inputFiles())) > max_bytes:
-        return df
-    return df.repartition(cores)
-
-
-def event_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_over_cores(read_table(spark, folder, EVENT_MESSAGES))
+    return read_table(spark, folder, RAW_EVENTS)
+
+
+def event_messages(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """The event topic's messages. ``partitions`` spreads an input that
+    arrives in few splits, such as one file of one row group."""
+    messages = read_table(spark, folder, EVENT_MESSAGES)
+    return messages.repartition(partitions) if partitions else messages
 
 
 def offline_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurekiln import config, schemas
-from featurekiln.operators.contract import flatten, gate_versions, judge_messages
+from featurekiln.operators.contract import flatten, gate_versions, judge_messages, refuse_rejected
 from featurekiln.operators.features import feature_snapshots
-from featurekiln.plans.stores import OnlineStore, RawEventStore, SnapshotStore
+from featurekiln.plans.stores import WRITE_STEP, OnlineStore, RawEventStore, SnapshotStore
+from featurekiln.session import stage_table
 from featurekiln.sources.storage import GenerationTable, is_file
-from featurekiln.sources.tables import spread_over_cores
 
 QUARANTINE = T.StructType(
     [
@@ -109,19 +109,17 @@ class _BatchWriter:
         self.online = online
         self.prefix = prefix
         self.fold_every = fold_every
+        self.events_applied = 0
+        # Batches number their snapshots after whatever the history began with.
+        self.first_number = offline.first_number() if offline is not None else 0
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         index = int(batch_id) + 1
-        judged = judge_messages(spread_over_cores(batch)).persist()
+        judged = judge_messages(batch).persist()
         try:
             rejected = judged.where(~F.col("accepted"))
             if self.strict:
-                first = rejected.select("partition", "offset", "reasons").first()
-                if first is not None:
-                    raise ValueError(
-                        f"message at partition {first['partition']} offset {first['offset']} "
-                        f"violates the event contract: {', '.join(first['reasons'])}"
-                    )
+                refuse_rejected(rejected)
             self.quarantine.append(rejected.select(*[f.name for f in QUARANTINE.fields]), index)
             accepted = judged.where("accepted")
             if self.supported is not None:
@@ -130,6 +128,7 @@ class _BatchWriter:
                     self.held_back.append(flatten(gated.where("held_back"), ("partition", "offset", "timestamp")), index)
                 accepted = gated.where(~F.col("held_back"))
             self.raw.append_messages(flatten(accepted, ("partition", "offset", "timestamp")), index)
+            self.events_applied += accepted.count()
         finally:
             judged.unpersist()
         if self.fold_every and index % self.fold_every == 0:
@@ -137,10 +136,11 @@ class _BatchWriter:
             # long the stream runs.
             self.raw.compact()
         if self.offline is not None or self.online is not None:
-            current = self.raw.current(before=index + 1)
+            # Stored once: the anchor, recency and window aggregates all read it.
+            current = stage_table(self.raw.current(before=index + 1), "current_events")
             snapshots = feature_snapshots(current)
             if self.offline is not None:
-                path = self.offline.append(snapshots, index, seq_base=index * 10**15)
+                path = self.offline.append(snapshots, index, seq_base=self.first_number + index * WRITE_STEP)
                 snapshots = self.offline.spark.read.schema(schemas.STORED_SNAPSHOT).parquet(path)
             if self.online is not None:
                 self.online.publish(snapshots, self.prefix, index)
@@ -175,9 +175,9 @@ def ingest_messages(
     spark = stream.sparkSession
     quarantine = GenerationTable(spark, quarantine_root, QUARANTINE)
     held = GenerationTable(spark, held_back_root, _held_schema()) if held_back_root else None
-    _run(stream, _BatchWriter(raw, quarantine, strict, supported, held, fold_every=fold_every), checkpoint)
-    applied = raw.messages().count()
-    return IngestResult(raw, quarantine, applied)
+    writer = _BatchWriter(raw, quarantine, strict, supported, held, fold_every=fold_every)
+    _run(stream, writer, checkpoint)
+    return IngestResult(raw, quarantine, writer.events_applied)
 
 
 def _held_schema() -> T.StructType:
@@ -202,4 +202,4 @@ def stream_features(
     quarantine = GenerationTable(spark, quarantine_root, QUARANTINE)
     writer = _BatchWriter(raw, quarantine, False, None, None, offline, online, prefix, fold_every)
     _run(stream, writer, checkpoint)
-    return IngestResult(raw, quarantine, raw.messages().count())
+    return IngestResult(raw, quarantine, writer.events_applied)

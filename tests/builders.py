@@ -10,7 +10,7 @@ from datetime import datetime, timedelta, timezone
 
 from featurekiln import schemas
 
-BASE = datetime(2026, 4, 24, 12, 0, tzinfo=timezone.utc)
+BASE = datetime(2026, 5, 11, 9, 30, tzinfo=timezone.utc)
 
 
 def at(minutes: float, base: datetime = BASE) -> datetime:
@@ -22,11 +22,11 @@ def event(
     event_type: str,
     minutes: float,
     session: str,
-    entity: str | None = "user_0001",
-    category: str | None = "electronics",
+    entity: str | None = "visitor_7",
+    category: str | None = "garden",
     price: float | None = None,
-    product: str | None = "prod_1001",
-    page: str | None = "/product",
+    product: str | None = "sku_31",
+    page: str | None = "/items/31",
     version: str | None = "1.0.0",
     base: datetime = BASE,
     event_id: str | None = None,
@@ -43,7 +43,7 @@ def event(
         product,
         category,
         price,
-        json.dumps({"device": "mobile"}),
+        json.dumps({"agent": "kiosk"}),
         seq if seq is not None else n,
         at(minutes, base),
     )
@@ -60,7 +60,7 @@ def write_tables(spark, folder: str, **frames) -> str:
     return folder
 
 
-def message(partition: int, offset: int, payload, ts: datetime | None = None, key: str | None = "user_0001"):
+def message(partition: int, offset: int, payload, ts: datetime | None = None, key: str | None = "visitor_7"):
     """A topic message; ``payload`` is a dict (sent as JSON) or raw text."""
     value = payload if isinstance(payload, (str, type(None))) else json.dumps(payload)
     return (
@@ -77,9 +77,9 @@ def messages(spark, rows):
     return spark.createDataFrame(rows, schemas.MESSAGE)
 
 
-def wire_event(event_id="evt_1", entity="user_0001", event_type="click", ts="2026-04-24T12:00:00+00:00", **meta):
-    metadata = {"session_id": "s1", "page": "/product", "product_id": "prod_1001", "category": "electronics", "price": None,
-                "attributes": {"device": "mobile"}}
+def wire_event(event_id="evt_1", entity="visitor_7", event_type="click", ts="2026-04-24T12:00:00+00:00", **meta):
+    metadata = {"session_id": "s1", "page": "/items/31", "product_id": "sku_31", "category": "garden", "price": None,
+                "attributes": {"agent": "kiosk"}}
     metadata.update(meta)
     return {"event_id": event_id, "entity_id": entity, "event_type": event_type, "event_ts": ts,
             "schema_version": "1.0.0", "metadata": metadata}

@@ -29,6 +29,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )

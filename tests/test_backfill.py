@@ -54,39 +54,22 @@ def test_forward_labels_match_brute_force(spark, odd):
         assert got[(entity, at)] == want, (entity, at)
 
 
-def test_long_time_lists_take_the_range_join_with_the_same_result(spark, odd):
-    current = current_events(tables.raw_event_log(spark, odd))
-    history = tables.offline_features(spark, odd)
-    listed = asof.AsOfTimes.from_column(history, "as_of_ts")
-    distributed = asof.AsOfTimes.from_column(history, "as_of_ts", limit=0)
-    assert listed.bounded and not distributed.bounded
-    assert _rows(asof.backfill_snapshots(current, distributed)) == _rows(asof.backfill_snapshots(current, listed))
-    for hours in (1, 6, 24):
-        horizon = hours * 3_600_000_000
-        assert _rows(asof.forward_purchase_labels(current, history, distributed, horizon)) == _rows(
-            asof.forward_purchase_labels(current, history, listed, horizon)
-        )
-
-
 def test_sparse_times_carry_activity_across_gaps(spark):
     from tests.builders import at, event, raw_log
 
-    # Made-up events: user_0001 is active on day 0 and day 3, user_0002 only
+    # Made-up events: visitor_7 is active on day 0 and day 3, visitor_8 only
     # on day 3; one event falls exactly on an as-of time.
     rows = [
-        event(1, "page_view", 0, "s1", entity="user_0001"),
-        event(2, "click", 30, "s1", entity="user_0001"),
-        event(3, "purchase", 60, "s1", entity="user_0001", price=9.99),
-        event(4, "click", 3 * 1440 + 10, "s2", entity="user_0001"),
-        event(5, "page_view", 3 * 1440 + 20, "s3", entity="user_0002", category=None),
-        event(6, "click", 5 * 1440, "s4", entity="user_0003"),
+        event(1, "page_view", 0, "s1", entity="visitor_7"),
+        event(2, "click", 30, "s1", entity="visitor_7"),
+        event(3, "purchase", 60, "s1", entity="visitor_7", price=9.99),
+        event(4, "click", 3 * 1440 + 10, "s2", entity="visitor_7"),
+        event(5, "page_view", 3 * 1440 + 20, "s3", entity="visitor_8", category=None),
+        event(6, "click", 5 * 1440, "s4", entity="visitor_9"),
     ]
     current = current_events(raw_log(spark, rows))
     times_at = [at(-60), at(45), at(2 * 1440), at(3 * 1440 + 20), at(3 * 1440 + 2000), at(4 * 1440)]
-    listed = asof.backfill_snapshots(current, asof.AsOfTimes(spark, times_at))
-    distributed = asof.backfill_snapshots(current, asof.AsOfTimes(spark, times_at, limit=1))
-    assert _rows(distributed) == _rows(listed)
-    got = {(r["entity_id"], r["as_of_ts"]): r for r in distributed.collect()}
+    got = {(r["entity_id"], r["as_of_ts"]): r for r in asof.backfill_snapshots(current, asof.AsOfTimes(spark, times_at)).collect()}
     events_by_entity = {}
     for r in current.collect():
         events_by_entity.setdefault(r["entity_id"], []).append(r["event_ts"])
@@ -99,9 +82,9 @@ def test_sparse_times_carry_activity_across_gaps(spark):
                 assert got[(entity, t)]["last_active_ts"] == max(before), (entity, t)
     assert set(got) == expected_keys
     # Two days after the first activity nothing is in the windows.
-    idle = got[("user_0001", at(2 * 1440).replace(tzinfo=None))]
+    idle = got[("visitor_7", at(2 * 1440).replace(tzinfo=None))]
     assert (idle["clicks_1h"], idle["sessions_24h"], idle["purchase_value_24h"]) == (0, 0, 0.0)
-    assert got[("user_0001", at(45).replace(tzinfo=None))]["clicks_1h"] == 1
+    assert got[("visitor_7", at(45).replace(tzinfo=None))]["clicks_1h"] == 1
 
 
 def test_training_rows_with_horizon_match_brute_force(spark, odd):

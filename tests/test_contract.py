@@ -224,3 +224,36 @@ def test_times_without_seconds_are_accepted(spark):
     _check_table(spark, messages(spark, rows))
     got = {r["event_id"]: r["event_ts"] for r in contract.flatten_events(messages(spark, rows)).collect()}
     assert got["evt_a"] - got["evt_b"] == timedelta(hours=2)
+
+
+@pytest.mark.parametrize(
+    ("text", "accepted"),
+    [
+        ("%s", True),
+        (" %s\n", True),
+        ("%s x", False),
+        ("%s}", False),
+        ("%s]", False),
+        ("%s, %s", False),
+        ("%s %s", False),
+        ('%s,"end"', False),
+    ],
+)
+def test_a_message_is_one_json_object_and_nothing_else(spark, text, accepted):
+    # Made-up messages with text around the object.
+    payload = text.replace("%s", json.dumps(wire_event()))
+    assert [r["accepted"] for r in contract.enforce_contract(messages(spark, [message(0, 1, payload)])).collect()] == [accepted]
+
+
+def test_repeated_keys_bad_bytes_and_number_like_text(spark):
+    # Made-up messages, some deliberately corrupted.
+    good = json.dumps(wire_event())
+    rows = [
+        message(0, 1, good[:-1] + ', "extra": 1, "extra": 2}'),
+        message(0, 2, wire_event(price="1.5d")),
+        message(0, 3, wire_event(price="-1.5e3")),
+        message(0, 4, wire_event(ts="2026-05-11t09:30:00z")),
+        (b"k", good.encode()[:-2] + b"\xff}}", "raw-events", 0, 5, None),
+    ]
+    got = {r["offset"]: r["accepted"] for r in contract.enforce_contract(messages(spark, rows)).collect()}
+    assert got == {1: True, 2: False, 3: True, 4: True, 5: False}

@@ -158,7 +158,7 @@ def test_second_materialize_rewrites_only_its_day(spark, scratch):
 
     from tests.builders import event, raw_log
 
-    day1 = [event(1, "page_view", -20, "s1"), event(2, "click", -10, "s1", entity="user_0002")]
+    day1 = [event(1, "page_view", -20, "s1"), event(2, "click", -10, "s1", entity="visitor_8")]
     day2 = day1 + [event(3, "click", 60 * 24 * 2, "s2")]
     offline = SnapshotStore(spark, f"{scratch}/offline")
     materialize_features(current_events(raw_log(spark, day1)), offline, None, write_online=False)
@@ -166,7 +166,7 @@ def test_second_materialize_rewrites_only_its_day(spark, scratch):
     materialize_features(current_events(raw_log(spark, day2)), offline, None, write_online=False)
     gens = offline.table.generations()
     last_patch = [g for g in gens if g.kind == "patch"][-1]
-    assert offline.table._partition_values(last_patch.path) == {(datetime(2026, 4, 24) + timedelta(days=2)).date().isoformat()}
+    assert offline.table._partition_values(last_patch.path) == {(datetime(2026, 5, 11) + timedelta(days=2)).date().isoformat()}
     history = offline.read()
     assert history.count() == 4
     assert history.groupBy("entity_id", "as_of_ts", "feature_version").count().where("count > 1").count() == 0

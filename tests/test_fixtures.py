@@ -15,8 +15,6 @@ from featurekiln.plans.materialize import materialize_features
 from featurekiln.plans.stores import OnlineStore, SnapshotStore
 from tests.builders import BASE, at, event, raw_log
 
-DAY2 = datetime(2026, 4, 25, 12, 0, tzinfo=timezone.utc)
-
 
 def _naive(ts: datetime) -> datetime:
     return ts.astimezone(timezone.utc).replace(tzinfo=None)
@@ -32,47 +30,35 @@ def _one(df):
     return rows[0]
 
 
-def test_a_feature_values(spark):
+def test_features_of_one_busy_visitor(spark):
     rows = [
-        event(1, "page_view", -40, "s1"),
-        event(2, "click", -35, "s1"),
-        event(3, "purchase", -20, "s2", price=49.99),
-        event(4, "click", -5, "s2"),
+        event(1, "page_view", -300, "morning", category="garden"),
+        event(2, "page_view", -52, "noon", category="toys"),
+        event(3, "page_view", -51, "noon", category="toys"),
+        event(4, "click", -50, "noon", category="toys"),
+        event(5, "purchase", -7, "noon", category="toys", price=12.25),
+        event(6, "purchase", -6, "noon", category="garden", price=3.5),
+        event(7, "page_view", -2, "late", category="toys"),
     ]
     snap = _one(features.feature_snapshots(_current(spark, rows)))
-    assert snap["entity_id"] == "user_0001"
-    assert snap["clicks_1h"] == 2
-    assert snap["sessions_24h"] == 2
-    assert snap["purchase_value_24h"] == 49.99
-    assert snap["click_to_impression_ratio_24h"] == 2.0
-    assert snap["dominant_category"] == "electronics"
-    assert snap["dominant_category_share"] == 1.0
-    assert snap["feature_version"] == "v1"
-    assert snap["as_of_ts"] == _naive(at(-5))
-    assert snap["last_active_ts"] == _naive(at(-5))
-
-
-def test_b_materialize_twice_keeps_one_row(spark, scratch):
-    current = _current(spark, [event(1, "page_view", -30, "s1"), event(2, "click", -10, "s1")])
-    offline = SnapshotStore(spark, f"{scratch}/offline")
-    online = OnlineStore(spark, f"{scratch}/online")
-    first = materialize_features(current, offline, online)
-    after_first = sorted(tuple(r) for r in offline.read().drop("write_seq").collect())
-    online_first = sorted(tuple(r) for r in online.current().collect())
-    second = materialize_features(current, offline, online)
-    assert first.snapshot_count == 1 and second.snapshot_count == 1
-    assert offline.read().count() == 1
-    assert sorted(tuple(r) for r in offline.read().drop("write_seq").collect()) == after_first
-    assert sorted(tuple(r) for r in online.current().collect()) == online_first
-
-
-def test_c_compaction_three_to_one(spark):
-    t = datetime(2026, 4, 24, 12, 0)
-    row = ("user_0001", t, "v1", 2, 1, 10.0, t, 1.0, "electronics", 1.0)
-    history = spark.createDataFrame([row + (i,) for i in (1, 2, 3)], "entity_id string, as_of_ts timestamp, feature_version string, clicks_1h bigint, sessions_24h bigint, purchase_value_24h double, last_active_ts timestamp, click_to_impression_ratio_24h double, dominant_category string, dominant_category_share double, write_seq bigint")
-    assert history.count() == 3
-    compacted = store.compact_snapshots(history).collect()
-    assert len(compacted) == 1 and compacted[0]["write_seq"] == 3
+    assert (snap["clicks_1h"], snap["sessions_24h"], snap["purchase_value_24h"]) == (1, 3, 15.75)
+    assert snap["click_to_impression_ratio_24h"] == 0.25
+    assert (snap["dominant_category"], snap["dominant_category_share"]) == ("toys", 0.7143)
+    assert snap["as_of_ts"] == snap["last_active_ts"] == _naive(at(-2))
+
+
+def test_a_rerun_adds_nothing_to_either_store(spark, scratch):
+    rows = [event(n, "click", -n, "s", entity=who) for n, who in enumerate(["ada", "bo", "ada", "cy"], 1)]
+    current, offline, online = _current(spark, rows), SnapshotStore(spark, f"{scratch}/offline"), OnlineStore(spark, f"{scratch}/online")
+    state = lambda: (_sorted(offline.read().drop("write_seq")), _sorted(online.current()))
+    assert materialize_features(current, offline, online).snapshot_count == 3
+    before = state()
+    assert materialize_features(current, offline, online).snapshot_count == 3
+    assert state() == before and len(before[0]) == 3
+
+
+def _sorted(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 def test_compaction_prefers_latest_activity_then_newest_write(spark):
@@ -92,84 +78,50 @@ def test_compaction_prefers_latest_activity_then_newest_write(spark):
     assert [(r["feature_version"], r["clicks_1h"]) for r in only_v1] == [("v1", 3)]
 
 
-def test_d_quality_after_materialize(spark, scratch):
-    rows = [event(1, "page_view", -15, "s1"), event(2, "click", -10, "s1"), event(3, "purchase", -5, "s2", price=15.5)]
-    current = _current(spark, rows)
+def test_quality_follows_the_stored_history(spark, scratch):
+    rows = [event(n, "page_view", 3 * n, f"s{n}", entity=who) for n, who in enumerate(["ada", "bo", "bo", "cy", "dee"])]
     offline = SnapshotStore(spark, f"{scratch}/offline")
+    materialize_features(_current(spark, rows[:3]), offline, None, write_online=False)
+    current = _current(spark, rows)
+    fresh = _one(quality.freshness(current, offline.read(), warning_lag_seconds=300, error_lag_seconds=400))
+    assert (fresh["lag_seconds"], fresh["status"]) == (360.0, "warning")
     materialize_features(current, offline, None, write_online=False)
-    raw = _one(quality.raw_event_summary(current))
-    assert (raw["total_events"], raw["distinct_entities"]) == (3, 1)
-    feats = _one(quality.feature_summary(offline.read()))
-    assert (feats["total_feature_snapshots"], feats["distinct_entities"], feats["latest_snapshot_entities"]) == (1, 1, 1)
-    assert _one(quality.schema_compatibility(current))["status"] == "ok"
+    raw, feats = _one(quality.raw_event_summary(current)), _one(quality.feature_summary(offline.read()))
+    assert (raw["total_events"], raw["distinct_entities"]) == (5, 4)
+    assert (feats["total_feature_snapshots"], feats["distinct_entities"], feats["latest_snapshot_entities"]) == (6, 4, 4)
     assert _one(quality.freshness(current, offline.read()))["status"] == "ok"
 
 
-def test_e_lag_after_late_event(spark, scratch):
-    rows = [event(1, "page_view", -20, "s1"), event(2, "click", -10, "s1")]
-    offline = SnapshotStore(spark, f"{scratch}/offline")
-    materialize_features(_current(spark, rows), offline, None, write_online=False)
-    later = _current(spark, rows + [event(3, "purchase", 0, "s2", price=20.0)])
-    fresh = _one(quality.freshness(later, offline.read(), warning_lag_seconds=60, error_lag_seconds=601))
-    assert fresh["lag_seconds"] == 600.0
-    assert fresh["status"] == "warning"
-    assert (fresh["warning_lag_seconds"], fresh["error_lag_seconds"]) == (60, 601)
-
-
-def test_f_two_materializations(spark, scratch):
-    rows = [event(1, "page_view", -20, "s1"), event(2, "click", -10, "s1")]
-    offline = SnapshotStore(spark, f"{scratch}/offline")
-    materialize_features(_current(spark, rows), offline, None, write_online=False)
-    materialize_features(_current(spark, rows + [event(3, "purchase", 5, "s2", price=20.0)]), offline, None, write_online=False)
-    feats = _one(quality.feature_summary(offline.read()))
-    assert (feats["total_feature_snapshots"], feats["distinct_entities"], feats["latest_snapshot_entities"]) == (2, 1, 1)
-
-
-def test_g_duplicates_and_missing_page(spark):
-    rows = [
-        event(1, "click", -5, "s1", base=DAY2),
-        event(2, "click", -5, "s1", base=DAY2),
-        event(3, "page_view", 0, "s2", entity="user_0002", page=None, product="prod_1002", category="fashion", base=DAY2),
-    ]
-    raw = raw_log(spark, rows)
-    summary = _one(quality.validation_summary(raw, current_events(raw)))
-    assert summary["status"] == "warning"
-    assert summary["potential_duplicate_event_count"] == 1
-    assert summary["null_page_count"] == 1
-    assert summary["duplicate_event_id_count"] == 0
-
-
-def test_h_unsupported_version(spark):
-    rows = [
-        event(1, "click", -5, "s1", base=DAY2),
-        event(2, "click", 0, "s3", entity="user_0003", version="2.0.0", product="prod_1003", category="fashion", base=DAY2),
-    ]
+def test_validation_counts_each_kind_of_fault(spark):
+    rows = [event(n, "click", 0, "same") for n in range(3)]
+    rows += [event(7, "click", 1, "other", page=None), event(8, "click", 2, "other", page="", version="9.1"), event(9, "click", 3, "other", version="7")]
     raw = raw_log(spark, rows)
     current = current_events(raw)
-    summary = _one(quality.validation_summary(raw, current))
-    compat = _one(quality.schema_compatibility(current, "1.0.0"))
-    assert summary["status"] == "warning" and compat["status"] == "warning"
-    assert compat["schema_versions_seen"] == ["1.0.0", "2.0.0"]
-    assert compat["incompatible_versions"] == ["2.0.0"]
-    assert (compat["compatible_event_count"], compat["incompatible_event_count"]) == (1, 1)
-    assert compat["recommended_action"].startswith("Block new producers")
+    summary, compat = _one(quality.validation_summary(raw, current)), _one(quality.schema_compatibility(current, "1.0.0, 7"))
+    assert (summary["status"], summary["potential_duplicate_event_count"], summary["null_page_count"]) == ("warning", 2, 2)
+    assert summary["duplicate_event_id_count"] == 0
+    assert (compat["schema_versions_seen"], compat["incompatible_versions"]) == (["1.0.0", "7", "9.1"], ["9.1"])
+    assert (compat["compatible_event_count"], compat["incompatible_event_count"]) == (5, 1)
 
 
-def test_i_training_export(spark, scratch):
-    rows = [event(1, "page_view", -40, "s1"), event(2, "click", -20, "s1"), event(3, "purchase", -5, "s2", price=59.99)]
-    current = _current(spark, rows)
-    offline = SnapshotStore(spark, f"{scratch}/offline")
+def test_training_file_reads_back_as_written(spark, scratch):
+    # Made-up text that is hard on CSV: spaces, quotes, line breaks, nothing.
+    who = [" padded ", 'quo"ted, twice', "two\nlines", "plain", "none"]
+    kinds = [" toys ", 'a "b", c', "x\r\ny", "", None]
+    rows = [event(n, "purchase", -n, "s", entity=w, category=k, price=2.5 * n) for n, (w, k) in enumerate(zip(who, kinds))]
+    current, offline = _current(spark, rows), SnapshotStore(spark, f"{scratch}/offline")
     materialize_features(current, offline, None, write_online=False)
-    ds = training.training_dataset(offline.read(), training.purchase_labels(current))
-    result = export_training_set(ds, f"{scratch}/training")
+    training_set = training.training_dataset(offline.read(), training.purchase_labels(current))
+    for _ in range(2):
+        result = export_training_set(training_set, f"{scratch}/training")
     summary = _one(result.summary)
-    assert (summary["rows"], summary["positive_labels"], summary["label_rate"]) == (1, 1, 1.0)
-    back = read_training_export(spark, result.path).collect()
-    assert len(back) == 1 and back[0]["purchased_24h"] == 1 and back[0]["purchase_value_24h_label"] == 59.99
-    lines = spark.read.text(result.path).collect()
-    assert lines[0]["value"].startswith("entity_id,as_of_ts,feature_version")
-    export_training_set(ds, f"{scratch}/training")
-    assert read_training_export(spark, result.path).count() == 1
+    assert (summary["rows"], summary["positive_labels"], summary["label_rate"]) == (5, 5, 1.0)
+    assert _sorted(read_training_export(spark, result.path)) == _sorted(training_set)
+
+
+def test_very_large_prices_are_summed_not_dropped(spark):
+    rows = [event(1, "purchase", -1, "s", price=1e23), event(2, "purchase", -2, "s", price=5e22)]
+    assert _one(features.windowed_sum(_current(spark, rows)))["purchase_value_24h"] == pytest.approx(1.5e23, rel=1e-12)
 
 
 K_ROWS = [

@@ -99,16 +99,7 @@ def test_backfill_with_dense_times_matches_reference(spark, scratch):
         assert not problems, (name, problems)
 
 
-def test_small_unsplit_input_is_spread_and_large_or_split_input_is_not(spark, odd, scratch):
-    cores = spark.sparkContext.defaultParallelism
-    one_file = f"{scratch}/one"
-    tables.read_table(spark, odd, tables.EVENT_MESSAGES).coalesce(1).write.parquet(one_file)
-    small = spark.read.parquet(one_file)
-    assert small.rdd.getNumPartitions() < cores
-    spread = tables.spread_over_cores(small)
-    assert spread.rdd.getNumPartitions() == cores
-    assert _rows(spread) == _rows(small)
-    # Over the size limit, or already split over every core: left alone.
-    assert tables.spread_over_cores(small, max_bytes=10) is small
-    split = spark.range(0, 1000, 1, cores * 2)
-    assert tables.spread_over_cores(split) is split
+def test_messages_are_spread_over_as_many_partitions_as_asked(spark, odd):
+    plain, spread = tables.event_messages(spark, odd), tables.event_messages(spark, odd, partitions=5)
+    assert spread.rdd.getNumPartitions() == 5
+    assert _rows(spread) == _rows(plain)

@@ -3,14 +3,17 @@ whatever the batch sizes, and after a stop and restart."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from featurekiln import schemas
+from featurekiln import jobs, schemas
 from featurekiln.operators import contract, features, store
+from featurekiln.operators.events import current_events
 from featurekiln.plans.stores import OnlineStore, RawEventStore, SnapshotStore
 from featurekiln.sources import tables
 from featurekiln.streaming import ingest
+from tests.builders import event, message, messages, raw_log, wire_event, write_tables
 
 
 def _expected_raw(spark, folder):
@@ -156,3 +159,40 @@ def test_refresh_returns_features_of_the_ingested_table(spark, odd):
 
     got = jobs.ingest_and_materialize(spark, odd)
     assert _rows(got) == _rows(features.feature_snapshots(_expected_raw(spark, odd)))
+
+
+def test_writes_are_numbered_in_order_after_many_batches(spark, scratch):
+    from featurekiln.plans.stores import WRITE_STEP
+
+    current = current_events(raw_log(spark, [event(n, "click", -n, "s", entity=f"e{n}") for n in range(4)]))
+    offline = SnapshotStore(spark, f"{scratch}/offline")
+    for index in (9_300, 5_000_000):
+        offline.append(features.feature_snapshots(current), index, seq_base=index * WRITE_STEP)
+    numbers = sorted(r["write_seq"] for r in offline.read().collect())
+    assert len(set(numbers)) == 8 and numbers[3] < 5_000_000 * WRITE_STEP <= numbers[4]
+
+
+def test_an_idle_restart_applies_no_event(spark, scratch):
+    topic = messages(spark, [message(0, n, wire_event(event_id=f"e{n}")) for n in range(3)])
+    topic.write.parquet(f"{scratch}/topic")
+    raw = RawEventStore(spark, f"{scratch}/raw", None)
+    applied = []
+    for _ in range(2):
+        stream = ingest.topic_stream(spark, f"{scratch}/topic")
+        applied.append(ingest.ingest_messages(stream, raw, f"{scratch}/quarantine", f"{scratch}/checkpoint").events_applied)
+    assert applied == [3, 0]
+
+
+def test_quarantines_hold_what_does_not_pass(spark, scratch):
+    rows = [message(0, 1, wire_event()), message(0, 2, "{broken"), message(0, 3, wire_event(event_id="new") | {"schema_version": "2.0.0"})]
+    write_tables(spark, scratch, event_messages=messages(spark, rows), raw_events=raw_log(spark, [event(1, "click", 0, "s")]))
+    verdicts = jobs.enforce_contract(spark, scratch, quarantine=f"{scratch}/rejected").collect()
+    assert {r["offset"]: r["accepted"] for r in verdicts} == {1: True, 2: False, 3: True}
+    kept = spark.read.parquet(f"{scratch}/rejected").collect()
+    assert [(r["offset"], r["reasons"]) for r in kept] == [(2, ["message value is not valid JSON"])]
+    with pytest.raises(ValueError, match="offset 2"):
+        jobs.enforce_contract(spark, scratch, strict=True)
+    jobs.schema_gate(spark, scratch, target=f"{scratch}/gate")
+    assert [r["event_id"] for r in spark.read.parquet(f"{scratch}/gate/held_back").collect()] == ["new"]
+    raw = RawEventStore(spark, f"{scratch}/gate/raw", f"{scratch}/raw_events.parquet")
+    assert {r["schema_version"] for r in raw.current().collect()} == {"1.0.0"}
