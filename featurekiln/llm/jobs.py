@@ -14,6 +14,7 @@ from featurekiln.llm.licenses import license_report
 from featurekiln.llm.minhash import edit_report
 from featurekiln.llm.mixing import mix_report
 from featurekiln.llm.personal_data import personal_data_report
+from featurekiln.llm.repeats import repeat_report
 from featurekiln.llm.secrets import secret_report
 from featurekiln.llm.simhash import near_duplicate_report
 from featurekiln.llm.urls import url_report
@@ -66,3 +67,8 @@ def licenses(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every page's URL is allowed or blocked."""
     return url_report(_table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that stand earlier."""
+    return repeat_report(_table(spark, folder, "documents"))

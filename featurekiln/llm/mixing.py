@@ -123,7 +123,7 @@ def _add_copies(docs: DataFrame) -> DataFrame:
     summed = free.withColumn("sum", F.sum("wish").over(inside)).join(parts, ["source", "part"])
     more = (F.col("wish") > 0) & (F.col("before") + F.col("sum") <= F.col("room"))
     return stage_table(
-        summed.withColumn("copies", F.col("copies") + more.cast("int")).withColumn("may_grow", F.col("may_grow") & ~more).select(*docs.columns),
+        summed.withColumn("copies", F.col("copies") + more.cast("int")).select(*docs.columns),
         "copies",
     )
 
@@ -152,12 +152,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copie
         "doc_id", "source", "size", "source_size", "target", "rate",
         F.floor("rate").cast("int").alias("copies"),
         (due > 0).alias("may_grow"),
-        F.when(due > 0, chance / (chance + due)).otherwise(0.0).alias("turn"),
+        (chance / (chance + F.when(due > 0, due).otherwise(1.0))).alias("turn"),
     )
-    # Each pass leaves less room than its smallest refused document; the next
-    # ones fill it with smaller documents.
+    # The first pass leaves less room than the first document it refused; the
+    # next ones fill it with smaller documents, whatever fraction they are due.
     for _ in range(3):
-        rated = _add_copies(rated)
+        rated = _add_copies(rated).withColumn("may_grow", (F.col("size") > 0) & (F.col("copies") < max_copies))
     return rated.select("doc_id", "size", "source_size", "target", "rate", "copies")
 
 

@@ -186,9 +186,9 @@ def made_up_examples(count: int = 240, seed: int = 7) -> list[tuple[str, list[Sp
     number = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
     word = lambda: "".join(draw.choice("abcdefghilmnoprstuv") for _ in range(draw.randint(2, 9)))
 
-    def card() -> str:
+    def card(valid: bool = True) -> str:
         body = "4" + number(14)
-        digits = next(body + c for c in "0123456789" if passes_luhn(body + c))
+        digits = next(body + c for c in "0123456789" if passes_luhn(body + c) == valid)
         return draw.choice(["", " ", "-", "."]).join(digits[k : k + 4] for k in (0, 4, 8, 12))
 
     def email() -> str:
@@ -213,6 +213,7 @@ def made_up_examples(count: int = 240, seed: int = 7) -> list[tuple[str, list[Sp
         lambda: " ".join(number(draw.randint(1, 6)) for _ in range(draw.randint(2, 6))),
         lambda: f"{number(3)},{number(3)},{number(3)}",
         lambda: "".join(draw.choice("0123456789abcdef") for _ in range(32)),
+        lambda: card(valid=False),
         lambda: f"@{word()}",
         lambda: f"{word()} @ {number(2)}",
         lambda: f"978-{number(1)}-{number(4)}-{number(4)}-{number(1)}",
