@@ -73,10 +73,22 @@ def word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of ``data``; equal bytes hash alike."""
+    sums, down = _running(data)
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def gram_hashes(data: bytes, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` bytes, as ``span_hashes`` gives it."""
+    sums, down = _running(data)
+    return mix((sums[size:] - sums[:-size]) * down[: len(sums) - size])
+
+
+def _running(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of the bytes' polynomial, and what shifts a span to 0."""
     up, down = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[np.frombuffer(data, np.uint8)] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return sums, down
 
 
 def word_hashes(text: str) -> np.ndarray:

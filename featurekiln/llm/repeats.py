@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurekiln.llm.hashing import span_hashes
+from featurekiln.llm.hashing import gram_hashes, span_hashes
 from featurekiln.session import stage_table
 
 LENGTH = 100
@@ -41,8 +41,7 @@ def content_blocks(data: bytes) -> tuple[np.ndarray, ...]:
     count = len(data) - LENGTH + 1
     if count < 1:
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),)
-    at = np.arange(len(data) - _GRAM + 1)
-    grams = span_hashes(data, at, at + _GRAM)
+    grams = gram_hashes(data, _GRAM)
     least = _sliding(grams, np.minimum)
     new = np.flatnonzero(least[1:] != least[:-1]) + 1
     edges = np.concatenate([[0], new, [count]])
@@ -91,13 +90,15 @@ def merge_transforms(shards: list[tuple[np.ndarray, np.ndarray]], length: int) -
         longer[k + np.argsort(bwt, kind="stable")] = np.arange(k, k + len(bwt), dtype=np.int32)
     suffix, run = np.arange(len(chars), dtype=np.int32), np.zeros(len(chars), np.int32)
     starts = np.ones(len(chars), bool)
+    by_char = np.sort(chars)[len(closing) :]  # the same in every step
+    other_char = by_char[1:] != by_char[:-1]
     for _ in range(length):
         # Sorting the interleaved suffixes by the character before each, and
         # else leaving their order, interleaves those one character longer.
-        before = chars[suffix]
-        moved = np.argsort(before, kind="stable")[len(closing) :]
-        char, old = before[moved], run[moved]
-        starts[len(closing) + 1 :] = (char[1:] != char[:-1]) | (old[1:] != old[:-1])
+        moved = np.argsort(chars[suffix], kind="stable")[len(closing) :]
+        old = run[moved]
+        np.not_equal(old[1:], old[:-1], out=starts[len(closing) + 1 :])
+        starts[len(closing) + 1 :] |= other_char
         suffix = np.concatenate([closing, longer[suffix[moved]]])
         run = np.cumsum(starts, dtype=np.int32)
     return places[suffix], run
