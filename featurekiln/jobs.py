@@ -9,15 +9,19 @@ wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurekiln import config, schemas
-from featurekiln.operators import asof, contract, events, export, features, quality, store, training
+from featurekiln.operators import asof, contract, drift, events, export, features, incremental, propensity, quality, store, training
 from featurekiln.plans import bootstrap as bootstrap_plan
 from featurekiln.plans import exports as export_plans
 from featurekiln.plans.materialize import materialize_features as materialize_plan
+from featurekiln.plans.materialize import store_snapshots
+from featurekiln.plans.quarantine import ingest_supported, release_events
 from featurekiln.plans.stores import OnlineStore, RawEventStore, SnapshotStore
 from featurekiln.session import new_run_folder, stage_table, use_utc
 from featurekiln.sources import tables
@@ -158,6 +162,19 @@ def schema_gate(spark: SparkSession, folder: str, supported: str = config.SUPPOR
     return gated.select("partition", "offset", "event_id", "schema_version", "held_back")
 
 
+def replay_quarantine(
+    spark: SparkSession, folder: str, supported: str = config.SUPPORTED_SCHEMA_VERSIONS, newly_supported: str = "2.0.0"
+) -> DataFrame:
+    """The raw table after events that were held back for their schema version
+    are released, because ``newly_supported`` versions are accepted too."""
+    use_utc(spark)
+    run = new_run_folder(spark, "replay")
+    raw = _raw_store(spark, folder, run)
+    held_back = ingest_supported(contract.accepted_events(_messages(spark, folder)), raw, f"{run}/held_back", supported)
+    release_events(held_back, raw, f"{run}/still_held_back", f"{supported},{newly_supported}")
+    return raw.current()
+
+
 def encode_events(spark: SparkSession, folder: str) -> DataFrame:
     return contract.encode_events(_current(spark, folder))
 
@@ -253,6 +270,29 @@ def materialize_features(spark: SparkSession, folder: str) -> DataFrame:
     return materialize_plan(current, offline, online, write_online=True).snapshots
 
 
+def incremental_materialize(spark: SparkSession, folder: str, previous_until: datetime | None = None) -> DataFrame:
+    """Materialize what had arrived by ``previous_until`` (by default a day
+    before the latest event), then refresh the snapshots from later arrivals."""
+    use_utc(spark)
+    run = new_run_folder(spark, "incremental")
+    offline = SnapshotStore(spark, f"{run}/offline", tables.table_path(folder, tables.OFFLINE_FEATURES))
+    online = OnlineStore(spark, f"{run}/online", tables.table_path(folder, tables.ONLINE_FEATURES))
+    until = asof.to_micros(previous_until) if previous_until else _day_before_latest(_current(spark, folder, columns=("event_ts",)))
+    log = tables.raw_event_log(spark, folder).select(*FEATURE_INPUT, "ingest_seq", "ingested_at")
+    arrived = F.coalesce(F.col("ingested_at") <= F.timestamp_micros(F.lit(until)), F.lit(False))
+    keyed = stage_table(events.current_events(log.where(arrived), keep_sequence=True), "current_events")
+    previous = materialize_plan(keyed, offline, online).snapshots
+
+    changed = stage_table(incremental.changed_events(keyed, log.where(~arrived)), "changed_events")
+    current = stage_table(incremental.apply_changes(keyed, changed), "current_events")
+    return store_snapshots(incremental.refreshed_snapshots(current, changed, previous), offline, online).snapshots
+
+
+def _day_before_latest(current: DataFrame) -> int | None:
+    """24 hours before the latest event, in microseconds since the epoch."""
+    return current.select(F.unix_micros(F.max("event_ts")) - config.LONG_WINDOW_MICROS).first()[0]
+
+
 def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     run = new_run_folder(spark, "snapshot_history")
@@ -281,6 +321,13 @@ def online_publish(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select("key", "value")
 
 
+def online_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """The online table and the writes since, as one new table of latest values."""
+    use_utc(spark)
+    latest = store.compact_online(tables.online_features(spark, folder), tables.online_writes(spark, folder))
+    return stage_table(latest, "online_compacted")
+
+
 def online_read(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return store.online_read(tables.online_features(spark, folder))
@@ -373,6 +420,10 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.feature_drift(stage_table(store.compact_snapshots(_history(spark, folder)), "compacted_snapshots"))
+
+
 # ---- training --------------------------------------------------------------
 
 
@@ -391,6 +442,18 @@ def training_dataset_with_horizon(spark: SparkSession, folder: str, horizon_hour
     return training.training_dataset_with_horizon(_history(spark, folder), current, horizon_hours * 3_600_000_000)
 
 
+def session_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    current = _current(spark, folder, columns=("entity_id", "session_id", "event_type", "event_ts", "price"))
+    return training.session_training_set(stage_table(training.sessions(current), "sessions"), _history(spark, folder))
+
+
+def purchase_propensity(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+    """Each entity's chance to purchase in the 24 hours after ``as_of``, by
+    default a day before the latest event, and whether it did."""
+    current = _current(spark, folder, columns=FEATURE_INPUT, stage=True)
+    return propensity.purchase_propensity(current, asof.to_micros(as_of) if as_of else _day_before_latest(current))
+
+
 def training_summary(spark: SparkSession, folder: str) -> DataFrame:
     return training.training_summary(training_dataset(spark, folder))
 

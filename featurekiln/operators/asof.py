@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from featurekiln import config
 from featurekiln.functions.columns import MONEY, money, round_half_up
 from featurekiln.operators.features import flag_windows, window_aggregates
+from featurekiln.operators.keys import latest_by_key
+from featurekiln.schemas import SNAPSHOT_COLUMNS
 
 
-def _to_micros(value) -> int:
+def to_micros(value) -> int:
     """Microseconds since the epoch of an instant; naive datetimes are UTC."""
     if isinstance(value, int):
         return value
@@ -39,7 +41,7 @@ class AsOfTimes:
 
     def __init__(self, spark: SparkSession, times: Iterable) -> None:
         """``times`` are datetimes (naive ones are UTC) or epoch microseconds."""
-        micros = sorted({_to_micros(t) for t in times if t is not None})
+        micros = sorted({to_micros(t) for t in times if t is not None})
         table = spark.createDataFrame([(m,) for m in micros], "as_of_us bigint")
         self.table = table.select(F.timestamp_micros("as_of_us").alias("as_of_ts"))
 
@@ -89,6 +91,35 @@ def range_pairs(
     return joined.where((a >= F.col(lo)) & (a <= F.col(hi))).drop("_bucket", "_salt", lo, hi)
 
 
+def attach_snapshots(rows: DataFrame, time: str, history: DataFrame) -> DataFrame:
+    """``rows`` with the column ``snapshot``: the entity's newest stored
+    snapshot taken strictly before the time in column ``time``, else null.
+
+    A snapshot holds until the next one of its entity, so it is sent to each
+    day of that span and joined on (entity, day). A busy entity's rows then
+    have many keys, and adaptive execution splits what is still too large.
+    ``rows`` is read twice; pass a stored table if it is costly.
+    """
+    newest = latest_by_key(
+        history.where(F.col("entity_id").isNotNull() & F.col("as_of_ts").isNotNull()),
+        ["entity_id", "as_of_ts"],
+        [F.col("feature_version").desc(), F.col("last_active_ts").desc(), F.col("write_seq").desc()],
+    )
+    runs = Window.partitionBy("entity_id").orderBy("as_of_ts")
+    last = rows.select(F.max(time)).scalar()
+    day = lambda ts: F.unix_date(F.to_date(ts))
+    held = newest.withColumn("_until", F.lead("as_of_ts").over(runs)).where(F.col("as_of_ts") < last)
+    held = held.select(
+        F.col("entity_id").alias("_entity"),
+        F.struct(*[c for c in SNAPSHOT_COLUMNS if c != "entity_id"]).alias("snapshot"),
+        "_until",
+        F.explode(F.sequence(day("as_of_ts"), day(F.least("_until", last)))).alias("_day"),
+    )
+    holds = (F.col("snapshot.as_of_ts") < F.col(time)) & (F.col("_until").isNull() | (F.col(time) <= F.col("_until")))
+    same = (F.col("entity_id") == F.col("_entity")) & (day(time) == F.col("_day"))
+    return rows.join(held, same & holds, "left").drop("_entity", "_until", "_day")
+
+
 def backfill_snapshots(
     current: DataFrame,
     times: AsOfTimes,

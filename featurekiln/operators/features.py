@@ -171,17 +171,20 @@ def _entity_events(current: DataFrame) -> DataFrame:
     return current.where(F.col("entity_id").isNotNull())
 
 
-def feature_snapshots(current: DataFrame, version: str = config.FEATURE_VERSION, as_of=None) -> DataFrame:
+def feature_snapshots(
+    current: DataFrame, version: str = config.FEATURE_VERSION, as_of=None, anchor: Column | None = None
+) -> DataFrame:
     """The v1 snapshot of every entity at ``T``.
 
     With ``as_of`` (a datetime; naive means UTC), the snapshot is taken at
-    that time instead, from events up to it: a one-time backfill.
+    that time instead, from events up to it: a one-time backfill. ``anchor``
+    gives ``T`` when ``current`` holds only some entities' events.
     """
     if as_of is not None:
         from featurekiln.operators.asof import AsOfTimes, backfill_snapshots
 
         return backfill_snapshots(current, AsOfTimes(current.sparkSession, [as_of]), version)
-    anchor = anchor_value(current)
+    anchor = anchor_value(current) if anchor is None else anchor
     flagged = flag_windows(_entity_events(current), anchor)
     agg = recent_aggregates(flagged, ["entity_id"])
     return agg.select(

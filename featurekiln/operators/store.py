@@ -95,6 +95,16 @@ def online_read(online: DataFrame, prefix: str = config.ONLINE_KEY_PREFIX) -> Da
     )
 
 
+def compact_online(online: DataFrame, writes: DataFrame) -> DataFrame:
+    """One row per key: its newest write, or its stored value if it has none.
+
+    Every write is newer than ``online``. Values are kept as they are,
+    whichever application wrote them.
+    """
+    rows = online.select("key", "value").unionByName(writes.select("key", "value", "write_seq"), allowMissingColumns=True)
+    return latest_by_key(rows, ["key"], [F.col("write_seq").desc_nulls_last()]).select("key", "value")
+
+
 def online_lookup(entities: DataFrame, online: DataFrame, prefix: str = config.ONLINE_KEY_PREFIX) -> DataFrame:
     """Typed online snapshots for a table of ``entity_id`` values; an entity
     without an online value gets a row of nulls (``online_found`` false)."""

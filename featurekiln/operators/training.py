@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln import config
-from featurekiln.functions.columns import MONEY, money, round_half_even, round_half_up
-from featurekiln.operators.asof import AsOfTimes, forward_purchase_labels
+from featurekiln.functions.columns import MONEY, money, money_sum, round_half_even, round_half_up
+from featurekiln.operators.asof import AsOfTimes, attach_snapshots, forward_purchase_labels
 from featurekiln.operators.store import latest_snapshots
-from featurekiln.schemas import TRAINING_COLUMNS
+from featurekiln.schemas import SNAPSHOT_COLUMNS, TRAINING_COLUMNS
 
 
 def purchase_labels(current: DataFrame) -> DataFrame:
@@ -58,6 +58,27 @@ def training_dataset_with_horizon(
     )
 
 
+def sessions(current: DataFrame) -> DataFrame:
+    """Each entity's sessions: their start, whether they led to a purchase
+    and the value bought."""
+    bought = F.coalesce(F.col("event_type") == F.lit("purchase"), F.lit(False))
+    named = current.where(F.col("entity_id").isNotNull() & F.col("session_id").isNotNull())
+    return named.groupBy("entity_id", "session_id").agg(
+        F.min("event_ts").alias("session_start_ts"),
+        F.max(bought.cast("bigint")).alias("purchased"),
+        round_half_up(money_sum(bought, F.col("price")), 2).alias("purchase_value"),
+    )
+
+
+def session_training_set(started: DataFrame, history: DataFrame) -> DataFrame:
+    """``sessions`` with the features stored before each began; null features
+    where there were none. Later snapshots never change a row."""
+    features = [F.col(f"snapshot.{c}").alias(c) for c in SNAPSHOT_COLUMNS if c != "entity_id"]
+    return attach_snapshots(started, "session_start_ts", history).select(
+        "entity_id", "session_id", "session_start_ts", *features, "purchased", "purchase_value"
+    )
+
+
 def training_summary(training: DataFrame) -> DataFrame:
     """Row count, positive labels, label rate (4 decimals) and latest as-of."""
     agg = training.agg(

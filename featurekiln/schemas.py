@@ -92,6 +92,10 @@ ONLINE_ROW = T.StructType(
     [T.StructField("key", T.StringType()), T.StructField("value", T.StringType())]
 )
 
+ONLINE_WRITE = T.StructType(
+    ONLINE_ROW.fields + [T.StructField("write_seq", T.LongType()), T.StructField("written_at", T.TimestampType())]
+)
+
 LOOKUP_REQUEST = T.StructType(
     [
         T.StructField("request_id", T.LongType()),

@@ -16,6 +16,7 @@ RAW_EVENTS = "raw_events"
 EVENT_MESSAGES = "event_messages"
 OFFLINE_FEATURES = "offline_features"
 ONLINE_FEATURES = "online_features"
+ONLINE_WRITES = "online_writes"
 LOOKUP_REQUESTS = "lookup_requests"
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
@@ -23,6 +24,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     EVENT_MESSAGES: schemas.MESSAGE,
     OFFLINE_FEATURES: schemas.STORED_SNAPSHOT,
     ONLINE_FEATURES: schemas.ONLINE_ROW,
+    ONLINE_WRITES: schemas.ONLINE_WRITE,
     LOOKUP_REQUESTS: schemas.LOOKUP_REQUEST,
 }
 
@@ -63,5 +65,9 @@ def online_features(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ONLINE_FEATURES)
 
 
+def online_writes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, ONLINE_WRITES)
+
+
 def lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LOOKUP_REQUESTS)

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "featurekiln" / "operators" / "sql"
-TABLES = ("raw_events", "event_messages", "offline_features", "online_features", "lookup_requests")
+TABLES = ("raw_events", "event_messages", "offline_features", "online_features", "online_writes", "lookup_requests")
 
 
 def reference_sql(name: str) -> str:
