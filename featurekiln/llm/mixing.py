@@ -115,7 +115,9 @@ def _add_copies(docs: DataFrame) -> DataFrame:
     free = free.withColumn("wish", F.when(fits, F.col("size")).otherwise(0)).withColumn(
         "part", F.when(fits, F.floor(F.col("turn") * _PARTS)).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS)))
     )
-    # Stored, or Spark would merge the sums of a source's parts in one task.
+    # Both are stored, or Spark would keep the join's partitions by source and
+    # so gather a source's documents, or the sums of its parts, in one task.
+    free = stage_table(free, "turns")
     parts = stage_table(free.groupBy("source", "part").agg(F.sum("wish").alias("in_part")), "parts")
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("before", F.coalesce(F.sum("in_part").over(before), F.lit(0))).drop("in_part")
