@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurekiln.session import stage_table
+
 UNDETERMINED = "und"
 _BITS = 12
 _PIECE = 1 << 20
@@ -85,7 +87,9 @@ def fit_languages(
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
     totals = usable.groupBy("lang").agg(F.count("*").alias("total"))
     chosen = usable.select("doc_id", "lang", chance.alias("chance")).join(totals, "lang")
-    chosen = chosen.where(F.col("chance") * F.col("total") <= 2 * documents_per_language)
+    # Stored, or Spark would keep the join's partitions and rank a language
+    # where all its documents are.
+    chosen = stage_table(chosen.where(F.col("chance") * F.col("total") <= 2 * documents_per_language), "language_sample")
     chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents_per_language).select("doc_id").distinct()
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
