@@ -38,6 +38,10 @@ _STOP = np.zeros(256, bool)
 _STOP[list(b".!?:;|\n\r")] = True
 
 
+# Capitals of any script and their small letters, where both take as many bytes.
+_SMALL = {c: low for c in range(0x1F000) if not 0xD800 <= c < 0xE000 and (low := chr(c).lower()) != chr(c) and len(low.encode()) == len(chr(c).encode())}
+
+
 def _hash_units() -> np.ndarray:
     data = " ".join(UNITS).encode()
     ends = np.cumsum([len(u) + 1 for u in UNITS]) - 1
@@ -47,13 +51,13 @@ def _hash_units() -> np.ndarray:
 _UNIT_HASHES = _hash_units()
 
 
-def template(text: str) -> tuple[np.ndarray, np.ndarray, list[slice], bytes]:
+def template(text: str, find_names: bool = True) -> tuple[np.ndarray, np.ndarray, list[slice], bytes]:
     """The template words of ``text``: (hashes, is_slot, spans, bytes).
 
-    Words are runs of letters and digits, A-Z lower-cased. A word with a
-    digit is a number, a unit follows a number, and a capitalised word inside
-    a sentence is a name. Neighbouring parts of one number or name are one
-    slot, so values of other lengths leave the template as it is.
+    Words are runs of letters and digits, lower-cased. A word with a digit is
+    a number, a unit follows a number, and, with ``find_names``, a capitalised
+    word inside a sentence is a name. Neighbouring parts of one number or name
+    are one slot, so values of other lengths leave the template as it is.
     """
     data = text.encode()
     raw = np.frombuffer(data, np.uint8)
@@ -63,7 +67,8 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray, list[slice], bytes]:
     starts, ends = edges[0::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(0, bool), [], data
-    hashes = span_hashes(data.lower(), starts, ends)
+    lowered = data.lower() if text.isascii() else text.translate(_SMALL).encode()
+    hashes = span_hashes(lowered, starts, ends)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[raw])])
     stops = np.concatenate([[0], np.cumsum(_STOP[raw])])
     before = np.concatenate([[0], ends[:-1]])
@@ -72,9 +77,11 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray, list[slice], bytes]:
     number = digits[ends] > digits[starts]
     after_number = np.concatenate([[False], number[:-1]])
     unit = after_number & ~number & np.isin(hashes, _UNIT_HASHES)
-    second = raw[np.minimum(starts + 1, len(raw) - 1)]
-    capital = (raw[starts] >= 65) & (raw[starts] <= 90) & (ends - starts > 1) & (second >= 97)
-    name = capital & inner & ~number & ~unit
+    # The second letter is a capital if lower-casing changes any of its bytes.
+    changed, lead = np.append(raw != np.frombuffer(lowered, np.uint8), [False] * 3), np.append(raw, 0)[starts + 1]
+    second = changed[starts + 1] | (lead >= 192) & changed[starts + 2] | (lead >= 224) & changed[starts + 3]
+    capital = (raw[starts] >= 65) & (raw[starts] <= 90) & (ends - starts > 1) & (lead >= 97) & ~second
+    name = capital & inner & ~number & ~unit & find_names
     kind = number * _NUMBER + unit * _UNIT + name * _NAME
     joined = np.concatenate([[False], (kind[1:] == kind[:-1]) & (kind[1:] > 0)]) & (starts - before == 1)
     first = np.flatnonzero(~joined)
@@ -84,10 +91,10 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray, list[slice], bytes]:
     return np.where(slot, mix(kind[first]), hashes[first]), slot, spans, data
 
 
-def _windows(text: str | None, size: int, wanted: np.ndarray | None) -> Iterator[tuple[int, int, int, list[str]]]:
+def _windows(text: str | None, size: int, wanted: np.ndarray | None, find_names: bool = True) -> Iterator[tuple[int, int, int, list[str]]]:
     """(window hash, place, windows in the text, slot values) of the windows
     that are mostly words and, if given, pass the filter ``wanted``."""
-    words, slot, spans, data = template(text or "")
+    words, slot, spans, data = template(text or "", find_names)
     if len(words) < size:
         return
     found = windows(words, size)
@@ -102,14 +109,14 @@ def _windows(text: str | None, size: int, wanted: np.ndarray | None) -> Iterator
         yield int(found[at : at + 1].view(np.int64)[0]), at, total, values
 
 
-def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None) -> DataFrame:
+def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None, find_names: bool = True) -> DataFrame:
     """The template windows of every row of (id, text)."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = batch["id"], []
             for k, text in enumerate(batch["text"]):
-                found += [(k, *window) for window in _windows(text.as_py(), size, wanted)]
+                found += [(k, *window) for window in _windows(text.as_py(), size, wanted, find_names)]
                 if len(found) > 50_000 or k + 1 == len(batch):
                     at, *rest = zip(*found) if found else ([],) * 5
                     kinds = (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.string()))
@@ -131,8 +138,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = 5, m
     rows give one result.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").distinct()
-    items = template_windows(items, window_words).select(
-        F.col("id").alias("item_id"), "template", F.col("place").alias("item_place"), "total", F.col("slots").alias("item_slots")
+    # Texts in capitals or small letters only show no names, so items are also
+    # listed with their names as plain words.
+    cased, plain = (template_windows(items, window_words, find_names=names).withColumn("cased", F.lit(names)) for names in (True, False))
+    items = cased.union(plain).select(
+        F.col("id").alias("item_id"), "cased", "template", F.col("place").alias("item_place"), "total", F.col("slots").alias("item_slots")
     )
     # A filter of fixed size lets nearly all windows of clean text go before
     # the join; the join decides, so a full filter costs time, not results.
@@ -147,11 +157,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = 5, m
     same = same.withColumn("pairs", F.arrays_zip("item_slots", "slots"))
     # One copy of an item keeps its distance to the item's places; values may
     # differ between copies but not within one.
-    copies = same.groupBy("doc_id", "item_id", "total", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+    copies = same.groupBy("doc_id", "item_id", "cased", "total", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
     )
     consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))
-    shares = copies.where(consistent).groupBy("doc_id", "item_id", "total").agg(
+    shares = copies.where(consistent).groupBy("doc_id", "item_id", "cased", "total").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_set("places")))) / F.col("total")).alias("share")
     )
     return shares.where(F.col("share") >= min_share).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
