@@ -48,3 +48,7 @@ RANGE_JOIN_SALTS = 32
 # A stream folds the raw table's message log into a new stored base every
 # this many batches, so each batch resolves a short log, not all of it.
 FOLD_LOG_EVERY = 16
+
+# Files of the event topic that one stream batch takes at most; the others
+# follow in later batches.
+FILES_PER_BATCH = 256

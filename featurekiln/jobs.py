@@ -23,7 +23,7 @@ from featurekiln.plans.materialize import materialize_features as materialize_pl
 from featurekiln.plans.materialize import store_snapshots
 from featurekiln.plans.quarantine import ingest_supported, release_events
 from featurekiln.plans.stores import OnlineStore, RawEventStore, SnapshotStore
-from featurekiln.session import new_run_folder, stage_table, use_utc
+from featurekiln.session import new_run_folder, stage_table, staged_table, use_utc
 from featurekiln.sources import tables
 from featurekiln.sources.storage import path_exists
 from featurekiln.streaming import ingest
@@ -32,7 +32,7 @@ DEFAULT_PROJECT = "featurekiln-local"
 
 
 # Columns of the current events that each family of jobs reads.
-FEATURE_INPUT = ("event_id", "entity_id", "event_type", "event_ts", "session_id", "price", "category")
+FEATURE_INPUT = schemas.FEATURE_INPUT
 QUALITY_INPUT = ("event_id", "entity_id", "event_type", "event_ts", "schema_version", "session_id", "page", "product_id")
 
 
@@ -245,8 +245,8 @@ def ingest_and_materialize(spark: SparkSession, folder: str) -> DataFrame:
     ingest.ingest_messages(stream, raw, f"{run}/quarantine", f"{run}/checkpoint")
     offline = SnapshotStore(spark, f"{run}/offline", tables.table_path(folder, tables.OFFLINE_FEATURES))
     online = OnlineStore(spark, f"{run}/online", tables.table_path(folder, tables.ONLINE_FEATURES))
-    current = stage_table(raw.current(), "current_events")
-    return materialize_plan(current, offline, online, write_online=True).snapshots
+    with staged_table(raw.current().select(*FEATURE_INPUT), "current_events") as current:
+        return materialize_plan(current, offline, online, write_online=True).snapshots
 
 
 def bootstrap_demo(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,8 +266,8 @@ def materialize_features(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "materialize")
     offline = SnapshotStore(spark, f"{run}/offline", tables.table_path(folder, tables.OFFLINE_FEATURES))
     online = OnlineStore(spark, f"{run}/online", tables.table_path(folder, tables.ONLINE_FEATURES))
-    current = _current(spark, folder, columns=FEATURE_INPUT, stage=True)
-    return materialize_plan(current, offline, online, write_online=True).snapshots
+    with staged_table(_current(spark, folder, columns=FEATURE_INPUT), "current_events") as current:
+        return materialize_plan(current, offline, online, write_online=True).snapshots
 
 
 def incremental_materialize(spark: SparkSession, folder: str, previous_until: datetime | None = None) -> DataFrame:
@@ -297,7 +297,8 @@ def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     run = new_run_folder(spark, "snapshot_history")
     offline = SnapshotStore(spark, f"{run}/offline", tables.table_path(folder, tables.OFFLINE_FEATURES))
-    offline.append(features.feature_snapshots(_current(spark, folder, columns=FEATURE_INPUT, stage=True)))
+    with staged_table(_current(spark, folder, columns=FEATURE_INPUT), "current_events") as current:
+        offline.append(features.feature_snapshots(current))
     return offline.read().agg(F.count(F.lit(1)).alias("feature_snapshot_count"))
 
 

@@ -220,11 +220,10 @@ class SnapshotStore:
         """
         if self.table.has_live_seed() or not self.table.generations():
             return self.compact_all()
-        days = sorted(self.table.dirty_partitions())
+        days = self.table.dirty_partitions()
         if not days:
             return None
-        rows = self.read().where(F.to_date("as_of_ts").cast("string").isin(days))
-        return self.table.replace_partitions(compact_snapshots(rows))
+        return self.table.replace_partitions(compact_snapshots(self.table.read(partitions=days)))
 
 
 class OnlineStore:

@@ -128,3 +128,6 @@ EVENT_METADATA = T.StructType(
         T.StructField("attributes_json", T.StringType()),
     ]
 )
+
+#: Columns of the current events that the features are computed from.
+FEATURE_INPUT = ("event_id", "entity_id", "event_type", "event_ts", "session_id", "price", "category")

@@ -9,8 +9,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from featurekiln.sources.storage import remove_folder
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -60,3 +64,16 @@ def stage_table(df, name: str):
     path = new_run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``stage_table`` for work that ends with the ``with`` block: the stored
+    rows are removed after it."""
+    spark = df.sparkSession
+    path = new_run_folder(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove_folder(spark, path)

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: How the folder of a partition without a value is named.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 _GENERATION = re.compile(r"^gen=(\d{12})-(base|append|patch)$")
 
 
@@ -51,6 +54,12 @@ def committed_folders(spark: SparkSession, marker_glob: str) -> list[str]:
     return [str(status.getPath().getParent().toString()) for status in statuses]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    fs, jpath = _fs_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder; empty if it is absent."""
     fs, jpath = _fs_path(spark, path)
@@ -145,10 +154,11 @@ class GenerationTable:
             dirty |= self._partition_values(path) - covered
         return dirty
 
-    def read(self, before: int | None = None, after: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, after: int | None = None, partitions: set[str] | None = None) -> DataFrame:
         """The live rows, with the table's schema; empty when nothing is stored.
 
         ``after`` skips generations at or below that index (and the seeds).
+        ``partitions`` reads only those partitions' files.
         Generations that need the same partition filter are read in one
         scan, so a table of many small generations stays one plan node per
         filter rather than one per generation.
@@ -159,7 +169,7 @@ class GenerationTable:
         for index, kind, path in live:
             replaced = set().union(*[values for j, values in patches if j > index]) if patches else set()
             groups.setdefault((kind == "seed", tuple(sorted(replaced))), []).append(path)
-        frames = [self._read_many(paths, seed, set(replaced)) for (seed, replaced), paths in groups.items()]
+        frames = [self._read_many(paths, seed, set(replaced), partitions) for (seed, replaced), paths in groups.items()]
         if not frames:
             return self.spark.createDataFrame([], self.schema)
         out = frames[0]
@@ -167,7 +177,7 @@ class GenerationTable:
             out = out.unionByName(frame)
         return out
 
-    def _read_many(self, paths: list[str], seed: bool = False, replaced: set[str] = frozenset()) -> DataFrame:
+    def _read_many(self, paths: list[str], seed: bool, replaced: set[str], partitions: set[str] | None) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if not seed:
             # Generation folders are named ``gen=...`` under the root, so one
@@ -176,11 +186,12 @@ class GenerationTable:
             frame = reader.parquet(*paths)
         else:
             frame = reader.parquet(*paths)
-        if replaced:
+        if replaced or partitions is not None:
             (name,) = self.partition_by
-            part = self.partition_by[name] if seed else F.col(name)
-            # Rows without a partition value are never part of a patch.
-            frame = frame.where(part.isNull() | ~part.cast("string").isin(sorted(replaced)))
+            part = F.coalesce((self.partition_by[name] if seed else F.col(name)).cast("string"), F.lit(_NO_VALUE))
+            if partitions is not None:
+                frame = frame.where(part.isin(sorted(partitions)))
+            frame = frame.where(~part.isin(sorted(replaced)))
         return frame.select(*[f.name for f in self.schema.fields])
 
     def next_index(self) -> int:

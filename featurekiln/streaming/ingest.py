@@ -35,7 +35,7 @@ from featurekiln import config, schemas
 from featurekiln.operators.contract import flatten, gate_versions, judge_messages, refuse_rejected
 from featurekiln.operators.features import feature_snapshots
 from featurekiln.plans.stores import WRITE_STEP, OnlineStore, RawEventStore, SnapshotStore
-from featurekiln.session import stage_table
+from featurekiln.session import staged_table
 from featurekiln.sources.storage import GenerationTable, is_file
 
 QUARANTINE = T.StructType(
@@ -55,7 +55,7 @@ def topic_stream(
     source: str,
     fmt: str = "parquet",
     options: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = config.FILES_PER_BATCH,
 ) -> DataFrame:
     """The event topic as a streaming DataFrame of messages.
 
@@ -137,17 +137,20 @@ class _BatchWriter:
             self.raw.compact()
         if self.offline is not None or self.online is not None:
             # Stored once: the anchor, recency and window aggregates all read it.
-            current = stage_table(self.raw.current(before=index + 1), "current_events")
-            snapshots = feature_snapshots(current)
-            if self.offline is not None:
-                path = self.offline.append(snapshots, index, seq_base=self.first_number + index * WRITE_STEP)
-                snapshots = self.offline.spark.read.schema(schemas.STORED_SNAPSHOT).parquet(path)
-            if self.online is not None:
-                self.online.publish(snapshots, self.prefix, index)
-                if self.fold_every and index % self.fold_every == 0:
-                    # Each batch publishes every entity again; folding keeps
-                    # the generations that a read resolves few.
-                    self.online.compact(index)
+            current = self.raw.current(before=index + 1).select(*schemas.FEATURE_INPUT)
+            with staged_table(current, "current_events") as rows:
+                self._store(feature_snapshots(rows), index)
+
+    def _store(self, snapshots: DataFrame, index: int) -> None:
+        if self.offline is not None:
+            path = self.offline.append(snapshots, index, seq_base=self.first_number + index * WRITE_STEP)
+            snapshots = self.offline.spark.read.schema(schemas.STORED_SNAPSHOT).parquet(path)
+        if self.online is not None:
+            self.online.publish(snapshots, self.prefix, index)
+            if self.fold_every and index % self.fold_every == 0:
+                # Each batch publishes every entity again; folding keeps
+                # the generations that a read resolves few.
+                self.online.compact(index)
 
 
 def _run(stream: DataFrame, writer: _BatchWriter, checkpoint: str) -> None:
