@@ -12,9 +12,10 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -193,7 +194,8 @@ def made_up_examples(count: int = 240, seed: int = 7) -> list[tuple[str, list[Sp
 
     def email() -> str:
         at, dot = draw.choice([("@", "."), ("@", "."), (" (at) ", "."), (" [at] ", " dot "), (" (at) ", " dot ")])
-        return word() + draw.choice(["", ".", "_"]) + word() + at + word() + dot + draw.choice(["com", "org", "net", "de"])
+        ending = draw.choice(["com", "org", "net", "de", f"co{dot}uk", f"com{dot}au"])
+        return word() + draw.choice(["", ".", "_"]) + word() + at + word() + dot + ending
 
     def phone() -> str:
         a, b, c = number(3), number(3), number(4)
@@ -256,29 +258,24 @@ def trained_weights(rounds: int = 12, rate: float = 0.3, decay: float = 0.002) -
 
 
 def _islands(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of words around digits and at signs. A span needs one of these,
-    so words further away are outside of any span whatever the model says."""
+    """Runs of words around digits and at signs, with ``_MAX_WORDS`` whole words
+    on both sides. A span needs one of these and has no more words, so words
+    further away are outside of any span whatever the model says."""
     free, run, seed = 0, [], _SEED.search(text)
     while seed:
-        start = max(free, *(text.rfind(c, free, seed.start()) + 1 for c in " \n\t\r"))
-        if not run or text.count(" ", free, start) + text.count("\n", free, start) > _MAX_WORDS:
-            if run:
-                yield run
-            run, near = [], _WORD.finditer(text, max(free, start - 24), start)
-            run += [m.span() for m in near if m.end() - m.start() < 24][-2:]
-        else:
-            run += [m.span() for m in _WORD.finditer(text, free, start)]
         end = _GAP.search(text, seed.end())
-        free = end.start() if end else len(text)
-        run.append((start, free))
-        if len(run) > 5_000:
+        end = end.start() if end else len(text)
+        passed = (m.span() for m in _WORD.finditer(text, free, end))
+        if run:
+            run += islice(passed, _MAX_WORDS)
+        near = deque(passed, _MAX_WORDS + 1)
+        if run and (len(near) > _MAX_WORDS or len(run) > 5_000):
             yield run
             run = []
-        seed = _SEED.search(text, free)
-        if run and (not seed or seed.start() - free > 200):
-            tail = [m.span() for m in _WORD.finditer(text, free, min(len(text), free + 40)) if m.end() < free + 40 or m.end() == len(text)]
-            yield run + [t for t in tail[:3] if not seed or t[1] <= seed.start()]
-            run = []
+        run += near
+        free, seed = end, _SEED.search(text, end)
+    if run:
+        yield run + [m.span() for m in islice(_WORD.finditer(text, free), _MAX_WORDS)]
 
 
 def personal_spans(text: str | None, weights: Weights) -> tuple[list[Span], list[Span]]:
