@@ -72,6 +72,7 @@ def pattern_spans(text: str) -> list[Span]:
 # --- the model -------------------------------------------------------------
 
 _MAX_WORDS, _MAX_CHARS = 7, 80
+_PART = 5_000  # words of a long run that are held at once
 _SEED = re.compile(r"[0-9@]|[(\[]at[)\]]")
 _WORD = re.compile(r"\S+")
 _GAP = re.compile(r"\s")
@@ -105,11 +106,13 @@ def span_features(span: str, cue: str) -> list[str]:
     return out + [f"cue {kind}" for kind, words in _CUES.items() if cue in words]
 
 
-def _segments(text: str, words: list[tuple[int, int]]) -> dict[int, list[tuple[int, int, int, list[str]]]]:
-    """By its last word, every span that could be personal data:
-    (first word, start, end, features). Others are never labelled."""
+def _segments(text: str, words: list[tuple[int, int]], first: int = 0) -> dict[int, list[tuple[int, int, int, list[str]]]]:
+    """By its last word, every span from word ``first`` on that could be
+    personal data: (first word, start, end, features). Others are never
+    labelled."""
     found = defaultdict(list)
-    for i, (start, first_end) in enumerate(words):
+    for i in range(first, len(words)):
+        start, first_end = words[i]
         while start < first_end - 1 and text[start] in _OPEN:
             start += 1
         cue = text[words[i - 1][0] : words[i - 1][1]].lower().strip(_OPEN + _CLOSE) if i else ""
@@ -135,10 +138,12 @@ def _score(weights: Weights, kind: str, features: list[str]) -> float:
     return weights.get((kind, ""), 0.0) + sum(weights.get((kind, f), 0.0) for f in features)
 
 
-def best_spans(text: str, words: list[tuple[int, int]], weights: Weights) -> list[Span]:
-    """The most likely segmentation: a word outside any span scores 0."""
-    segments, best, back = _segments(text, words), [0.0], [None]
-    for j in range(len(words)):
+def best_spans(text: str, words: list[tuple[int, int]], weights: Weights, first: int = 0, more: bool = False) -> tuple[list[Span], int]:
+    """The most likely segmentation from word ``first`` on: a word outside any
+    span scores 0. Returns the spans and the number of words they settle: all,
+    or if ``more`` words follow, those that no later word can change."""
+    segments, best, back = _segments(text, words, first), [0.0] * (first + 1), [None] * (first + 1)
+    for j in range(first, len(words)):
         top, how = best[j], None
         for i, start, end, features in segments.get(j, ()):
             for kind in KINDS:
@@ -146,14 +151,20 @@ def best_spans(text: str, words: list[tuple[int, int]], weights: Weights) -> lis
                     top, how = score, (i, (kind, start, end))
         best.append(top)
         back.append(how)
-    found, j = [], len(words)
-    while j:
+    before = lambda j: back[j][0] if back[j] else j - 1
+    # A later span starts after one of the last words. Where the best ways to
+    # all of these meet, the words before are settled.
+    ways = set(range(max(first, len(words) - _MAX_WORDS + 1), len(words) + 1)) if more else {len(words)}
+    while len(ways) > 1:
+        ways.add(before(last := max(ways)))
+        ways.remove(last)
+    settled = j = ways.pop()
+    found = []
+    while j > first:
         if back[j]:
-            j, span = back[j]
-            found.append(span)
-        else:
-            j -= 1
-    return found[::-1]
+            found.append(back[j][1])
+        j = before(j)
+    return found[::-1], settled
 
 
 def _log_sum(values: list[float]) -> float:
@@ -257,10 +268,11 @@ def trained_weights(rounds: int = 12, rate: float = 0.3, decay: float = 0.002) -
     return dict(weights)
 
 
-def _islands(text: str) -> Iterator[list[tuple[int, int]]]:
+def _islands(text: str) -> Iterator[tuple[list[tuple[int, int]], bool]]:
     """Runs of words around digits and at signs, with ``_MAX_WORDS`` whole words
     on both sides. A span needs one of these and has no more words, so words
-    further away are outside of any span whatever the model says."""
+    further away are outside of any span whatever the model says. Long runs
+    come in parts; the flag tells whether the run goes on in the next one."""
     free, run, seed = 0, [], _SEED.search(text)
     while seed:
         end = _GAP.search(text, seed.end())
@@ -269,13 +281,24 @@ def _islands(text: str) -> Iterator[list[tuple[int, int]]]:
         if run:
             run += islice(passed, _MAX_WORDS)
         near = deque(passed, _MAX_WORDS + 1)
-        if run and (len(near) > _MAX_WORDS or len(run) > 5_000):
-            yield run
+        if run and (len(near) > _MAX_WORDS or len(run) > _PART):
+            yield run, len(near) <= _MAX_WORDS
             run = []
         run += near
         free, seed = end, _SEED.search(text, end)
     if run:
-        yield run + [m.span() for m in islice(_WORD.finditer(text, free), _MAX_WORDS)]
+        yield run + [m.span() for m in islice(_WORD.finditer(text, free), _MAX_WORDS)], False
+
+
+def model_spans(text: str, weights: Weights) -> Iterator[Span]:
+    """The spans of the most likely segmentation of the whole text."""
+    held, first = [], 0
+    for words, more in _islands(text):
+        held += words
+        found, settled = best_spans(text, held, weights, first, more)
+        yield from found
+        # The last settled word stays, as the next span's cue.
+        held, first = (held[max(settled - 1, 0) :], min(settled, 1)) if more else ([], 0)
 
 
 def personal_spans(text: str | None, weights: Weights) -> tuple[list[Span], list[Span]]:
@@ -285,12 +308,11 @@ def personal_spans(text: str | None, weights: Weights) -> tuple[list[Span], list
     base = pattern_spans(text)
     taken = sorted((start, end) for _, start, end in base)
     added, at = [], 0
-    for words in _islands(text):
-        for span in best_spans(text, words, weights):
-            while at < len(taken) and taken[at][1] <= span[1]:
-                at += 1
-            if at == len(taken) or taken[at][0] >= span[2]:
-                added.append(span)
+    for span in model_spans(text, weights):
+        while at < len(taken) and taken[at][1] <= span[1]:
+            at += 1
+        if at == len(taken) or taken[at][0] >= span[2]:
+            added.append(span)
     return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
 
 
