@@ -9,6 +9,9 @@ is compared by Burrows-Wheeler transforms: those of small shards are merged by
 refining their interleave one character at a time. After 100 steps the
 suffixes stand in order of their first 100 characters, and the steps have
 also told which neighbours share all of them, without sorting them again.
+
+A common line can give very many different blocks one key. Their strings of
+100 bytes are grouped by hash instead, so no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from featurekiln.session import stage_table
 LENGTH = 100
 _GRAM, _SPAN = 37, 64  # a string of 100 bytes has 64 grams
 _SHARD, _BATCH = 64, 256  # blocks in a shard, and at least in a batch of shards
+_MANY = 2_000  # different blocks of one key that are merged at most
+_COMPLEMENT = bytes(range(255, -1, -1))
 
 
 def _sliding(values: np.ndarray, reduce) -> np.ndarray:
@@ -145,6 +150,19 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("size", pa.int32()), ("content", pa.binary())]))
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two hashes and the place of every 100-byte string that starts in the
+    blocks listed for each document."""
+    for batch in batches:
+        for doc_id, text, blocks in zip(*(c.to_pylist() for c in batch.columns)):
+            data = text.encode()
+            at = np.concatenate([np.arange(b["start"], b["start"] + b["size"]) for b in blocks])
+            # The complement's bytes have other codes, so its hash tells apart
+            # strings whose first hash is the same.
+            pair = (gram_hashes(d, LENGTH)[at].view(np.int64) for d in (data, data.translate(_COMPLEMENT)))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, pair), pa.array(np.full(len(at), doc_id)), pa.array(at)], ["hash", "other", "doc_id", "start"])
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated spans of blocks that arrive by key, then place."""
 
@@ -172,18 +190,37 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end) in bytes of everything that stands earlier: in a
     document of smaller doc_id, or further left in the same one. Spans may
     overlap. ``docs`` holds doc_id, which must be unique, and text."""
+    blocks = stage_table(_suspects(docs), "blocks")
+    copies = blocks.where("not first").select("doc_id", "start", (F.col("start") + F.col("size") + LENGTH - 1).alias("end"))
+    merged = _listed(docs, blocks.where("first and not crowded")).mapInArrow(_contents, "key long, doc_id long, start long, size int, content binary")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_key = merged.repartition(parts, "key").sortWithinPartitions("key", "doc_id", "start")
+    merged = by_key.mapInArrow(_compare, "doc_id long, start long, end long")
+    return copies.union(merged).union(_repeated_strings(_listed(docs, blocks.where("first and crowded"))))
+
+
+def _suspects(docs: DataFrame) -> DataFrame:
+    """The blocks that may hold something repeated: whether each is the first
+    of its content, and whether its key has too many contents to merge."""
     alike, keyed = Window.partitionBy("key", "same"), Window.partitionBy("key")
     place = F.struct("doc_id", "start")
     blocks = docs.mapInArrow(_cut, _BLOCK).withColumn("first", F.min(place).over(alike) == place)
-    blocks = blocks.withColumn("mixed", F.min("same").over(keyed) != F.max("same").over(keyed))
-    blocks = stage_table(blocks.where("not first or mixed or inside"), "blocks")
-    copies = blocks.where("not first").select("doc_id", "start", (F.col("start") + F.col("size") + LENGTH - 1).alias("end"))
-    listed = blocks.where("first").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "size")).alias("blocks"))
-    contents = docs.join(listed, "doc_id").select("doc_id", "text", "blocks")
-    contents = contents.mapInArrow(_contents, "key long, doc_id long, start long, size int, content binary")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_key = contents.repartition(parts, "key").sortWithinPartitions("key", "doc_id", "start")
-    return copies.union(by_key.mapInArrow(_compare, "doc_id long, start long, end long"))
+    contents = F.sum(F.col("first").cast("long")).over(keyed)
+    return blocks.withColumn("contents", contents).where("not first or contents > 1 or inside").withColumn("crowded", F.col("contents") > _MANY)
+
+
+def _listed(docs: DataFrame, blocks: DataFrame) -> DataFrame:
+    listed = blocks.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "size")).alias("blocks"))
+    return docs.join(listed, "doc_id").select("doc_id", "text", "blocks")
+
+
+def _repeated_strings(listed: DataFrame) -> DataFrame:
+    """Every string of the listed blocks that stands earlier in one of them."""
+    strings = listed.mapInArrow(_strings, "hash long, other long, doc_id long, start long")
+    place = F.struct("doc_id", "start")
+    earliest = strings.groupBy("hash", "other").agg(F.min(place).alias("earliest"), F.count("*").alias("times")).where("times > 1")
+    again = strings.join(earliest, ["hash", "other"]).where(place != F.col("earliest"))
+    return again.select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
