@@ -4,11 +4,13 @@ Numbers, units and names are replaced by typed placeholders, so a question
 keeps its template when somebody changes its values. Windows of five template
 words are hash-joined with those of the benchmark. A re-used question must
 also fill its slots consistently: wherever the benchmark repeats a value, the
-document repeats one too.
+document repeats one too. Questions too short for such windows, or made of
+little but values, are found as exact copies.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +32,7 @@ UNITS = (
 _FILTER_WORDS = 1 << 18  # of 64 bits each: 2 MB, whatever the benchmark's size
 _NUMBER, _UNIT, _NAME = np.uint64(1), np.uint64(2), np.uint64(3)
 
+_FRACTION = re.compile(rb"[0-9][.,][0-9]")
 _WORD = np.zeros(256, bool)
 _WORD[48:58] = _WORD[65:91] = _WORD[97:123] = _WORD[128:] = True
 _DIGIT = np.zeros(256, bool)
@@ -51,8 +54,9 @@ def _hash_units() -> np.ndarray:
 _UNIT_HASHES = _hash_units()
 
 
-def template(text: str, find_names: bool = True) -> tuple[np.ndarray, np.ndarray, list[slice], bytes]:
-    """The template words of ``text``: (hashes, is_slot, spans, bytes).
+def template(text: str, find_names: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes, tuple[np.ndarray, ...]]:
+    """The template words of ``text``: (hashes, is_slot, starts, ends, bytes),
+    and the plain words: (hashes, starts, ends).
 
     Words are runs of letters and digits, lower-cased. A word with a digit is
     a number, a unit follows a number, and, with ``find_names``, a capitalised
@@ -66,7 +70,8 @@ def template(text: str, find_names: bool = True) -> tuple[np.ndarray, np.ndarray
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[0::2], edges[1::2]
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, bool), [], data
+        none = np.zeros(0, np.uint64)
+        return none, np.zeros(0, bool), starts, ends, data, (none, starts, ends)
     lowered = data.lower() if text.isascii() else text.translate(_SMALL).encode()
     hashes = span_hashes(lowered, starts, ends)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[raw])])
@@ -87,14 +92,18 @@ def template(text: str, find_names: bool = True) -> tuple[np.ndarray, np.ndarray
     first = np.flatnonzero(~joined)
     last = np.concatenate([first[1:], [len(starts)]]) - 1
     slot = kind[first] > 0
-    spans = list(map(slice, starts[first].tolist(), ends[last].tolist())) if slot.any() else []
-    return np.where(slot, mix(kind[first]), hashes[first]), slot, spans, data
+    return np.where(slot, mix(kind[first]), hashes[first]), slot, starts[first], ends[last], data, (hashes, starts, ends)
 
 
-def _windows(text: str | None, size: int, wanted: np.ndarray | None, find_names: bool = True) -> Iterator[tuple[int, int, int, list[str]]]:
-    """(window hash, place, windows in the text, slot values) of the windows
+def _passes(found: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    bits = wanted[(found >> np.uint64(6)) % np.uint64(_FILTER_WORDS)] >> (found & np.uint64(63))
+    return (bits & np.uint64(1)).astype(bool)
+
+
+def _windows(parsed: tuple, size: int, wanted: np.ndarray | None) -> Iterator[tuple[int, int, int, int, list[str]]]:
+    """(window hash, place, windows in the text, 0, slot values) of the windows
     that are mostly words and, if given, pass the filter ``wanted``."""
-    words, slot, spans, data = template(text or "", find_names)
+    words, slot, starts, ends, data, _ = parsed
     if len(words) < size:
         return
     found = windows(words, size)
@@ -102,29 +111,53 @@ def _windows(text: str | None, size: int, wanted: np.ndarray | None, find_names:
     usable = slots[size:] - slots[:-size] <= size // 2
     total = int(usable.sum())
     if wanted is not None:
-        bits = wanted[(found >> np.uint64(6)) % np.uint64(_FILTER_WORDS)] >> (found & np.uint64(63))
-        usable &= (bits & np.uint64(1)).astype(bool)
+        usable &= _passes(found, wanted)
     for at in np.flatnonzero(usable).tolist():
-        values = [data[spans[k]].decode() for k in range(at, at + size) if slot[k]]
-        yield int(found[at : at + 1].view(np.int64)[0]), at, total, values
+        values = [data[starts[k] : ends[k]].decode() for k in range(at, at + size) if slot[k]]
+        yield int(found[at : at + 1].view(np.int64)[0]), at, total, 0, values
 
 
-def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None, find_names: bool = True) -> DataFrame:
-    """The template windows of every row of (id, text)."""
+def _copies(parsed: tuple, size: int, wanted: np.ndarray | None) -> Iterator[tuple[int, int, int, int, list[str]]]:
+    """(window hash, place, 1, size, what is written there) of the windows of
+    ``size`` plain words that pass the filter; small letters without white
+    space. Windows that cut a number such as 7.5 are left out."""
+    *_, data, (words, starts, ends) = parsed
+    if not 0 < size <= len(words):
+        return
+    found = windows(words, size)
+    for at in range(len(found)) if wanted is None else np.flatnonzero(_passes(found, wanted)).tolist():
+        start, end = int(starts[at]), int(ends[at + size - 1])
+        if not (_FRACTION.fullmatch(data[max(start - 2, 0) : start + 1]) or _FRACTION.fullmatch(data[end - 1 : end + 2])):
+            written = "".join(data[start:end].decode().lower().split())
+            yield int(found[at : at + 1].view(np.int64)[0]), at, 1, size, [written]
+
+
+def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None, find_names: bool = True, whole: tuple[int, ...] = ()) -> DataFrame:
+    """The template windows of every row of (id, text), and exact windows of
+    as many words as ``whole`` lists. Without a filter, texts that have no
+    template windows are one exact window."""
+
+    def listed(text: str | None) -> Iterator[tuple]:
+        parsed, none = template(text or "", find_names), True
+        for window in _windows(parsed, size, wanted):
+            none = False
+            yield window
+        for words in whole if wanted is not None else (len(parsed[-1][0]),) * (none and find_names):
+            yield from _copies(parsed, words, wanted)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = batch["id"], []
             for k, text in enumerate(batch["text"]):
-                found += [(k, *window) for window in _windows(text.as_py(), size, wanted, find_names)]
+                found += [(k, *window) for window in listed(text.as_py())]
                 if len(found) > 50_000 or k + 1 == len(batch):
-                    at, *rest = zip(*found) if found else ([],) * 5
-                    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.string()))
+                    at, *rest = zip(*found) if found else ([],) * 6
+                    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.string()))
                     columns = [ids.take(pa.array(at, pa.int64())), *map(pa.array, rest, kinds)]
-                    yield pa.RecordBatch.from_arrays(columns, ["id", "template", "place", "total", "slots"])
+                    yield pa.RecordBatch.from_arrays(columns, ["id", "template", "place", "total", "whole", "slots"])
                     found = []
 
-    return texts.mapInArrow(rows, "id long, template long, place int, total int, slots array<string>")
+    return texts.mapInArrow(rows, "id long, template long, place int, total int, whole int, slots array<string>")
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = 5, min_share: float = 0.8) -> DataFrame:
@@ -133,16 +166,17 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = 5, m
     Takes doc_id and text of ``docs`` and item_id and text of ``benchmark``;
     returns (doc_id, item_id, share) for every pair in which at least
     ``min_share`` of the item's template windows occur in the document with
-    consistently filled slots. Null and empty texts, and items shorter than a
-    window or made of little but numbers and names, match nothing. Repeated
-    rows give one result.
+    consistently filled slots. Items shorter than a window, or made of little
+    but numbers and names, match where they are written with the same values
+    and signs, whatever their letter case and white space. Null and empty texts
+    match nothing. Repeated rows give one result.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").distinct()
     # Texts in capitals or small letters only show no names, so items are also
     # listed with their names as plain words.
     cased, plain = (template_windows(items, window_words, find_names=names).withColumn("cased", F.lit(names)) for names in (True, False))
     items = cased.union(plain).select(
-        F.col("id").alias("item_id"), "cased", "template", F.col("place").alias("item_place"), "total", F.col("slots").alias("item_slots")
+        F.col("id").alias("item_id"), "cased", "template", F.col("place").alias("item_place"), "total", "whole", F.col("slots").alias("item_slots")
     )
     # A filter of fixed size lets nearly all windows of clean text go before
     # the join; the join decides, so a full filter costs time, not results.
@@ -151,9 +185,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = 5, m
     ).toPandas()
     wanted = np.zeros(_FILTER_WORDS, np.uint64)
     wanted[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    sizes = tuple(r[0] for r in items.where("whole > 0").select("whole").distinct().collect())
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = template_windows(texts, window_words, wanted).withColumnRenamed("id", "doc_id").drop("total")
-    same = found.join(items, "template").where(F.size("slots") == F.size("item_slots"))
+    found = template_windows(texts, window_words, wanted, whole=sizes).withColumnRenamed("id", "doc_id").drop("total")
+    same = found.join(items, ["template", "whole"]).where(F.size("slots") == F.size("item_slots"))
+    same = same.where((F.col("whole") == 0) | (F.col("slots") == F.col("item_slots")))
     same = same.withColumn("pairs", F.arrays_zip("item_slots", "slots"))
     # One copy of an item keeps its distance to the item's places; values may
     # differ between copies but not within one.
