@@ -54,14 +54,18 @@ def _hash_units() -> np.ndarray:
 _UNIT_HASHES = _hash_units()
 
 
-def template(text: str, find_names: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes, tuple[np.ndarray, ...]]:
-    """The template words of ``text``: (hashes, is_slot, starts, ends, bytes),
-    and the plain words: (hashes, starts, ends).
+def templates(text: str, listings: tuple[str, ...]) -> list[tuple]:
+    """The template words of ``text`` for each of ``listings``: (hashes,
+    is_slot, is_value, starts, ends, bytes), and the plain words: (hashes,
+    starts, ends).
 
     Words are runs of letters and digits, lower-cased. A word with a digit is
-    a number, a unit follows a number, and, with ``find_names``, a capitalised
-    word inside a sentence is a name. Neighbouring parts of one number or name
-    are one slot, so values of other lengths leave the template as it is.
+    a number and a unit follows a number. Names are capitalised words: none if
+    the listing is ``plain``, those inside a sentence if it is ``inner``, and
+    also the first of a sentence if it is ``all``. As many of those are no
+    names, they are slots but not counted as values. Neighbouring parts of one
+    number or name are one slot, so values of other lengths leave the template
+    as it is.
     """
     data = text.encode()
     raw = np.frombuffer(data, np.uint8)
@@ -71,7 +75,7 @@ def template(text: str, find_names: bool = True) -> tuple[np.ndarray, np.ndarray
     starts, ends = edges[0::2], edges[1::2]
     if not len(starts):
         none = np.zeros(0, np.uint64)
-        return none, np.zeros(0, bool), starts, ends, data, (none, starts, ends)
+        return [(none, none > 0, none > 0, starts, ends, data, (none, starts, ends))] * len(listings)
     lowered = data.lower() if text.isascii() else text.translate(_SMALL).encode()
     hashes = span_hashes(lowered, starts, ends)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[raw])])
@@ -82,17 +86,25 @@ def template(text: str, find_names: bool = True) -> tuple[np.ndarray, np.ndarray
     number = digits[ends] > digits[starts]
     after_number = np.concatenate([[False], number[:-1]])
     unit = after_number & ~number & np.isin(hashes, _UNIT_HASHES)
-    # The second letter is a capital if lower-casing changes any of its bytes.
-    changed, lead = np.append(raw != np.frombuffer(lowered, np.uint8), [False] * 3), np.append(raw, 0)[starts + 1]
-    second = changed[starts + 1] | (lead >= 192) & changed[starts + 2] | (lead >= 224) & changed[starts + 3]
-    capital = (raw[starts] >= 65) & (raw[starts] <= 90) & (ends - starts > 1) & (lead >= 97) & ~second
-    name = capital & inner & ~number & ~unit & find_names
-    kind = number * _NUMBER + unit * _UNIT + name * _NAME
-    joined = np.concatenate([[False], (kind[1:] == kind[:-1]) & (kind[1:] > 0)]) & (starts - before == 1)
-    first = np.flatnonzero(~joined)
-    last = np.concatenate([first[1:], [len(starts)]]) - 1
-    slot = kind[first] > 0
-    return np.where(slot, mix(kind[first]), hashes[first]), slot, starts[first], ends[last], data, (hashes, starts, ends)
+    # A letter is a capital if lower-casing changes any of its bytes.
+    changed, lead = (np.append(x, np.zeros(8, x.dtype)) for x in (raw != np.frombuffer(lowered, np.uint8), raw))
+    wide = lambda at: [lead[at] >= least for least in (192, 224, 240)]
+    large = lambda at: np.logical_or.reduce([changed[at], *(w & changed[at + k] for k, w in enumerate(wide(at), 1))])
+    second = starts + 1 + sum(w.astype(np.int64) for w in wide(starts))
+    capital = large(starts) & (second < ends) & (lead[second] >= 97) & ~large(second) & ~number & ~unit
+    value = number * _NUMBER + unit * _UNIT
+    out = []
+    for listing in listings:
+        kind = value + {"plain": capital & False, "inner": capital & inner, "all": capital}[listing] * _NAME
+        joined = np.concatenate([[False], (kind[1:] == kind[:-1]) & (kind[1:] > 0)]) & (starts - before == 1)
+        first = np.flatnonzero(~joined)
+        last = np.concatenate([first[1:], [len(starts)]]) - 1
+        slot = kind[first] > 0
+        counted = slot & (inner | ~capital)[first]
+        # In "Yesterday Ben" only the last word tells who it is.
+        begin = starts[np.where((kind[first] == _NAME) & (listing == "all"), last, first)]
+        out.append((np.where(slot, mix(kind[first]), hashes[first]), slot, counted, begin, ends[last], data, (hashes, starts, ends)))
+    return out
 
 
 def _passes(found: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -102,16 +114,17 @@ def _passes(found: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def _windows(parsed: tuple, size: int, wanted: np.ndarray | None) -> Iterator[tuple[int, int, int, int, list[str]]]:
     """(window hash, place, windows in the text, 0, slot values) of the windows
-    that are mostly words and, if given, pass the filter ``wanted``."""
-    words, slot, starts, ends, data, _ = parsed
+    that pass the filter ``wanted`` or, without one, are mostly words."""
+    words, slot, counted, starts, ends, data, _ = parsed
     if len(words) < size:
         return
     found = windows(words, size)
-    slots = np.concatenate([[0], np.cumsum(slot)])
-    usable = slots[size:] - slots[:-size] <= size // 2
+    if wanted is None:
+        values = np.concatenate([[0], np.cumsum(counted)])
+        usable = values[size:] - values[:-size] <= size // 2
+    else:
+        usable = _passes(found, wanted)
     total = int(usable.sum())
-    if wanted is not None:
-        usable &= _passes(found, wanted)
     for at in np.flatnonzero(usable).tolist():
         values = [data[starts[k] : ends[k]].decode() for k in range(at, at + size) if slot[k]]
         yield int(found[at : at + 1].view(np.int64)[0]), at, total, 0, values
@@ -132,18 +145,20 @@ def _copies(parsed: tuple, size: int, wanted: np.ndarray | None) -> Iterator[tup
             yield int(found[at : at + 1].view(np.int64)[0]), at, 1, size, [written]
 
 
-def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None, find_names: bool = True, whole: tuple[int, ...] = ()) -> DataFrame:
-    """The template windows of every row of (id, text), and exact windows of
-    as many words as ``whole`` lists. Without a filter, texts that have no
-    template windows are one exact window."""
+def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None, listings: tuple[str, ...] = ("plain", "inner", "all"), whole: tuple[int, ...] = ()) -> DataFrame:
+    """The template windows of every row of (id, text) for each listing, and
+    exact windows of as many words as ``whole`` lists. Without a filter, texts
+    without template windows in the ``inner`` listing are one exact window."""
 
     def listed(text: str | None) -> Iterator[tuple]:
-        parsed, none = template(text or "", find_names), True
-        for window in _windows(parsed, size, wanted):
-            none = False
-            yield window
-        for words in whole if wanted is not None else (len(parsed[-1][0]),) * (none and find_names):
-            yield from _copies(parsed, words, wanted)
+        sizes = whole
+        for listing, parsed in zip(listings, templates(text or "", listings)):
+            found = list(_windows(parsed, size, wanted))
+            yield from ((listing, *window) for window in found)
+            if listing == "inner" and not found and wanted is None:
+                sizes = (len(parsed[-1][0]),)
+        for words in sizes:
+            yield from (("exact", *window) for window in _copies(parsed, words, wanted))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,13 +166,13 @@ def template_windows(texts: DataFrame, size: int, wanted: np.ndarray | None = No
             for k, text in enumerate(batch["text"]):
                 found += [(k, *window) for window in listed(text.as_py())]
                 if len(found) > 50_000 or k + 1 == len(batch):
-                    at, *rest = zip(*found) if found else ([],) * 6
-                    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.string()))
+                    at, *rest = zip(*found) if found else ([],) * 7
+                    kinds = (pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.string()))
                     columns = [ids.take(pa.array(at, pa.int64())), *map(pa.array, rest, kinds)]
-                    yield pa.RecordBatch.from_arrays(columns, ["id", "template", "place", "total", "whole", "slots"])
+                    yield pa.RecordBatch.from_arrays(columns, ["id", "listing", "template", "place", "total", "whole", "slots"])
                     found = []
 
-    return texts.mapInArrow(rows, "id long, template long, place int, total int, whole int, slots array<string>")
+    return texts.mapInArrow(rows, "id long, listing string, template long, place int, total int, whole int, slots array<string>")
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = 5, min_share: float = 0.8) -> DataFrame:
@@ -173,10 +188,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = 5, m
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").distinct()
     # Texts in capitals or small letters only show no names, so items are also
-    # listed with their names as plain words.
-    cased, plain = (template_windows(items, window_words, find_names=names).withColumn("cased", F.lit(names)) for names in (True, False))
-    items = cased.union(plain).select(
-        F.col("id").alias("item_id"), "cased", "template", F.col("place").alias("item_place"), "total", "whole", F.col("slots").alias("item_slots")
+    # listed with their names as plain words, to be found in such texts. Names
+    # often begin a sentence, so a third listing takes every first word for one.
+    items = template_windows(items, window_words).select(
+        F.col("id").alias("item_id"), F.col("listing").alias("names"), F.when(F.col("listing") == "plain", "inner").otherwise(F.col("listing")).alias("listing"),
+        "template", F.col("place").alias("item_place"), "total", "whole", F.col("slots").alias("item_slots"),
     )
     # A filter of fixed size lets nearly all windows of clean text go before
     # the join; the join decides, so a full filter costs time, not results.
@@ -187,17 +203,17 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window_words: int = 5, m
     wanted[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
     sizes = tuple(r[0] for r in items.where("whole > 0").select("whole").distinct().collect())
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    found = template_windows(texts, window_words, wanted, whole=sizes).withColumnRenamed("id", "doc_id").drop("total")
-    same = found.join(items, ["template", "whole"]).where(F.size("slots") == F.size("item_slots"))
+    found = template_windows(texts, window_words, wanted, ("inner", "all"), sizes).withColumnRenamed("id", "doc_id").drop("total")
+    same = found.join(items, ["listing", "template", "whole"]).where(F.size("slots") == F.size("item_slots"))
     same = same.where((F.col("whole") == 0) | (F.col("slots") == F.col("item_slots")))
     same = same.withColumn("pairs", F.arrays_zip("item_slots", "slots"))
     # One copy of an item keeps its distance to the item's places; values may
     # differ between copies but not within one.
-    copies = same.groupBy("doc_id", "item_id", "cased", "total", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+    copies = same.groupBy("doc_id", "item_id", "names", "total", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
     )
     consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))
-    shares = copies.where(consistent).groupBy("doc_id", "item_id", "cased", "total").agg(
+    shares = copies.where(consistent).groupBy("doc_id", "item_id", "names", "total").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_set("places")))) / F.col("total")).alias("share")
     )
     return shares.where(F.col("share") >= min_share).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
