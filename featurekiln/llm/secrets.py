@@ -65,6 +65,7 @@ def randomness(value: Column) -> Column:
         .when(value.rlike("^[A-Z2-7]+$"), upper + "234567")
         .when(value.rlike("^[A-Z0-9]+$"), upper + digits)
         .when(value.rlike("^[a-z0-9]+$"), lower + digits)
+        .when(value.rlike("^[A-Za-z]+$"), upper + lower)
         .otherwise(upper + lower + digits + "+/-_")
     )
     n, size = F.length(value).cast("double"), F.length(alphabet).cast("double")
@@ -125,7 +126,9 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     end = F.sum(F.col("match.gap") + F.col("match.length")).over(upto)
     placed = each.withColumn("end", end).withColumn("start", F.col("end") - F.col("match.length")).withColumn("value", F.col("match.value"))
     placed = placed.where(F.length("value") >= least[F.col("kind")])
-    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]") & ~F.col("value").rlike("^(AKIA[A-Z0-9]+|[0-9a-f]{24,})$")
+    # Strings of one kind of characters never change between kinds.
+    has = lambda kind: F.col("value").rlike(kind)
+    mixed = (has("[0-9]") & has("[A-Za-z]") | has("[A-Z]") & has("[a-z]")) & ~F.col("value").rlike("^(AKIA[A-Z0-9]+|[0-9a-f]{24,})$")
     tested = placed.where((F.col("kind") == "random") & mixed).withColumn("test", randomness(F.col("value"))).select("*", "test.log_p")
     tested = stage_table(tested.select("row", "start", "order", "end", "kind", "test", "log_p"), "random-strings")
     bound = discovery_bound(tested, false_share)
