@@ -6,8 +6,11 @@ Each function takes the session and the folder that holds
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from featurekiln.llm.byte_pairs import read_ranks, token_report
 from featurekiln.llm.decontaminate import leak_report
 from featurekiln.llm.language import language_report
 from featurekiln.llm.licenses import license_report
@@ -72,3 +75,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that stand earlier."""
     return repeat_report(_table(spark, folder, "documents"))
+
+
+def tokens(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Every document as tokens. ``ranks`` is a rank file; by default the
+    multilingual one in the folder that TOKENIZER_DIR names."""
+    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return token_report(_table(spark, folder, "documents"), read_ranks(path))
