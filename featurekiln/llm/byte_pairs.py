@@ -29,7 +29,7 @@ from featurekiln.session import stage_table
 #: Splits a text into words: English endings, then letters, digits or other
 #: signs with a space before them, then white space. White space is that of
 #: Unicode.
-WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
+WORD = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
 #: Words that are merged once. This bounds what every task receives.
 FREQUENT_WORDS = 1 << 19
 #: Characters from the first surrogate on do not stand for tokens; two of
@@ -89,7 +89,7 @@ class BytePairs:
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
                     merges[chr(left) + chr(right)] = chr(rank)
-        self._parts = 1 << (len(merges) // 8).bit_length()
+        self._parts = 1 << (len(merges) // 2).bit_length()
         self._merges = _table(merges, self._parts)
 
     def _merged(self, merges: Column, word: Column) -> Column:
@@ -126,7 +126,7 @@ class BytePairs:
         tokens = _let(_constant(self._merges), lambda merges: self._merged(merges, F.col("word"))).alias("tokens")
         merged = stage_table(frequent.select("word", tokens), "frequent_words")
         known = dict(merged.toLocalIterator()) | whole
-        return _table(known, 1 << (len(known) // 8).bit_length())
+        return _table(known, 1 << (len(known) // 4).bit_length())
 
     def encode(self, docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
         """``docs`` with the column ``tokens``: the tokens of ``text``, one

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurekiln.llm.byte_pairs import read_ranks, token_report
 from featurekiln.llm.decontaminate import leak_report
+from featurekiln.llm.fill_middle import fill_middle_report
 from featurekiln.llm.language import language_report
 from featurekiln.llm.licenses import license_report
 from featurekiln.llm.minhash import edit_report
@@ -82,3 +83,8 @@ def tokens(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFr
     multilingual one in the folder that TOKENIZER_DIR names."""
     path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return token_report(_table(spark, folder, "documents"), read_ranks(path))
+
+
+def fill_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example."""
+    return fill_middle_report(_table(spark, folder, "documents"))
