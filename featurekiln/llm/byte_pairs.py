@@ -20,8 +20,7 @@ import json
 from collections.abc import Callable, Mapping
 from itertools import accumulate
 
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.session import stage_table
@@ -36,6 +35,7 @@ FREQUENT_WORDS = 1 << 19
 #: those behind them separate the entries of a lookup table.
 MOST_TOKENS = 0xD800
 _KEY, _VALUE = "\ue000", "\ue001"
+_ENTRY = "key string, value string"
 _REST = 1 << 30
 
 
@@ -50,24 +50,33 @@ def _let(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def _constant(parts: list[str]) -> Column:
-    """A list of texts as a constant: the optimizer parses it once."""
-    return F.from_json(F.lit(json.dumps(parts, ensure_ascii=False)), "array<string>")
+class _Lookup:
+    """A constant table that gives the text of a key, or empty text.
 
+    It is a list of short texts, each with the entries whose keys have one
+    hash. Spark puts it together, and the optimizer parses it once.
+    """
+
+    def __init__(self, entries: DataFrame) -> None:
+        """``entries`` holds distinct ``key`` and ``value``, both text."""
+        self.size = 1 << (entries.count() // 4).bit_length()
+        entry = F.concat(F.lit(_KEY), "key", F.lit(_VALUE), "value")
+        texts = entries.groupBy(self._place(F.col("key")).alias("id")).agg(F.array_join(F.collect_list(entry), "").alias("text"))
+        every = entries.sparkSession.range(self.size).join(texts, "id", "left").select("id", F.coalesce("text", F.lit("")).alias("text"))
+        listed = F.transform(F.array_sort(F.collect_list(F.struct("id", "text"))), lambda part: part["text"])
+        self.table = _constant(every.agg(F.to_json(listed).alias("table")).first()["table"])
+
+    def _place(self, key: Column) -> Column:
+        return F.hash(key).bitwiseAND(F.lit(self.size - 1))
 
-def _find(table: Column, parts: int, key: Column) -> Column:
-    """The value of ``key`` in a table of texts that hold the entries by the
-    hash of their key; empty text if it has none."""
-    part = F.get(table, F.xxhash64(key).bitwiseAND(F.lit(parts - 1)).cast("int"))
-    behind = F.call_function("substring_index", part, F.concat(F.lit(_KEY), key, F.lit(_VALUE)), F.lit(-1))
-    return F.substring_index(behind, _KEY, 1)
+    def find(self, table: Column, key: Column) -> Column:
+        behind = F.call_function("substring_index", F.get(table, self._place(key)), F.concat(F.lit(_KEY), key, F.lit(_VALUE)), F.lit(-1))
+        return F.substring_index(behind, _KEY, 1)
 
 
-def _table(entries: Mapping[str, str], parts: int) -> list[str]:
-    table = [""] * parts
-    for key, value in entries.items():
-        table[xxhash.xxh64_intdigest(key.encode(), 42) % parts] += _KEY + key + _VALUE + value
-    return table
+def _constant(texts: str) -> Column:
+    """A list of texts, given as JSON."""
+    return F.from_json(F.lit(texts), "array<string>")
 
 
 class BytePairs:
@@ -83,67 +92,68 @@ class BytePairs:
         if max(ranks.values()) >= MOST_TOKENS:
             raise ValueError(f"ids must be less than {MOST_TOKENS}")
         self.ranks = ranks
-        merges = {}
-        for token, rank in ranks.items():
+    def _merges(self, spark: SparkSession) -> _Lookup:
+        """The token that two neighbours become, for all that do."""
+        merges = []
+        for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
-                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    merges[chr(left) + chr(right)] = chr(rank)
-        self._parts = 1 << (len(merges) // 2).bit_length()
-        self._merges = _table(merges, self._parts)
+                    merges.append((chr(left) + chr(right), chr(rank)))
+        return _Lookup(spark.createDataFrame(merges, _ENTRY))
 
-    def _merged(self, merges: Column, word: Column) -> Column:
+    def _merged(self, merges: _Lookup, table: Column, word: Column) -> Column:
         """The tokens of a word by folding the merges over its bytes."""
 
         def merge(tokens: Column, _: Column) -> Column:
             places = F.sequence(F.lit(1), F.greatest(F.length(tokens) - 1, F.lit(1)))
-            found = F.transform(places, lambda k: _find(merges, self._parts, tokens.substr(k, F.lit(2))))
+            found = F.transform(places, lambda k: merges.find(table, tokens.substr(k, F.lit(2))))
             replaced = lambda t, at: F.concat(tokens.substr(F.lit(1), at - 1), t, tokens.substr(at + 2, F.lit(_REST)))
             return _let(found, lambda f: _let(lowest_of(f), lambda t: F.when(t.isNull(), tokens).otherwise(_let(F.array_position(f, t).cast("int"), lambda at: replaced(t, at)))))
 
         # Ids are ranks, and text is ordered by the codes of its characters.
         lowest_of = lambda found: F.array_min(F.filter(found, lambda t: t != ""))
-        single_bytes = _constant([chr(self.ranks[bytes([b])]) for b in range(256)])
+        single_bytes = _constant(json.dumps([chr(self.ranks[bytes([b])]) for b in range(256)]))
         latin = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
         first = F.array_join(F.transform(latin, lambda b: F.get(single_bytes, F.ascii(b))), "")
         return _let(first, lambda single: F.aggregate(F.sequence(F.lit(2), F.greatest(F.length(single), F.lit(2))), single, merge))
 
-    def _known_words(self, docs: DataFrame, frequent_words: int) -> list[str]:
-        """A lookup table of the words that are one token and of those that
-        occur most often in ``docs``."""
-        whole = {}
+    def _known_words(self, docs: DataFrame, merges: _Lookup, frequent_words: int) -> _Lookup:
+        """The tokens of the words that occur most often in ``docs`` and of
+        those that are one token."""
+        whole = []
         for token, rank in self.ranks.items():
             try:
-                whole[token.decode()] = chr(rank)
+                whole.append((token.decode(), chr(rank)))
             except UnicodeDecodeError:
                 pass  # a part of a character is never a word
-        counts = stage_table(docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").count(), "words")
+        whole = docs.sparkSession.createDataFrame(whole, _ENTRY)
+        counts = stage_table(docs.select(F.explode(_words(F.col("text"))).alias("key")).groupBy("key").count(), "words")
         # Counts fall into few classes; the classes that fit are taken whole.
         level = F.floor(F.log2("count") * 8)
         levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()
         fitting = [r["level"] for r, total in zip(levels, accumulate(r["words"] for r in levels)) if total <= frequent_words]
         frequent = counts.where(level >= min(fitting)) if fitting else counts.limit(0)
-        tokens = _let(_constant(self._merges), lambda merges: self._merged(merges, F.col("word"))).alias("tokens")
-        merged = stage_table(frequent.select("word", tokens), "frequent_words")
-        known = dict(merged.toLocalIterator()) | whole
-        return _table(known, 1 << (len(known) // 4).bit_length())
+        merged = _let(merges.table, lambda table: self._merged(merges, table, F.col("key"))).alias("value")
+        frequent = frequent.join(F.broadcast(whole), "key", "left_anti").select("key", merged)
+        return _Lookup(stage_table(frequent.union(whole), "known_words"))
 
     def encode(self, docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
         """``docs`` with the column ``tokens``: the tokens of ``text``, one
         character each. Null and empty texts have none. ``token_ids`` gives
         their ids and ``decode`` their bytes."""
-        known = self._known_words(docs, frequent_words)
+        merges = self._merges(docs.sparkSession)
+        known = self._known_words(docs, merges, frequent_words)
 
         def encoded(tables: Column) -> Column:
-            merges, table = F.get(tables, F.lit(0)), F.get(tables, F.lit(1))
-
             def tokens(words: Column) -> Column:
-                found = F.transform(words, lambda w: _find(table, len(known), w))
-                return F.transform(found, lambda t, k: F.when(t != "", t).otherwise(self._merged(merges, F.get(words, k))))
+                found = F.transform(words, lambda w: known.find(F.get(tables, F.lit(1)), w))
+                merged = lambda k: self._merged(merges, F.get(tables, F.lit(0)), F.get(words, k))
+                return F.transform(found, lambda t, k: F.when(t != "", t).otherwise(merged(k)))
 
             return F.array_join(_let(_words(F.col("text")), tokens), "")
 
-        return docs.withColumn("tokens", _let(F.array(_constant(self._merges), _constant(known)), encoded))
+        return docs.withColumn("tokens", _let(F.array(merges.table, known.table), encoded))
 
     def decode(self, tokens: Column) -> Column:
         """The bytes that ``tokens`` stand for: their pieces, concatenated."""
@@ -151,7 +161,7 @@ class BytePairs:
         for token, rank in self.ranks.items():
             pieces[rank] = token.decode("latin-1")
         joined = lambda table: F.array_join(F.transform(F.split(tokens, ""), lambda t: F.get(table, F.ascii(t))), "")
-        return F.when(tokens == "", F.lit(b"")).otherwise(F.encode(_let(_constant(pieces), joined), "ISO-8859-1"))
+        return F.when(tokens == "", F.lit(b"")).otherwise(F.encode(_let(_constant(json.dumps(pieces)), joined), "ISO-8859-1"))
 
 
 def _words(text: Column) -> Column:
