@@ -18,10 +18,10 @@ ISO_MICROS_NO_ZONE = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # An ISO-8601 date-time: date, 'T' or space, hours and minutes, optional
 # seconds and fraction, optional 'Z' or numeric offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Zz]|[+-]\d{2}(:?\d{2})?)?$"
-_HAS_ZONE = r"([Zz]|[+-]\d{2}(:?\d{2})?)$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Zz]|[+-]\d{2}(:?\d{2})?)?\z"
+_HAS_ZONE = r"([Zz]|[+-]\d{2}(:?\d{2})?)\z"
 # Date, separator, hours and minutes with no seconds, then the optional zone.
-_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2})((?:[Zz]|[+-]\d{2}(?::?\d{2})?)?)$"
+_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2})((?:[Zz]|[+-]\d{2}(?::?\d{2})?)?)\z"
 
 
 def money(price: Column) -> Column:

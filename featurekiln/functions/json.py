@@ -11,11 +11,12 @@ def parse_json_text(text: Column) -> Column:
 
     Spark's parser stops after the first value, so the text is read as the
     first element of an array whose second element closes it: anything that
-    follows the value moves or removes that end. Invalid UTF-8 and null give
-    null.
+    follows the value moves or removes that end. The end is a digest of the
+    text, which the text cannot contain. Invalid UTF-8 and null give null.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    closed = F.try_variant_get(framed, "$[1]", "string") == "end"
+    end = F.sha2(text, 256)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
+    closed = F.try_variant_get(framed, "$[1]", "string") == end
     alone = F.try_variant_get(framed, "$[2]", "variant").isNull()
     return F.when(F.is_valid_utf8(text) & closed & alone, F.try_variant_get(framed, "$[0]", "variant"))
 

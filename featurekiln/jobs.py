@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurekiln import config, schemas
-from featurekiln.operators import asof, contract, drift, events, export, features, incremental, propensity, quality, store, training
+from featurekiln.operators import asof, contract, drift, events, export, features, incremental, propensity, quality, skew, store, training
 from featurekiln.plans import bootstrap as bootstrap_plan
 from featurekiln.plans import exports as export_plans
 from featurekiln.plans.materialize import materialize_features as materialize_plan
 from featurekiln.plans.materialize import store_snapshots
-from featurekiln.plans.quarantine import ingest_supported, release_events
+from featurekiln.plans.quarantine import Quarantine
 from featurekiln.plans.stores import OnlineStore, RawEventStore, SnapshotStore
 from featurekiln.session import new_run_folder, stage_table, staged_table, use_utc
 from featurekiln.sources import tables
@@ -170,11 +170,20 @@ def replay_quarantine(
     use_utc(spark)
     run = new_run_folder(spark, "replay")
     raw = _raw_store(spark, folder, run)
-    held_back = ingest_supported(contract.accepted_events(_messages(spark, folder)), raw, f"{run}/held_back", supported)
-    release_events(held_back, raw, f"{run}/still_held_back", f"{supported},{newly_supported}")
+    quarantine = Quarantine(spark, f"{run}/quarantine")
+    quarantine.ingest(_messages(spark, folder), raw, supported)
+    quarantine.release(raw, f"{supported},{newly_supported}")
     return raw.current()
 
 
+def ingest_report(
+    spark: SparkSession, folder: str, supported: str = config.SUPPORTED_SCHEMA_VERSIONS, newly_supported: str = "2.0.0"
+) -> DataFrame:
+    """What becomes of the messages of each topic partition when events of
+    unsupported versions are held back and ``newly_supported`` ones released."""
+    return contract.message_outcomes(_messages(spark, folder), supported, f"{supported},{newly_supported}")
+
+
 def encode_events(spark: SparkSession, folder: str) -> DataFrame:
     return contract.encode_events(_current(spark, folder))
 
@@ -421,6 +430,13 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def serving_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """How old and how wrong the stored features were at each lookup."""
+    current = _current(spark, folder, columns=FEATURE_INPUT, stage=True)
+    requests = tables.lookup_requests(spark, folder)
+    return skew.serving_skew(requests, stage_table(skew.question_times(requests), "question_times"), _history(spark, folder), current)
+
+
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.feature_drift(stage_table(store.compact_snapshots(_history(spark, folder)), "compacted_snapshots"))
 

@@ -1,8 +1,9 @@
 """Point-in-time work over a list of as-of times.
 
-Backfills and forward labels relate each event to the as-of times near it.
-Joining every event to every time would be quadratic, and joining on the
-entity would pair all of a hot entity's events with all of its times.
+Backfills take the features at every time from running totals. Forward labels
+relate each purchase to the as-of times before it. Joining every purchase to
+every time would be quadratic, and joining on the entity would pair all of a
+hot entity's purchases with all of its times.
 
 The pairs come from a range join written as an equi-join: each event is sent
 to the time buckets (one bucket per window width) that its window touches,
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 
 from featurekiln import config
 from featurekiln.functions.columns import MONEY, money, round_half_up
-from featurekiln.operators.features import flag_windows, window_aggregates
 from featurekiln.operators.keys import latest_by_key
+from featurekiln.operators.timeline import features_at
 from featurekiln.schemas import SNAPSHOT_COLUMNS
+from featurekiln.session import stage_table
 
 
 def to_micros(value) -> int:
@@ -129,67 +131,18 @@ def backfill_snapshots(
 ) -> DataFrame:
     """v1 snapshots as they stood at each as-of time ``A``, from events with
     ``event_ts <= A``: one row per (entity with such an event, A)."""
-    events = current.where(F.col("entity_id").isNotNull() & F.col("event_ts").isNotNull()).select(
-        *[c for c in ("event_id",) if c in current.columns],
-        "entity_id", "event_ts", "event_type", "session_id", "price", "category",
-    )
-    return _snapshot_columns(_backfill_by_range_join(events, times.table, short_micros, long_micros), version)
-
-
-def _event_salt(events: DataFrame) -> Column:
-    return F.xxhash64(*[F.col(c) for c in events.columns])
-
-
-def _backfill_by_range_join(events: DataFrame, times: DataFrame, short_micros: int, long_micros: int) -> DataFrame:
-    """Backfill rows for a distributed table of as-of times.
-
-    * Window rows: each event paired with the times ``A`` in
-      ``[ts, ts + long window]``, then aggregated per (entity, A).
-    * Grid: each entity paired with the times at or after its first event.
-    * ``last_active_ts`` at ``A``: the greater of the latest event in A's
-      window and a running maximum, per entity in time order, of each
-      active day's latest event that is not after ``A``. An event on A's
-      own day that is not after ``A`` is always in A's window, so the two
-      together give the latest event not after ``A``.
-    """
+    events = current.where(F.col("entity_id").isNotNull() & F.col("event_ts").isNotNull())
     ts = F.unix_micros("event_ts")
-    paired = range_pairs(events, ts, ts + F.lit(long_micros), _event_salt(events), times, long_micros)
-    flagged = flag_windows(paired, F.col("as_of_ts"), short_micros, long_micros)
-    agg = window_aggregates(flagged, ["entity_id", "as_of_ts"]).withColumnRenamed("last_active_ts", "window_last_ts")
-
-    last_time = times.select(F.max(F.unix_micros("as_of_ts"))).scalar()
+    last_time = times.table.select(F.max(F.unix_micros("as_of_ts"))).scalar()
     first = events.groupBy("entity_id").agg(F.min(ts).alias("first_us"))
-    grid = range_pairs(first, F.col("first_us"), last_time, F.xxhash64("entity_id"), times, long_micros).select(
-        "entity_id", "as_of_ts", F.lit(1).alias("_kind"), F.unix_micros("as_of_ts").alias("_t")
-    )
-    day_last = events.groupBy("entity_id", _bucket_start(ts, long_micros).alias("_day")).agg(F.max(ts).alias("_t"))
-    marks = day_last.select("entity_id", F.lit(None).cast("timestamp").alias("as_of_ts"), F.lit(0).alias("_kind"), "_t")
-    running = Window.partitionBy("entity_id").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    carried = (
-        marks.unionByName(grid)
-        .withColumn("_before", F.max(F.when(F.col("_kind") == 0, F.col("_t"))).over(running))
-        .where(F.col("_kind") == 1)
-        .select("entity_id", "as_of_ts", "_before")
-    )
-    out = carried.join(agg, ["entity_id", "as_of_ts"], "left")
-    return out.withColumn(
-        "last_active_ts", F.timestamp_micros(F.greatest(F.col("_before"), F.unix_micros("window_last_ts")))
-    )
+    asked = range_pairs(first, F.col("first_us"), last_time, F.xxhash64("entity_id"), times.table, long_micros)
+    asked = stage_table(asked.select("entity_id", "as_of_ts"), "backfill_times")
+    found = features_at(events, asked, short_micros, long_micros)
+    return found.withColumn("feature_version", F.lit(version)).select(*SNAPSHOT_COLUMNS)
 
 
-def _snapshot_columns(out: DataFrame, version: str) -> DataFrame:
-    return out.select(
-        "entity_id",
-        "as_of_ts",
-        F.lit(version).alias("feature_version"),
-        F.coalesce("clicks_1h", F.lit(0)).cast("bigint").alias("clicks_1h"),
-        F.coalesce("sessions_24h", F.lit(0)).cast("bigint").alias("sessions_24h"),
-        F.coalesce("purchase_value_24h", F.lit(0.0)).alias("purchase_value_24h"),
-        "last_active_ts",
-        F.coalesce("click_to_impression_ratio_24h", F.lit(0.0)).alias("click_to_impression_ratio_24h"),
-        "dominant_category",
-        F.coalesce("dominant_category_share", F.lit(0.0)).alias("dominant_category_share"),
-    )
+def _event_salt(events: DataFrame) -> Column:
+    return F.xxhash64(*[F.col(c) for c in events.columns])
 
 
 def forward_purchase_labels(

@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from featurekiln import config
 from featurekiln.functions.columns import iso_utc, parse_iso_utc
 from featurekiln.functions.json import is_json_object, parse_json_text
+from featurekiln.operators.keys import latest_by_key
+from featurekiln.session import stage_table
 
 _V = "_payload"
 # A number as text; Spark's own cast would also take "1.5d" and "2f".
-NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def _field(obj: Column, name: str) -> Column:
@@ -56,7 +58,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     field's JSON type is computed once; later stages only combine those.
     """
     text = F.col("value").cast("string")
-    passthrough = ["key", "value", "partition", "offset", "timestamp"]
+    passthrough = [c for c in ("key", "value", "topic", "partition", "offset", "timestamp") if c in messages.columns]
     parsed = messages.select(*passthrough, parse_json_text(text).alias(_V))
     v = F.col(_V)
     top = parsed.select(
@@ -238,6 +240,28 @@ def schema_gate(messages: DataFrame, supported: str = config.SUPPORTED_SCHEMA_VE
     return gated.select("partition", "offset", "event_id", "schema_version", "held_back")
 
 
+def message_outcomes(messages: DataFrame, supported: str, later_supported: str) -> DataFrame:
+    """Counts of messages per topic and partition by what becomes of them.
+
+    ``rejected`` ones break the contract. The others are ``applied`` if their
+    schema version is ``supported``, else ``released`` if it is
+    ``later_supported``, else ``held_back``. ``current_events`` are the applied
+    or released ones that no later such message of their event replaces.
+    """
+    judged = judge_messages(messages).select("topic", *ARRIVAL, "accepted", "event_id", "schema_version")
+    first = gate_versions(judged, supported).withColumnRenamed("held_back", "_first")
+    outcome = F.when(~F.col("accepted"), "rejected").when(~F.col("_first"), "applied").when(~F.col("held_back"), "released").otherwise("held_back")
+    judged = stage_table(gate_versions(first, later_supported).select("topic", *ARRIVAL, "event_id", outcome.alias("outcome")), "message_outcomes")
+    place = ["topic", "partition"]
+    counts = judged.groupBy(*place).agg(
+        F.count("*").alias("messages"), *[F.count_if(F.col("outcome") == name).alias(name) for name in ("rejected", "applied", "released", "held_back")]
+    )
+    order = [F.col(c).desc() for c in ("timestamp", "partition", "offset", "topic")]
+    newest = latest_by_key(judged.where(F.col("outcome").isin("applied", "released")), ["event_id"], order)
+    current = newest.groupBy(*place).agg(F.count("*").alias("current_events"))
+    return counts.join(current, place, "left").withColumn("current_events", F.coalesce("current_events", F.lit(0).cast("bigint")))
+
+
 def attributes_object(attributes_json: Column) -> Column:
     """Stored attributes as a Variant object; anything that is not a JSON
     object (null, other JSON, non-JSON text) becomes ``{}``."""

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln import config
@@ -15,10 +14,10 @@ from featurekiln.operators.asof import AsOfTimes, backfill_snapshots, forward_pu
 MARGIN = 1e-6
 
 
-def _inputs(snapshots: DataFrame) -> DataFrame:
-    """Snapshots with the vector ``features``."""
+def _inputs() -> dict[str, Column]:
+    """What the model reads of a snapshot."""
     idle = (F.unix_micros("as_of_ts") - F.unix_micros("last_active_ts")) / F.lit(3.6e9)
-    columns = {
+    return {
         "x_clicks": F.log1p("clicks_1h"),
         "x_sessions": F.log1p("sessions_24h"),
         "x_value": F.log1p(F.greatest("purchase_value_24h", F.lit(0.0))),
@@ -27,7 +26,22 @@ def _inputs(snapshots: DataFrame) -> DataFrame:
         "x_idle": F.log1p(idle),
         "x_active": (idle <= 24).cast("double"),
     }
-    return VectorAssembler(inputCols=list(columns), outputCol="raw").transform(snapshots.withColumns(columns))
+
+
+def _fitted_score(examples: DataFrame) -> Column:
+    """The chance that a model fitted to ``examples`` (raw, label) gives a
+    snapshot, as an expression of the model's weights.
+
+    The expression holds numbers only. The fitted model itself keeps a link to
+    the session, which cannot be sent to tasks in every session.
+    """
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(examples)
+    model = LogisticRegression(regParam=1e-4).fit(scaler.transform(examples))
+    margin = F.lit(float(model.intercept))
+    for value, mean, spread, weight in zip(_inputs().values(), scaler.mean, scaler.std, model.coefficients):
+        if spread > 0:
+            margin = margin + (value - F.lit(float(mean))) * F.lit(float(weight / spread))
+    return 1 / (1 + F.exp(-margin))
 
 
 def purchase_propensity(current: DataFrame, as_of_micros: int, days: int = 6, horizon_micros: int = config.LONG_WINDOW_MICROS) -> DataFrame:
@@ -45,18 +59,12 @@ def purchase_propensity(current: DataFrame, as_of_micros: int, days: int = 6, ho
     earlier = AsOfTimes(spark, [as_of_micros - k * horizon_micros for k in range(1, days + 1)])
     taught = backfill_snapshots(past, earlier)
     outcomes = forward_purchase_labels(past, taught, earlier, horizon_micros).select("entity_id", "as_of_ts", F.col("purchased").cast("double").alias("label"))
-    examples = _inputs(taught).join(outcomes, ["entity_id", "as_of_ts"]).select("raw", "label")
+    labelled = taught.withColumns(_inputs()).join(outcomes, ["entity_id", "as_of_ts"])
+    examples = VectorAssembler(inputCols=list(_inputs()), outputCol="raw").transform(labelled).select("raw", "label")
 
     now = AsOfTimes(spark, [as_of_micros])
     asked = backfill_snapshots(past, now)
-    score = F.lit(0.5)
-    scored = _inputs(asked)
-    if not examples.isEmpty():
-        scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(examples)
-        model = LogisticRegression(regParam=1e-4).fit(scaler.transform(examples))
-        scored = model.transform(scaler.transform(scored))
-        # With one outcome in all examples the model knows no other class.
-        score = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
-    scored = scored.select("entity_id", F.least(F.greatest(score, F.lit(MARGIN)), F.lit(1 - MARGIN)).alias("score"))
+    score = F.lit(0.5) if examples.isEmpty() else _fitted_score(examples)
+    scored = asked.select("entity_id", F.least(F.greatest(score, F.lit(MARGIN)), F.lit(1 - MARGIN)).alias("score"))
     truth = forward_purchase_labels(current, asked, now, horizon_micros).select("entity_id", "purchased")
     return scored.join(truth, "entity_id")

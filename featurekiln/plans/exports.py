@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,19 +82,16 @@ def publish_events(
     return PublishResult(out, out.count())
 
 
-# CSV times keep microseconds and carry their zone.
-CSV_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
-# Text is kept to the letter: spaces, quotes, line breaks, and empty text,
-# which is quoted while a null is \\N.
+# Times keep microseconds and carry their zone. Text is kept to the letter:
+# spaces, quotes and line breaks. A null is an empty field, empty text a pair
+# of quotes.
 CSV_OPTIONS = {
-    "header": True,
-    "timestampFormat": CSV_TIME,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
-    "nullValue": "\\N",
-    "emptyValue": "",
-    "quoteAll": True,
+    "charToEscapeQuoteEscaping": "\0",
+    "nullValue": "",
 }
 
 
@@ -105,22 +102,28 @@ class TrainingExport:
 
 
 def export_training_set(training: DataFrame, folder: str) -> TrainingExport:
-    """Write the training set as CSV with a header, rows ascending by entity,
-    replacing any earlier export. The rows are range-partitioned by entity,
-    so the part files, in name order, hold consecutive sorted ranges."""
-    (
-        training.orderBy("entity_id")
-        .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .csv(folder)
-    )
-    written = read_training_export(training.sparkSession, folder)
-    return TrainingExport(training_summary(written), folder)
+    """Write the training set as one CSV file in parts, replacing any earlier
+    export: a header line, then the rows ascending by entity.
+
+    The parts, in name order, hold consecutive ranges of it, so joining them
+    gives the whole file and no task writes all rows.
+    """
+    spark, names = training.sparkSession, schemas.TRAINING_ROW.names
+    header = spark.createDataFrame([(0, None, ",".join(names))], "place int, entity_id string, value string")
+    line = F.to_csv(F.struct(*names), CSV_OPTIONS | {"emptyValue": '""'})
+    rows = training.select(F.lit(1).alias("place"), "entity_id", line.alias("value"))
+    header.union(rows).orderBy("place", "entity_id").select("value").write.mode("overwrite").text(folder)
+    return TrainingExport(training_summary(read_training_export(spark, folder)), folder)
 
 
-def read_training_export(spark, folder: str) -> DataFrame:
+def read_training_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read an exported training set back with its types."""
-    return spark.read.schema(schemas.TRAINING_ROW).options(**CSV_OPTIONS, multiLine=True).csv(folder)
+    text = ", ".join(f"{name} string" for name in schemas.TRAINING_ROW.names)
+    # The reader takes an empty field for this character, and empty text as it is.
+    reading = CSV_OPTIONS | {"nullValue": "\ue000", "emptyValue": "", "multiLine": True}
+    lines = spark.read.schema(text).options(**reading).csv(folder)
+    rows = lines.where(~F.col("as_of_ts").eqNullSafe("as_of_ts"))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TRAINING_ROW])
 
 
 def write_warehouse_layout(current: DataFrame, history: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

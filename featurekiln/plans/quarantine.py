@@ -1,45 +1,61 @@
-"""Events held back for their schema version, and their later release."""
+"""Ingestion that holds back what the raw table may not take yet, and the
+later release of it."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from featurekiln import config
-from featurekiln.operators.contract import gate_versions
+from featurekiln import config, schemas
+from featurekiln.operators.contract import ARRIVAL, flatten, gate_versions, judge_messages
 from featurekiln.plans.stores import RawEventStore
 from featurekiln.session import stage_table
+from featurekiln.sources.storage import GenerationTable
+
+HELD_BACK = T.StructType([f for f in schemas.MESSAGE.fields if f.name in ARRIVAL] + schemas.RAW_EVENT.fields)
+REJECTED = T.StructType(
+    [f for f in schemas.MESSAGE.fields if f.name in ("key", "value", *ARRIVAL)] + [T.StructField("reasons", T.ArrayType(T.StringType()))]
+)
 
 
 @dataclass
 class Release:
-    held_back: DataFrame
     released_count: int
     remaining_count: int
 
 
-def ingest_supported(
-    accepted: DataFrame, raw: RawEventStore, quarantine: str, supported: str = config.SUPPORTED_SCHEMA_VERSIONS
-) -> DataFrame:
-    """Append accepted events of supported versions to the raw table and
-    write the others to ``quarantine``, which is returned."""
-    gated = stage_table(gate_versions(accepted, supported), "gated_events")
-    gated.where("held_back").drop("held_back").write.parquet(quarantine)
-    raw.append_messages(gated.where("not held_back").drop("held_back"))
-    return accepted.sparkSession.read.schema(accepted.schema).parquet(quarantine)
-
-
-def release_events(held_back: DataFrame, raw: RawEventStore, quarantine: str, supported: str) -> Release:
-    """Release the held-back events whose versions are ``supported`` now.
-
-    They carry the arrival of their messages, so the raw table ends as if they
-    had never been held back, and a repeated release changes nothing. Events
-    that stay held back are written to ``quarantine``, a new folder.
-    """
-    gated = gate_versions(held_back, supported)
-    gated.where("held_back").drop("held_back").write.parquet(quarantine)
-    raw.append_messages(gated.where("not held_back").drop("held_back"))
-    counts = gated.agg(F.count_if(~F.col("held_back")), F.count_if("held_back")).first()
-    return Release(held_back.sparkSession.read.schema(held_back.schema).parquet(quarantine), *counts)
+class Quarantine:
+    """Messages that are not in the raw table: ``rejected`` ones, with the
+    reasons, and ``held_back`` events of unsupported schema versions."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.rejected = GenerationTable(spark, f"{root}/rejected", REJECTED)
+        self.held_back = GenerationTable(spark, f"{root}/held_back", HELD_BACK)
+
+    def ingest(self, messages: DataFrame, raw: RawEventStore, supported: str = config.SUPPORTED_SCHEMA_VERSIONS) -> None:
+        """Append accepted events of supported versions to the raw table and
+        everything else to the quarantine."""
+        judged = stage_table(judge_messages(messages), "judged_messages")
+        self.rejected.append(judged.where("not accepted"))
+        gated = gate_versions(flatten(judged.where("accepted"), ARRIVAL), supported)
+        self.held_back.append(gated.where("held_back"))
+        raw.append_messages(gated.where("not held_back").drop("held_back"))
+
+    def release(self, raw: RawEventStore, supported: str) -> Release:
+        """Move the held-back events whose versions are ``supported`` now to
+        the raw table.
+
+        They carry the arrival of their messages, so the raw table ends as if
+        they had never been held back. They reach it before they leave the
+        quarantine: a release that fails in between can be repeated.
+        """
+        gated = gate_versions(self.held_back.read(), supported)
+        remaining, released = gated.where("held_back"), gated.where("not held_back").drop("held_back")
+        counts = gated.agg(F.count_if(~F.col("held_back")), F.count_if("held_back")).first()
+        if counts[0]:
+            raw.append_messages(released)
+            self.held_back.replace(remaining)
+        return Release(*counts)
