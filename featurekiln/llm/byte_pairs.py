@@ -59,15 +59,15 @@ class _Lookup:
 
     def __init__(self, entries: DataFrame) -> None:
         """``entries`` holds distinct ``key`` and ``value``, both text."""
-        self.size = 1 << (entries.count() // 4).bit_length()
+        self.size = 1 << (entries.count() // 3).bit_length()
         entry = F.concat(F.lit(_KEY), "key", F.lit(_VALUE), "value")
-        texts = entries.groupBy(self._place(F.col("key")).alias("id")).agg(F.array_join(F.collect_list(entry), "").alias("text"))
+        texts = entries.groupBy(self._place(F.col("key")).cast("long").alias("id")).agg(F.array_join(F.collect_list(entry), "").alias("text"))
         every = entries.sparkSession.range(self.size).join(texts, "id", "left").select("id", F.coalesce("text", F.lit("")).alias("text"))
         listed = F.transform(F.array_sort(F.collect_list(F.struct("id", "text"))), lambda part: part["text"])
         self.table = _constant(every.agg(F.to_json(listed).alias("table")).first()["table"])
 
     def _place(self, key: Column) -> Column:
-        return F.hash(key).bitwiseAND(F.lit(self.size - 1))
+        return F.xxhash64(key).bitwiseAND(F.lit(self.size - 1)).cast("int")
 
     def find(self, table: Column, key: Column) -> Column:
         behind = F.call_function("substring_index", F.get(table, self._place(key)), F.concat(F.lit(_KEY), key, F.lit(_VALUE)), F.lit(-1))

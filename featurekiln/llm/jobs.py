@@ -81,6 +81,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def tokens(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Every document as tokens. ``ranks`` is a rank file; by default the
     multilingual one in the folder that TOKENIZER_DIR names."""
+    # The lookup tables are part of the plan. Spark keeps a description of every
+    # plan that ran on the driver, which need not repeat them.
+    spark.conf.set("spark.sql.maxPlanStringLength", 100_000)
     path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return token_report(_table(spark, folder, "documents"), read_ranks(path))
 
