@@ -43,9 +43,8 @@ def training_dataset_with_horizon(
     """Latest snapshot of each entity labelled without leakage: a purchase
     counts only when ``as_of_ts < event_ts <= as_of_ts + horizon``.
 
-    The distinct as-of times of the latest snapshots are few (one per
-    materialization run), so they are normally a broadcast sorted list;
-    a longer list falls back to the salted range join of the as-of module.
+    Purchases are related to the as-of times of the latest snapshots by the
+    salted range join of the as-of module.
     """
     latest = latest_snapshots(history).drop("last_active_ts")
     times = AsOfTimes.from_column(latest, "as_of_ts")
