@@ -12,7 +12,9 @@ single ``max`` per entity. The window features need only the events of the
 last 24 hours, so those rows are filtered first and aggregated twice, once
 per entity and once per (entity, category) pair. The exact distinct-session
 count therefore expands and shuffles the window's rows, not the whole
-history. Every aggregation combines partially before its shuffle, so a hot
+history. That filter compares the bare time column, so it reaches the Parquet
+scan and skips what is older; a table stored in order of time is then read
+only at its end. Every aggregation combines partially before its shuffle, so a hot
 entity is combined on the map side, and all three are joined on the entity
 key that they are already partitioned by.
 """
@@ -36,6 +38,12 @@ def anchor_value(current: DataFrame) -> Column:
     return current.select(F.max("event_ts")).scalar()
 
 
+def latest_window(current: DataFrame) -> DataFrame:
+    """The events of the 24 hours up to ``T``."""
+    start = current.select(F.max("event_ts") - F.expr(f"interval {config.LONG_WINDOW}")).scalar()
+    return current.where(F.col("event_ts") >= start)
+
+
 def as_of_anchor(current: DataFrame) -> DataFrame:
     """One row holding ``T``; null when no event has a time."""
     return current.agg(F.max("event_ts").alias("as_of_ts"))
@@ -144,12 +152,12 @@ def window_aggregates(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def recent_aggregates(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+def recent_aggregates(events: DataFrame, flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The v1 aggregates per ``keys`` when most rows lie outside the long
-    window: recency over all rows, every window feature over the long
-    window's rows only. Keys without window rows get zeros and no category,
-    as ``window_aggregates`` gives them."""
-    recency = flagged.groupBy(*keys).agg(F.max("event_ts").alias("last_active_ts"))
+    window: recency over all ``events``, every window feature over the long
+    window's rows only, which ``flagged`` holds. Keys without window rows get
+    zeros and no category, as ``window_aggregates`` gives them."""
+    recency = events.groupBy(*keys).agg(F.max("event_ts").alias("last_active_ts"))
     window = window_aggregates(flagged.where(F.col(IN_LONG)), keys).drop("last_active_ts")
     joined = recency.join(window, list(keys), "left")
     zero = F.lit(0).cast("bigint")
@@ -171,22 +179,19 @@ def _entity_events(current: DataFrame) -> DataFrame:
     return current.where(F.col("entity_id").isNotNull())
 
 
-def feature_snapshots(
-    current: DataFrame, version: str = config.FEATURE_VERSION, as_of=None, anchor: Column | None = None
-) -> DataFrame:
+def feature_snapshots(current: DataFrame, version: str = config.FEATURE_VERSION, as_of=None) -> DataFrame:
     """The v1 snapshot of every entity at ``T``.
 
     With ``as_of`` (a datetime; naive means UTC), the snapshot is taken at
-    that time instead, from events up to it: a one-time backfill. ``anchor``
-    gives ``T`` when ``current`` holds only some entities' events.
+    that time instead, from events up to it: a one-time backfill.
     """
     if as_of is not None:
         from featurekiln.operators.asof import AsOfTimes, backfill_snapshots
 
         return backfill_snapshots(current, AsOfTimes(current.sparkSession, [as_of]), version)
-    anchor = anchor_value(current) if anchor is None else anchor
-    flagged = flag_windows(_entity_events(current), anchor)
-    agg = recent_aggregates(flagged, ["entity_id"])
+    anchor = anchor_value(current)
+    flagged = flag_windows(_entity_events(latest_window(current)), anchor)
+    agg = recent_aggregates(_entity_events(current), flagged, ["entity_id"])
     return agg.select(
         "entity_id",
         anchor.alias("as_of_ts"),
@@ -205,9 +210,8 @@ def _window_per_entity(current: DataFrame, *aggs: Column) -> DataFrame:
     """Every entity with ``aggs`` over its long-window events; null
     aggregates for an entity without any. Only the window's rows are
     aggregated; the entity list is a separate, partially combined distinct."""
-    events = _entity_events(current)
-    flagged = flag_windows(events, anchor_value(current))
-    entities = events.select("entity_id").distinct()
+    flagged = flag_windows(_entity_events(latest_window(current)), anchor_value(current))
+    entities = _entity_events(current).select("entity_id").distinct()
     window = flagged.where(F.col(IN_LONG)).groupBy("entity_id").agg(*aggs)
     return entities.join(window, "entity_id", "left")
 
@@ -241,9 +245,8 @@ def windowed_ratio(current: DataFrame) -> DataFrame:
 
 def dominant_category(current: DataFrame) -> DataFrame:
     """Dominant 24 h category and its share; null and 0.0 without one."""
-    events = _entity_events(current)
-    flagged = flag_windows(events, anchor_value(current))
-    entities = events.select("entity_id").distinct()
+    flagged = flag_windows(_entity_events(latest_window(current)), anchor_value(current))
+    entities = _entity_events(current).select("entity_id").distinct()
     stats = category_stats(flagged.where(F.col(IN_LONG)), ["entity_id"])
     return entities.join(stats, "entity_id", "left").select(
         "entity_id",

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln import config
 from featurekiln.operators.events import current_events
-from featurekiln.operators.features import anchor_value, feature_snapshots
+from featurekiln.operators.features import anchor_value, feature_snapshots, latest_window
 
 
 def changed_events(keyed: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -25,25 +27,33 @@ def apply_changes(keyed: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def refreshed_snapshots(
-    current: DataFrame, changed: DataFrame, previous: DataFrame, version: str = config.FEATURE_VERSION
+    current: DataFrame,
+    changed: DataFrame,
+    previous: DataFrame,
+    version: str = config.FEATURE_VERSION,
+    stage: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """The snapshots of all entities at the new ``T``.
 
-    Only entities that a change touched, or that have events in the 24 hours
-    up to ``T``, are computed from ``current``. Every other entity is idle and
-    its history is as it was, so it takes ``last_active_ts`` from the
-    ``previous`` snapshots and has no activity otherwise.
+    ``changed`` names the entities that a change touched, in ``entity_id`` and
+    ``old_entity_id``; it may name others too. Features are computed from the
+    events of the 24 hours up to ``T``, which ``stage`` may store, as several
+    aggregations read them. Every other entity is idle. It takes
+    ``last_active_ts`` from the ``previous`` snapshots or, if it was touched,
+    from its history, and has no activity otherwise.
     """
-    anchor = anchor_value(current)
-    recent = current.where(F.col("event_ts") >= anchor - F.expr(f"interval {config.LONG_WINDOW}")).select("entity_id")
-    touched = changed.select(F.explode(F.array("entity_id", "old_entity_id")).alias("entity_id"))
-    active = recent.union(touched).where("entity_id is not null").distinct()
-    computed = feature_snapshots(current.join(active, "entity_id", "left_semi"), version, anchor=anchor)
+    window = stage(latest_window(current))
+    computed = feature_snapshots(window, version)
+    active = window.select("entity_id").where("entity_id is not null").distinct()
+    touched = changed.select(F.explode(F.array("entity_id", "old_entity_id")).alias("entity_id")).distinct()
+    quiet = current.join(touched.join(active, "entity_id", "left_anti"), "entity_id", "left_semi")
+    last_active = previous.select("entity_id", "last_active_ts").join(touched.union(active), "entity_id", "left_anti")
+    last_active = last_active.unionByName(quiet.groupBy("entity_id").agg(F.max("event_ts").alias("last_active_ts")))
     idle = {
-        "as_of_ts": anchor,
+        "as_of_ts": anchor_value(window),
         "feature_version": F.lit(version),
         "dominant_category": F.lit(None).cast("string"),
         **{c: F.lit(0).cast("bigint") for c in ("clicks_1h", "sessions_24h")},
         **{c: F.lit(0.0) for c in ("purchase_value_24h", "click_to_impression_ratio_24h", "dominant_category_share")},
     }
-    return computed.unionByName(previous.join(active, "entity_id", "left_anti").withColumns(idle))
+    return computed.unionByName(last_active.withColumns(idle))

@@ -43,6 +43,12 @@ ARRIVAL = ("arrival_ts", "arrival_partition", "arrival_offset")
 ONLINE_LOG = T.StructType(schemas.ONLINE_ROW.fields + [T.StructField("generation", T.LongType())])
 
 
+def _by_time(events: DataFrame) -> DataFrame:
+    """Deal events to files by time, so that reads of a recent window skip
+    all others. The event id divides moments that have very many events."""
+    return events.repartitionByRange("event_ts", "event_id").sortWithinPartitions("event_ts")
+
+
 class RawEventStore:
     def __init__(self, spark: SparkSession, root: str, seed_log: str | None = None) -> None:
         self.spark = spark
@@ -76,7 +82,7 @@ class RawEventStore:
         """Resolve the seed log once and store it, so that repeated reads
         (one per stream batch) do not shuffle the whole log again."""
         if not self.base.generations():
-            self.base.replace(self.seed_current(), index=0)
+            self.base.replace(_by_time(self.seed_current()), index=0)
 
     def compact(self) -> str | None:
         """Fold the message log into a new base holding the current events.
@@ -94,7 +100,7 @@ class RawEventStore:
             # Already folded (a replayed stream batch): rewriting the base
             # would overwrite the very files the fold reads.
             return None
-        return self.base.replace(self._resolved(), index=last)
+        return self.base.replace(_by_time(self._resolved()), index=last)
 
     def is_empty(self) -> bool:
         """True when no event exists: no base or seed row and no message."""
@@ -125,6 +131,19 @@ class RawEventStore:
         """Every stored accepted message (the whole log)."""
         return self.log.read(before)
 
+    def touched(self, index: int) -> DataFrame:
+        """The entities that log generation ``index`` can have changed: those
+        of its events (``entity_id``), and those that had an event of the same
+        id before (``old_entity_id``)."""
+        arrived = self.log.read(before=index + 1, after=index - 1).select("event_id", "entity_id")
+        base = self._base_generation(index)
+        logged = self.log.read(index, after=base.index if base else None).select("event_id", "entity_id")
+        earlier = self.seed_current(index).select("event_id", "entity_id").unionByName(logged)
+        replaced = earlier.join(arrived.select("event_id"), "event_id", "left_semi")
+        return arrived.select("entity_id").unionByName(
+            replaced.select(F.col("entity_id").alias("old_entity_id")), allowMissingColumns=True
+        )
+
     def current(self, before: int | None = None) -> DataFrame:
         """The keyed raw table: one row per event id, latest arrival whole."""
         return self._resolved(before).select(*schemas.EVENT_COLUMNS)
@@ -200,6 +219,13 @@ class SnapshotStore:
         rows = snapshots.select(*schemas.SNAPSHOT_COLUMNS).withColumn("write_seq", number)
         return self.table.append(rows, index)
 
+    def written(self, index: int) -> DataFrame | None:
+        """The snapshots that were appended under ``index``, if any were."""
+        for generation in self.table.generations():
+            if generation.index == index and generation.kind == "append":
+                return self.spark.read.schema(schemas.STORED_SNAPSHOT).parquet(generation.path)
+        return None
+
     def first_number(self) -> int:
         """The greatest write number of the table this store was seeded with."""
         seeded = self.table.read(before=1)

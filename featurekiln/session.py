@@ -19,8 +19,11 @@ from featurekiln.sources.storage import remove_folder
 
 def use_utc(spark: SparkSession) -> None:
     """Make the session render and parse zone-less times as UTC, and read
-    JSON objects that repeat a key as other parsers do: the last one counts."""
+    JSON objects that repeat a key as other parsers do: the last one counts.
+    Times are stored in the Parquet type that has statistics, so that filters
+    on them skip files and row groups."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 

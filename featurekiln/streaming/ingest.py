@@ -13,9 +13,11 @@ per-trigger limit, then stops. Each micro-batch is handled in
   generation named by the batch id; every ``fold_every`` batches the log is
   folded into a new stored base of current events, so the log that each
   batch resolves stays short however long the stream runs;
-* for the feature stream, snapshots are recomputed over the whole updated
-  raw table (``T`` is global and late events count, so there is no
-  watermark) and written offline and online, again under the batch id.
+* for the feature stream, snapshots are written offline and online, again
+  under the batch id. The first batch computes them from the whole raw table.
+  Each later one computes the entities with events in the last 24 hours or in
+  the batch, and carries the others forward from the batch before (``T`` is
+  global and late events count, so there is no watermark).
 
 Writing every output under the batch id makes a replayed batch rewrite the
 same files, and the streaming checkpoint makes a restart resume after the
@@ -25,6 +27,7 @@ last committed batch, so messages are neither lost nor applied twice.
 from __future__ import annotations
 
 import posixpath
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +37,7 @@ from pyspark.sql import types as T
 from featurekiln import config, schemas
 from featurekiln.operators.contract import flatten, gate_versions, judge_messages, refuse_rejected
 from featurekiln.operators.features import feature_snapshots
+from featurekiln.operators.incremental import refreshed_snapshots
 from featurekiln.plans.stores import WRITE_STEP, OnlineStore, RawEventStore, SnapshotStore
 from featurekiln.session import staged_table
 from featurekiln.sources.storage import GenerationTable, is_file
@@ -136,10 +140,16 @@ class _BatchWriter:
             # long the stream runs.
             self.raw.compact()
         if self.offline is not None or self.online is not None:
-            # Stored once: the anchor, recency and window aggregates all read it.
             current = self.raw.current(before=index + 1).select(*schemas.FEATURE_INPUT)
-            with staged_table(current, "current_events") as rows:
-                self._store(feature_snapshots(rows), index)
+            previous = self.offline.written(index - 1) if self.offline is not None else None
+            # What several aggregations read is stored once, and removed after.
+            with ExitStack() as stored:
+                stage = lambda rows: stored.enter_context(staged_table(rows, "current_events"))
+                if previous is None:
+                    snapshots = feature_snapshots(stage(current))
+                else:
+                    snapshots = refreshed_snapshots(current, self.raw.touched(index), previous, stage=stage)
+                self._store(snapshots, index)
 
     def _store(self, snapshots: DataFrame, index: int) -> None:
         if self.offline is not None:
@@ -200,7 +210,7 @@ def stream_features(
     prefix: str = config.ONLINE_KEY_PREFIX,
     fold_every: int = config.FOLD_LOG_EVERY,
 ) -> IngestResult:
-    """Ingest each batch, then recompute snapshots and write both stores."""
+    """Ingest each batch, then refresh the snapshots and write both stores."""
     spark = stream.sparkSession
     quarantine = GenerationTable(spark, quarantine_root, QUARANTINE)
     writer = _BatchWriter(raw, quarantine, False, None, None, offline, online, prefix, fold_every)
