@@ -126,12 +126,22 @@ def read_training_export(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TRAINING_ROW])
 
 
+#: Bloom filters on the ids, each as large as its row group needs.
+ID_FILTERS = {
+    "parquet.bloom.filter.enabled#event_id": "true",
+    "parquet.bloom.filter.enabled#entity_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
+
 def write_warehouse_layout(current: DataFrame, history: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Events partitioned by UTC day and clustered by entity and type;
     compacted snapshots partitioned by as-of day and clustered by entity.
 
     Range partitioning on (day, cluster keys) gives each task a contiguous
-    key range, so every day folder gets few, internally sorted files.
+    key range, so every day folder gets few, internally sorted files. Events
+    carry Bloom filters on both ids: a read of one event or one entity skips
+    the row groups that do not hold it, on every day.
     """
     spark = current.sparkSession
     events = current.withColumn("event_date", F.to_date("event_ts"))
@@ -140,6 +150,7 @@ def write_warehouse_layout(current: DataFrame, history: DataFrame, folder: str)
         events.repartitionByRange("event_date", "entity_id", "event_type", "event_ts", "event_id")
         .sortWithinPartitions("event_date", "entity_id", "event_type")
         .write.mode("overwrite")
+        .options(**ID_FILTERS)
         .partitionBy("event_date")
         .parquet(f"{folder}/raw_events")
     )
