@@ -53,24 +53,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     listed = rules.groupBy(key.alias("rule")).agg(
         F.max("verdict").alias("verdict"), F.max(F.size(F.split("host", "[.]"))).alias("labels"), F.max(F.length("path")).alias("length")
     ).where("rule is not null")
-    # Only hosts of as many labels, and paths of as many characters, as some
-    # rule has are looked up.
-    labels, lengths = listed.agg(F.collect_set("labels"), F.collect_set("length")).first()
+    # A URL is looked up only under as many labels of its host, together with
+    # as many characters of its path, as some rule has.
+    shapes = [tuple(r) for r in listed.select("labels", "length").distinct().collect()]
     bits = listed.groupBy(_word(F.col("rule")).alias("word")).agg(F.bit_or(_bits(F.col("rule"))).alias("bits"))
 
     named = pages.drop("rule", "verdict").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    parents = F.transform(F.lit(labels).cast("array<int>"), lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
-    starts = F.transform(F.lit(lengths).cast("array<int>"), lambda n: F.substring(F.col("path"), F.lit(1), n))
-    keys = F.flatten(F.transform(parents, lambda host: F.transform(starts, lambda path: F.concat(host, path))))
-    asked = named.select("host", "path").distinct().select("host", "path", F.explode(F.array_distinct(keys)).alias("rule"))
+    keys = [F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, length)) for labels, length in shapes]
+    asked = named.select("host", "path").distinct().select("host", "path", F.explode(F.array_distinct(F.array(*keys)).cast("array<string>")).alias("rule"))
     asked = asked.withColumns({"word": _word(F.col("rule")), "asked_bits": _bits(F.col("rule"))})
     possible = asked.join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(F.col("asked_bits")) == F.col("asked_bits"))
     fitting = possible.select("host", "path", "rule").join(listed.select("rule", "verdict"), "rule")
     longest = fitting.groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("length"), "rule", "verdict")).alias("best"))
-    judged = named.join(longest, ["host", "path"], "left")
+    judged = named.join(longest.select("host", "path", "best.rule", "best.verdict"), ["host", "path"], "left")
     return judged.select(
         *(c for c in named.columns if c not in ("host", "path")), "host", "path",
-        F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+        "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"),
     )
 
 
