@@ -109,7 +109,9 @@ def _add_copies(docs: DataFrame) -> DataFrame:
     Running sums are taken in parts of each source and shifted by the sums of
     the parts before, so a large source is not gathered in one task.
     """
-    taken = docs.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
+    # Stored, the sums have a known size: Spark broadcasts them if they are
+    # small, and so leaves the documents of a large source where they are.
+    taken = stage_table(docs.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken")), "taken")
     free = docs.join(taken, "source").withColumn("room", F.col("target") - F.col("taken"))
     fits = F.col("may_grow") & (F.col("size") <= F.col("room"))
     free = free.withColumn("wish", F.when(fits, F.col("size")).otherwise(0)).withColumn(

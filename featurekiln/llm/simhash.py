@@ -65,9 +65,10 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """
     if not 0 <= max_distance <= 2:
         raise ValueError("max_distance must be 0, 1 or 2")
-    # Each fingerprint becomes 65 rows: spread them before, not after.
+    # Each fingerprint becomes 65 rows: spread them before, not after. Spark
+    # would leave out a repartitioning by the column they are grouped by.
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ball = prints.select("simhash").repartition(parts, "simhash").select("simhash", F.explode(F.sequence(F.lit(0), F.lit(64))).alias("flip")).select(
+    ball = prints.select("simhash").repartition(parts, F.xxhash64("simhash")).select("simhash", F.explode(F.sequence(F.lit(0), F.lit(64))).alias("flip")).select(
         F.expr("if(flip < 64, simhash ^ shiftleft(1L, flip), simhash)").alias("entry"),
         F.expr("if(flip < 64, shiftleft(1L, flip), 0L)").alias("flipped"),
         (F.col("flip") == 64).alias("itself"),
