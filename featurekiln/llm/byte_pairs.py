@@ -92,6 +92,7 @@ class BytePairs:
         if max(ranks.values()) >= MOST_TOKENS:
             raise ValueError(f"ids must be less than {MOST_TOKENS}")
         self.ranks = ranks
+
     def _merges(self, spark: SparkSession) -> _Lookup:
         """The token that two neighbours become, for all that do."""
         merges = []
