@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featurekiln import config
 from featurekiln.functions.columns import MONEY, money, money_sum, round_half_even, round_half_up
-from featurekiln.operators.asof import AsOfTimes, attach_snapshots, forward_purchase_labels
+from featurekiln.operators.asof import attach_snapshots
 from featurekiln.operators.store import latest_snapshots
 from featurekiln.schemas import SNAPSHOT_COLUMNS, TRAINING_COLUMNS
 
@@ -43,18 +43,22 @@ def training_dataset_with_horizon(
     """Latest snapshot of each entity labelled without leakage: a purchase
     counts only when ``as_of_ts < event_ts <= as_of_ts + horizon``.
 
-    Purchases are related to the as-of times of the latest snapshots by the
-    salted range join of the as-of module.
+    An entity has one latest snapshot, so its purchases join it by entity and
+    are summed where they meet it; the history is ranked once.
     """
     latest = latest_snapshots(history).drop("last_active_ts")
-    times = AsOfTimes.from_column(latest, "as_of_ts")
-    labels = forward_purchase_labels(current, latest, times, horizon_micros)
-    joined = latest.join(labels, ["entity_id", "as_of_ts"], "left")
-    return joined.select(
-        *[c for c in TRAINING_COLUMNS if c not in ("purchased_24h", "purchase_value_24h_label")],
-        F.coalesce(F.col("purchased"), F.lit(0)).cast("bigint").alias("purchased_24h"),
-        F.coalesce(F.col("purchase_value"), F.lit(0.0)).alias("purchase_value_24h_label"),
+    purchases = current.where((F.col("event_type") == F.lit("purchase")) & F.col("event_ts").isNotNull())
+    bought = purchases.select(F.col("entity_id").alias("buyer"), F.unix_micros("event_ts").alias("bought_us"), "price")
+    taken_us = F.unix_micros("as_of_ts")
+    within = (F.col("bought_us") > taken_us) & (F.col("bought_us") <= taken_us + F.lit(horizon_micros))
+    joined = latest.join(bought, (F.col("entity_id") == F.col("buyer")) & within, "left")
+    found = F.col("buyer").isNotNull()
+    labelled = joined.groupBy("entity_id").agg(
+        F.any_value(F.struct(*latest.columns)).alias("snapshot"),
+        F.max(found.cast("bigint")).alias("purchased_24h"),
+        F.coalesce(round_half_up(money_sum(found, F.col("price")), 2), F.lit(0.0)).alias("purchase_value_24h_label"),
     )
+    return labelled.select("snapshot.*", "purchased_24h", "purchase_value_24h_label").select(*TRAINING_COLUMNS)
 
 
 def sessions(current: DataFrame) -> DataFrame:

@@ -43,6 +43,11 @@ def test_staged_features_do_not_resolve_again(spark, sf0001):
     assert "WindowGroupLimit" not in plan
 
 
+def test_training_rows_with_horizon_rank_the_history_once(spark, sf0001):
+    plan = _plan(jobs.training_dataset_with_horizon(spark, sf0001))
+    assert plan.count("offline_features") == 1
+
+
 def test_version_filter_reaches_the_scan(spark, sf0001):
     history = tables.offline_features(spark, sf0001)
     plan = _plan(store.latest_snapshots(history, version="v1"))
