@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from featurekiln import config
 from featurekiln.operators.asof import AsOfTimes, backfill_snapshots, forward_purchase_labels
+from featurekiln.session import stage_table
 
 #: Scores stay this far from 0 and 1.
 MARGIN = 1e-6
@@ -54,17 +55,17 @@ def purchase_propensity(current: DataFrame, as_of_micros: int, days: int = 6, ho
     happened after it and influences no score. Without earlier snapshots the
     score is one half.
     """
-    spark = current.sparkSession
     past = current.where(F.col("event_ts") <= F.timestamp_micros(F.lit(as_of_micros)))
-    earlier = AsOfTimes(spark, [as_of_micros - k * horizon_micros for k in range(1, days + 1)])
-    taught = backfill_snapshots(past, earlier)
-    outcomes = forward_purchase_labels(past, taught, earlier, horizon_micros).select("entity_id", "as_of_ts", F.col("purchased").cast("double").alias("label"))
-    labelled = taught.withColumns(_inputs()).join(outcomes, ["entity_id", "as_of_ts"])
-    examples = VectorAssembler(inputCols=list(_inputs()), outputCol="raw").transform(labelled).select("raw", "label")
+    times = AsOfTimes(current.sparkSession, [as_of_micros - k * horizon_micros for k in range(days + 1)])
+    snapshots = stage_table(backfill_snapshots(past, times), "propensity_snapshots")
+    # Fitting reads its examples many times, so they are worked out once.
+    outcomes = forward_purchase_labels(current, snapshots, times, horizon_micros).select("entity_id", "as_of_ts", "purchased")
+    known = stage_table(snapshots.join(outcomes, ["entity_id", "as_of_ts"]), "propensity_examples")
 
-    now = AsOfTimes(spark, [as_of_micros])
-    asked = backfill_snapshots(past, now)
+    # The outcomes of earlier snapshots were all known by the as-of time.
+    is_earlier = F.col("as_of_ts") < F.timestamp_micros(F.lit(as_of_micros))
+    taught = known.where(is_earlier).withColumns(_inputs()).withColumn("label", F.col("purchased").cast("double"))
+    examples = VectorAssembler(inputCols=list(_inputs()), outputCol="raw").transform(taught).select("raw", "label")
     score = F.lit(0.5) if examples.isEmpty() else _fitted_score(examples)
-    scored = asked.select("entity_id", F.least(F.greatest(score, F.lit(MARGIN)), F.lit(1 - MARGIN)).alias("score"))
-    truth = forward_purchase_labels(current, asked, now, horizon_micros).select("entity_id", "purchased")
-    return scored.join(truth, "entity_id")
+    bounded = F.least(F.greatest(score, F.lit(MARGIN)), F.lit(1 - MARGIN))
+    return known.where(~is_earlier).select("entity_id", bounded.alias("score"), "purchased")

@@ -65,7 +65,7 @@ def stage_table(df, name: str):
     """
     spark = df.sparkSession
     path = new_run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -76,7 +76,7 @@ def staged_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
     spark = df.sparkSession
     path = new_run_folder(spark, name)
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         yield spark.read.schema(df.schema).parquet(path)
     finally:
         remove_folder(spark, path)
