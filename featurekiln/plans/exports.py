@@ -170,9 +170,10 @@ def write_warehouse_layout(current: DataFrame, history: DataFrame, folder: str)
 
 
 def _write_counted(df: DataFrame, path: str, name: str) -> int:
-    """Write sorted-key JSON Lines and count rows during the same job."""
+    """Write sorted-key JSON Lines and count rows during the same job. The
+    lines repeat every field's name, so the files are compressed."""
     obs = Observation(name)
-    sorted_json_lines(df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").text(path)
+    sorted_json_lines(df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").text(path, compression="gzip")
     return int(obs.get["rows"])
 
 

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from featurekiln import jobs
+from featurekiln.operators import features
+from featurekiln.operators.events import current_events
+from featurekiln.plans import exports
+from featurekiln.sources import tables
 
 
 def _shuffles(df) -> int:
@@ -12,3 +18,12 @@ def _shuffles(df) -> int:
 def test_scores_are_read_from_stored_examples(spark, sf0001):
     # Fitting reads its examples many times; none may resolve events again.
     assert _shuffles(jobs.purchase_propensity(spark, sf0001)) == 0
+
+
+def test_export_bundle_is_compressed(spark, sf0001, scratch):
+    current = current_events(tables.raw_event_log(spark, sf0001))
+    paths = exports.export_bundle(current, features.feature_snapshots(current), f"{scratch}/bundle", project="demo-project").paths
+    for path in (paths["pubsub_messages"], paths["raw_event_rows"]):
+        stored = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
+        text = spark.read.text(path).agg(F.sum(F.length("value"))).first()[0]
+        assert stored < text / 3
