@@ -57,6 +57,14 @@ def _current(
     return stage_table(current, "current_events") if stage else current
 
 
+def _dated_events(spark: SparkSession, folder: str) -> DataFrame:
+    """What features at past times read of the current events, stored once.
+
+    Event ids only serve to resolve the log; stored, they would take more room
+    than all other columns together."""
+    return stage_table(_current(spark, folder, columns=FEATURE_INPUT).drop("event_id"), "current_events")
+
+
 def _history(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return tables.offline_features(spark, folder)
@@ -104,13 +112,13 @@ def last_active(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     history = _history(spark, folder)
     times = asof.AsOfTimes.from_column(history, "as_of_ts")
-    return asof.backfill_snapshots(_current(spark, folder, columns=FEATURE_INPUT, stage=True), times)
+    return asof.backfill_snapshots(_dated_events(spark, folder), times)
 
 
 def backfill_check(spark: SparkSession, folder: str) -> DataFrame:
     history = _history(spark, folder)
     times = asof.AsOfTimes.from_column(history, "as_of_ts")
-    recomputed = asof.backfill_snapshots(_current(spark, folder, columns=FEATURE_INPUT, stage=True), times)
+    recomputed = asof.backfill_snapshots(_dated_events(spark, folder), times)
     return asof.backfill_check(history, recomputed)
 
 
@@ -467,7 +475,7 @@ def session_training_set(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_propensity(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Each entity's chance to purchase in the 24 hours after ``as_of``, by
     default a day before the latest event, and whether it did."""
-    current = _current(spark, folder, columns=FEATURE_INPUT, stage=True)
+    current = _dated_events(spark, folder)
     return propensity.purchase_propensity(current, asof.to_micros(as_of) if as_of else _day_before_latest(current))
 
 

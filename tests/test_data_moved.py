@@ -41,6 +41,10 @@ def test_features_at_past_times_take_few_shuffles(spark, sf0001, job, most):
     assert _shuffles(getattr(jobs, job)(spark, sf0001)) <= most
 
 
+def test_features_at_past_times_store_no_event_ids(spark, sf0001):
+    assert "event_id" not in jobs._dated_events(spark, sf0001).columns
+
+
 def test_features_at_any_time_match_brute_force(spark):
     # Made-up events on few distinct minutes, so that many share a time, a
     # session or a category count, and windows begin and end exactly on events.
