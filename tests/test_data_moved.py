@@ -36,7 +36,7 @@ def test_export_bundle_is_compressed(spark, sf0001, scratch):
         assert stored < text / 3
 
 
-@pytest.mark.parametrize("job, most", [("backfill_check", 12), ("backfill_snapshots", 6)])
+@pytest.mark.parametrize("job, most", [("backfill_check", 12), ("backfill_snapshots", 6), ("serving_skew", 12)])
 def test_features_at_past_times_take_few_shuffles(spark, sf0001, job, most):
     assert _shuffles(getattr(jobs, job)(spark, sf0001)) <= most
 
