@@ -6,9 +6,9 @@ to the block of its least 37-byte hash, so equal strings get equal keys
 wherever they stand. Blocks whose key occurs once hold nothing repeated. Equal
 blocks are recognised as a whole. What is left, different blocks with one key,
 is compared by Burrows-Wheeler transforms: those of small shards are merged by
-refining their interleave one character at a time. After 100 steps the
-suffixes stand in order of their first 100 characters, and the steps have
-also told which neighbours share all of them, without sorting them again.
+refining their interleave one character at a time. A suffix that shares its
+characters so far with no other cannot share more of them and leaves the merge,
+so after 100 steps those remain that share their first 100 characters.
 
 A common line can give very many different blocks one key. Their strings of
 100 bytes are grouped by hash instead, so no task has to hold them all.
@@ -29,6 +29,7 @@ from featurekiln.session import stage_table
 LENGTH = 100
 _GRAM, _SPAN = 37, 64  # a string of 100 bytes has 64 grams
 _SHARD, _BATCH = 64, 256  # blocks in a shard, and at least in a batch of shards
+_DOCS = 64  # documents whose blocks are held at once
 _MANY = 2_000  # different blocks of one key that are merged at most
 _COMPLEMENT = bytes(range(255, -1, -1))
 
@@ -81,31 +82,29 @@ def _transform(blocks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def merge_transforms(shards: list[tuple[np.ndarray, np.ndarray]], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge shards' transforms: for each suffix in merged order its place in
-    the joined shards, and the number of the run that shares ``length``
-    characters."""
+    """Merge shards' transforms: for each suffix that shares ``length``
+    characters with another, in merged order, its place in the joined shards
+    and the number of the run that shares them."""
     at = np.cumsum([0, *(len(order) for _, order in shards[:-1])])
     chars = np.concatenate([bwt for bwt, _ in shards])
     places = np.concatenate([order + k for (_, order), k in zip(shards, at)])
-    closing = np.concatenate([np.arange(k, k + np.count_nonzero(bwt == 0), dtype=np.int32) for (bwt, _), k in zip(shards, at)])
     # Within its shard, the suffix that is one character longer stands where
     # a stable sort of the shard's transform puts that character.
     longer = np.empty(len(chars), np.int32)
     for (bwt, _), k in zip(shards, at):
         longer[k + np.argsort(bwt, kind="stable")] = np.arange(k, k + len(bwt), dtype=np.int32)
     suffix, run = np.arange(len(chars), dtype=np.int32), np.zeros(len(chars), np.int32)
-    starts = np.ones(len(chars), bool)
-    by_char = np.sort(chars)[len(closing) :]  # the same in every step
-    other_char = by_char[1:] != by_char[:-1]
     for _ in range(length):
         # Sorting the interleaved suffixes by the character before each, and
         # else leaving their order, interleaves those one character longer.
-        moved = np.argsort(chars[suffix], kind="stable")[len(closing) :]
-        old = run[moved]
-        np.not_equal(old[1:], old[:-1], out=starts[len(closing) + 1 :])
-        starts[len(closing) + 1 :] |= other_char
-        suffix = np.concatenate([closing, longer[suffix[moved]]])
-        run = np.cumsum(starts, dtype=np.int32)
+        before = chars[suffix]
+        moved = np.argsort(before, kind="stable")[np.count_nonzero(before == 0) :]
+        old, char = run[moved], before[moved]
+        starts = np.ones(len(moved) + 1, bool)
+        starts[1:-1] = (old[1:] != old[:-1]) | (char[1:] != char[:-1])
+        shared = ~(starts[:-1] & starts[1:])
+        suffix = longer[suffix[moved[shared]]]
+        run = np.cumsum(starts[:-1][shared], dtype=np.int32)
     return places[suffix], run
 
 
@@ -131,30 +130,38 @@ def repeated_starts(blocks: list[bytes], owned: list[int], length: int = LENGTH)
 _BLOCK = "key long, same long, doc_id long, start long, size int, inside boolean"
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["key", "same", "doc_id", "start", "size", "inside"]
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time: a document has many blocks."""
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            key, same, start, size, inside = content_blocks((text.as_py() or "").encode())
-            if len(key):
-                columns = [key.view(np.int64), same.view(np.int64), np.full(len(key), doc_id.as_py()), start, size.astype(np.int32), inside]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names)
+        for at in range(0, batch.num_rows, _DOCS):
+            yield batch.slice(at, _DOCS)
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _parts(batches):
+        found = [content_blocks((text or "").encode()) for text in part["text"].to_pylist()]
+        key, same, start, size, inside = map(np.concatenate, zip(*found))
+        doc_id = np.repeat(part["doc_id"].to_numpy(), [len(blocks[0]) for blocks in found])
+        columns = [key.view(np.int64), same.view(np.int64), doc_id, start, size.astype(np.int32), inside]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["key", "same", "doc_id", "start", "size", "inside"])
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the blocks listed for each document."""
-    for batch in batches:
-        for doc_id, text, blocks in zip(*(c.to_pylist() for c in batch.columns)):
-            data = text.encode()
-            rows = [b | {"doc_id": doc_id, "content": data[b["start"] : b["start"] + b["size"] + LENGTH - 1]} for b in blocks]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("size", pa.int32()), ("content", pa.binary())]))
+    for part in _parts(batches):
+        texts = [text.encode() for text in part["text"].to_pylist()]
+        owner = np.repeat(np.arange(len(texts)), part["blocks"].value_lengths().to_numpy())
+        key, start, size = part["blocks"].flatten().flatten()
+        content = [texts[k][s : s + n + LENGTH - 1] for k, s, n in zip(owner.tolist(), start.to_pylist(), size.to_pylist())]
+        columns = [key, part["doc_id"].take(pa.array(owner)), start, size, pa.array(content, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "start", "size", "content"])
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Two hashes and the place of every 100-byte string that starts in the
     blocks listed for each document."""
-    for batch in batches:
-        for doc_id, text, blocks in zip(*(c.to_pylist() for c in batch.columns)):
+    for part in _parts(batches):
+        for doc_id, text, blocks in zip(*(c.to_pylist() for c in part.columns)):
             data = text.encode()
             at = np.concatenate([np.arange(b["start"], b["start"] + b["size"]) for b in blocks])
             # The complement's bytes have other codes, so its hash tells apart
@@ -235,9 +242,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
-        for batch in batches:
+        for part in _parts(batches):
             done = []
-            for doc_id, text, found in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, text, found in zip(*(c.to_pylist() for c in part.columns)):
                 data, runs = text.encode(), []
                 for span in found or []:
                     if runs and span["start"] <= runs[-1]["end"]:
