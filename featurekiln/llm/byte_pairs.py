@@ -11,12 +11,16 @@ corpus, so words are counted first and those that occur most often are merged
 only once; their tokens travel with the plan, as the merges do. Every other
 word is merged where it stands, by the same fold, so the number of frequent
 words changes no result.
+
+The fold keeps what every two neighbours would become. A merge changes that
+only for the token's two new pairs, so no other pair is looked up again.
 """
 
 from __future__ import annotations
 
 import base64
 import json
+import uuid
 from collections.abc import Callable, Mapping
 from itertools import accumulate
 
@@ -35,7 +39,8 @@ FREQUENT_WORDS = 1 << 19
 #: those behind them separate the entries of a lookup table.
 MOST_TOKENS = 0xD800
 _KEY, _VALUE = "\ue000", "\ue001"
-_ENTRY = "key string, value string"
+#: Stands for no token where two neighbours do not merge; it sorts last.
+_APART = "\uf8ff"
 _REST = 1 << 30
 
 
@@ -54,17 +59,25 @@ class _Lookup:
     """A constant table that gives the text of a key, or empty text.
 
     It is a list of short texts, each with the entries whose keys have one
-    hash. Spark puts it together, and the optimizer parses it once.
+    hash. Spark puts it together and keeps it as a session variable, so the
+    program that calls Spark never holds it. ``drop`` it once the columns that
+    use it are part of a DataFrame.
     """
 
     def __init__(self, entries: DataFrame) -> None:
         """``entries`` holds distinct ``key`` and ``value``, both text."""
+        self.spark, self.name = entries.sparkSession, f"session.lookup_{uuid.uuid4().hex}"
         self.size = 1 << (entries.count() // 3).bit_length()
         entry = F.concat(F.lit(_KEY), "key", F.lit(_VALUE), "value")
         texts = entries.groupBy(self._place(F.col("key")).cast("long").alias("id")).agg(F.array_join(F.collect_list(entry), "").alias("text"))
-        every = entries.sparkSession.range(self.size).join(texts, "id", "left").select("id", F.coalesce("text", F.lit("")).alias("text"))
+        every = self.spark.range(self.size).join(texts, "id", "left").select("id", F.coalesce("text", F.lit("")).alias("text"))
         listed = F.transform(F.array_sort(F.collect_list(F.struct("id", "text"))), lambda part: part["text"])
-        self.table = _constant(every.agg(F.to_json(listed).alias("table")).first()["table"])
+        self.spark.sql(f"DECLARE VARIABLE {self.name} ARRAY<STRING>")
+        self.spark.sql(f"SET VARIABLE {self.name} = (SELECT listed FROM {{texts}})", texts=every.agg(listed.alias("listed")))
+        self.table = F.expr(self.name)
+
+    def drop(self) -> None:
+        self.spark.sql(f"DROP TEMPORARY VARIABLE {self.name}")
 
     def _place(self, key: Column) -> Column:
         return F.xxhash64(key).bitwiseAND(F.lit(self.size - 1)).cast("int")
@@ -93,42 +106,48 @@ class BytePairs:
             raise ValueError(f"ids must be less than {MOST_TOKENS}")
         self.ranks = ranks
 
+    def _tokens(self, spark: SparkSession) -> DataFrame:
+        """The vocabulary: the bytes of each token and its character."""
+        return spark.createDataFrame([(token, chr(rank)) for token, rank in self.ranks.items()], "bytes binary, token string")
+
     def _merges(self, spark: SparkSession) -> _Lookup:
         """The token that two neighbours become, for all that do."""
-        merges = []
-        for token, rank in self.ranks.items():
-            for cut in range(1, len(token)):
-                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    merges.append((chr(left) + chr(right), chr(rank)))
-        return _Lookup(spark.createDataFrame(merges, _ENTRY))
+        tokens = self._tokens(spark)
+        cut = tokens.where("length(bytes) > 1").select("token", "bytes", F.explode(F.expr("sequence(1, length(bytes) - 1)")).alias("cut"))
+        halves = cut.selectExpr("token AS value", "substring(bytes, 1, cut) AS left", "substring(bytes, cut + 1) AS right")
+        for half in ("left", "right"):
+            halves = halves.join(tokens.select(F.col("bytes").alias(half), F.col("token").alias(f"{half}_token")), half)
+        return _Lookup(stage_table(halves.select(F.concat("left_token", "right_token").alias("key"), "value"), "merges"))
 
     def _merged(self, merges: _Lookup, table: Column, word: Column) -> Column:
         """The tokens of a word by folding the merges over its bytes."""
+        pair = lambda tokens, at: F.rpad(merges.find(table, tokens.substr(at, F.lit(2))), 1, _APART)
+        # A token's character, and in the same place of the other text what it
+        # and the next one become.
+        state = lambda tokens, pairs: F.struct(tokens.alias("tokens"), pairs.alias("pairs"))
+
+        def replaced(s: Column, t: Column, at: Column) -> Column:
+            tokens = F.concat(s["tokens"].substr(F.lit(1), at - 1), t, s["tokens"].substr(at + 2, F.lit(_REST)))
+            before = lambda new: F.when(at > 1, F.concat(s["pairs"].substr(F.lit(1), at - 2), pair(new, at - 1))).otherwise("")
+            return _let(tokens, lambda new: state(new, F.concat(before(new), pair(new, at), s["pairs"].substr(at + 2, F.lit(_REST)))))
 
-        def merge(tokens: Column, _: Column) -> Column:
-            places = F.sequence(F.lit(1), F.greatest(F.length(tokens) - 1, F.lit(1)))
-            found = F.transform(places, lambda k: merges.find(table, tokens.substr(k, F.lit(2))))
-            replaced = lambda t, at: F.concat(tokens.substr(F.lit(1), at - 1), t, tokens.substr(at + 2, F.lit(_REST)))
-            return _let(found, lambda f: _let(lowest_of(f), lambda t: F.when(t.isNull(), tokens).otherwise(_let(F.array_position(f, t).cast("int"), lambda at: replaced(t, at)))))
+        def merge(s: Column, _: Column) -> Column:
+            # Ids are ranks, and text is ordered by the codes of its characters.
+            lowest = F.array_min(F.split(s["pairs"], ""))
+            return _let(lowest, lambda t: F.when(t == _APART, s).otherwise(_let(F.position(t, s["pairs"]), lambda at: replaced(s, t, at))))
 
-        # Ids are ranks, and text is ordered by the codes of its characters.
-        lowest_of = lambda found: F.array_min(F.filter(found, lambda t: t != ""))
         single_bytes = _constant(json.dumps([chr(self.ranks[bytes([b])]) for b in range(256)]))
         latin = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
         first = F.array_join(F.transform(latin, lambda b: F.get(single_bytes, F.ascii(b))), "")
-        return _let(first, lambda single: F.aggregate(F.sequence(F.lit(2), F.greatest(F.length(single), F.lit(2))), single, merge))
+        places = lambda tokens: F.sequence(F.lit(1), F.length(tokens))
+        start = lambda tokens: state(tokens, F.array_join(F.transform(places(tokens), lambda k: pair(tokens, k)), ""))
+        return _let(first, lambda single: F.aggregate(places(single), start(single), merge, lambda s: s["tokens"]))
 
     def _known_words(self, docs: DataFrame, merges: _Lookup, frequent_words: int) -> _Lookup:
         """The tokens of the words that occur most often in ``docs`` and of
         those that are one token."""
-        whole = []
-        for token, rank in self.ranks.items():
-            try:
-                whole.append((token.decode(), chr(rank)))
-            except UnicodeDecodeError:
-                pass  # a part of a character is never a word
-        whole = docs.sparkSession.createDataFrame(whole, _ENTRY)
+        text = F.expr("try_validate_utf8(CAST(bytes AS STRING))")  # a part of a character is never a word
+        whole = self._tokens(docs.sparkSession).select(text.alias("key"), F.col("token").alias("value")).where("key IS NOT NULL")
         counts = stage_table(docs.select(F.explode(_words(F.col("text"))).alias("key")).groupBy("key").count(), "words")
         # Counts fall into few classes; the classes that fit are taken whole.
         level = F.floor(F.log2("count") * 8)
@@ -154,7 +173,10 @@ class BytePairs:
 
             return F.array_join(_let(_words(F.col("text")), tokens), "")
 
-        return docs.withColumn("tokens", _let(F.array(merges.table, known.table), encoded))
+        result = docs.withColumn("tokens", _let(F.array(merges.table, known.table), encoded))
+        merges.drop()
+        known.drop()
+        return result
 
     def decode(self, tokens: Column) -> Column:
         """The bytes that ``tokens`` stand for: their pieces, concatenated."""

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import struct
+import tracemalloc
 
 import pytest
 import tiktoken
@@ -55,3 +56,13 @@ def test_unusable_vocabularies_are_refused():
         byte_pairs.BytePairs({b"a": 0})
     with pytest.raises(ValueError):
         byte_pairs.BytePairs(single | {b"ab": byte_pairs.MOST_TOKENS})
+
+
+def test_lookup_tables_stay_in_spark(spark, ranks):
+    docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    tracemalloc.start()
+    encoded = byte_pairs.BytePairs(ranks).encode(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15_000_000
+    assert encoded.select(F.length("tokens")).first()[0] > 0
